@@ -1,0 +1,4 @@
+-- Users and reviews per first-review timestamp of the timeline mart.
+SELECT activity_date, sum(user_count)::BIGINT AS user_count, sum(review_count)::BIGINT AS review_count,
+       avg(avg_rating) AS avg_rating
+FROM user_activity_timeline WHERE activity_date IS NOT NULL GROUP BY activity_date ORDER BY activity_date

@@ -1,0 +1,3 @@
+-- The five best-rated top-performing cities.
+SELECT * FROM top_performing_cities
+ORDER BY avg_business_rating DESC NULLS LAST, city ASC NULLS LAST LIMIT 5

@@ -1,0 +1,3 @@
+-- The filtered businesses as a detail table sorted by name.
+SELECT name, city, primary_category, avg_review_rating AS rating, total_reviews AS reviews, rating_category
+FROM top_businesses_all_cities ORDER BY name ASC NULLS LAST, business_id ASC NULLS LAST

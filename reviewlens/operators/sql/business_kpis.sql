@@ -1,0 +1,4 @@
+-- Headline figures of the filtered business set.
+SELECT count(*) AS businesses, avg(avg_review_rating) AS avg_rating,
+       coalesce(sum(total_reviews), 0)::BIGINT AS total_reviews, count(DISTINCT city) AS cities
+FROM top_businesses_all_cities

@@ -1,0 +1,4 @@
+-- Business count, mean rating and reviews per primary category of the filtered businesses.
+SELECT primary_category AS category, count(*) AS business_count, avg(avg_review_rating) AS avg_rating,
+       coalesce(sum(total_reviews), 0)::BIGINT AS total_reviews
+FROM top_businesses_all_cities WHERE primary_category IS NOT NULL GROUP BY primary_category

@@ -1,0 +1,2 @@
+-- Review volume and business rating per compared city.
+SELECT city, total_reviews, avg_business_rating FROM city_comparison_enhanced

@@ -1,0 +1,4 @@
+-- Business count, mean rating and reviews per city of the filtered businesses.
+SELECT city, count(*) AS business_count, avg(avg_review_rating) AS avg_rating,
+       coalesce(sum(total_reviews), 0)::BIGINT AS total_reviews
+FROM top_businesses_all_cities WHERE city IS NOT NULL GROUP BY city

@@ -1,0 +1,2 @@
+-- The business explorer with no filter set: every top business.
+SELECT * FROM top_businesses_all_cities

@@ -1,0 +1,5 @@
+-- Distinct cities and primary categories offered by the business explorer.
+SELECT DISTINCT 'city' AS facet, city AS value FROM top_businesses_all_cities WHERE city IS NOT NULL
+UNION
+SELECT DISTINCT 'category', primary_category FROM top_businesses_all_cities WHERE primary_category IS NOT NULL
+ORDER BY facet, value

@@ -1,0 +1,3 @@
+-- Interacting users per activity level.
+SELECT interaction_type, count(*) AS count FROM user_business_interactions
+GROUP BY interaction_type ORDER BY count DESC, interaction_type ASC

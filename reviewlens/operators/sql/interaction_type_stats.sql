@@ -1,0 +1,3 @@
+-- Mean interactions and rating per activity level.
+SELECT interaction_type, avg(interaction_count::DOUBLE) AS interaction_count, avg(avg_rating) AS avg_rating
+FROM user_business_interactions GROUP BY interaction_type

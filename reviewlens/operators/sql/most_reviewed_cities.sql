@@ -1,0 +1,3 @@
+-- The five most-reviewed top-performing cities.
+SELECT * FROM top_performing_cities
+ORDER BY total_reviews DESC NULLS LAST, city ASC NULLS LAST LIMIT 5

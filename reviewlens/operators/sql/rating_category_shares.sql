@@ -1,0 +1,4 @@
+-- Count and share of top businesses per observed-rating category.
+SELECT rating_category, count(*) AS count,
+       count(*)::DOUBLE / (SELECT count(*) FROM top_businesses_all_cities) AS share
+FROM top_businesses_all_cities GROUP BY rating_category

@@ -1,0 +1,4 @@
+-- Mean rating, summed reviews and business count per observed-rating category.
+SELECT rating_category, avg(avg_review_rating) AS avg_review_rating,
+       sum(total_reviews)::BIGINT AS total_reviews, count(business_id) AS business_id
+FROM top_businesses_all_cities GROUP BY rating_category

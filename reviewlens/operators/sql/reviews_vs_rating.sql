@@ -1,0 +1,2 @@
+-- Review volume against observed rating of the filtered businesses.
+SELECT name, city, total_reviews, avg_review_rating FROM top_businesses_all_cities

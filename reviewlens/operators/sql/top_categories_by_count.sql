@@ -1,0 +1,2 @@
+-- Categories with the most filtered businesses.
+SELECT * FROM category_stats ORDER BY business_count DESC, category ASC LIMIT 10

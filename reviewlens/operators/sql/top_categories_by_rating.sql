@@ -1,0 +1,2 @@
+-- Categories whose filtered businesses have the best mean rating.
+SELECT * FROM category_stats ORDER BY round(avg_rating, 6) DESC NULLS LAST, category ASC LIMIT 10

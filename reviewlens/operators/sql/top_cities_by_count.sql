@@ -1,0 +1,2 @@
+-- Cities with the most filtered businesses.
+SELECT * FROM city_stats ORDER BY business_count DESC, city ASC LIMIT 10

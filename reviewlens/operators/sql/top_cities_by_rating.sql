@@ -1,0 +1,2 @@
+-- Cities whose filtered businesses have the best mean rating.
+SELECT * FROM city_stats ORDER BY round(avg_rating, 6) DESC NULLS LAST, city ASC LIMIT 10

@@ -1,0 +1,3 @@
+-- The ten elite users with the most stored reviews.
+SELECT name, review_count, avg_rating, useful_votes, funny_votes, cool_votes FROM elite_users
+ORDER BY review_count DESC NULLS LAST, user_id ASC NULLS LAST LIMIT 10

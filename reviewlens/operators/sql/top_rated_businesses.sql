@@ -1,0 +1,5 @@
+-- The five best businesses of the top-business mart.
+SELECT name, city, avg_review_rating, rating_category FROM top_businesses_all_cities
+ORDER BY avg_review_rating DESC NULLS FIRST, total_reviews DESC, business_id ASC NULLS LAST,
+         name ASC NULLS LAST, city ASC NULLS LAST
+LIMIT 5

@@ -1,0 +1,5 @@
+-- Headline figures of the user marts.
+SELECT (SELECT count(*) FROM user_engagement) AS total_users,
+       (SELECT count(*) FROM elite_users) AS elite_users,
+       (SELECT avg(review_count::DOUBLE) FROM user_engagement) AS avg_review_count,
+       (SELECT avg(avg_rating) FROM user_engagement) AS avg_rating
