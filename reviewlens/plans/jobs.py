@@ -11,9 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import business as B
+from ..operators import models as M
 from ..operators import profiling as P
+from ..operators import quality as Q
 from ..operators import rollups as D
+from ..operators import sketches as S
+from ..operators import trends as TR
 from ..operators import users as U
+from ..session import checkpoint_root, work_dir
+from ..sources import ingest
 from ..sources.tables import load_tables
 
 
@@ -254,3 +260,72 @@ def compliment_type_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_complimented_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.top_complimented_names(user_compliments(spark, tables_dir))
+
+
+# Quality, trends, sketches and models ----------------------------------------
+
+def review_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return Q.review_quality_report(t.review, t.business, t.users)
+
+
+def user_rating_bias_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return Q.user_rating_bias_report(t.users, t.review)
+
+
+def monthly_review_volume_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return TR.monthly_review_volume_by_city(t.review, t.business)
+
+
+def business_rating_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TR.business_rating_trend(load_tables(spark, tables_dir).review)
+
+
+def business_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return TR.business_activity_summary(t.review, t.tip)
+
+
+def approx_distinct_reviewers_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return S.approx_distinct_reviewers_by_city(t.review, t.business)
+
+
+def approx_user_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.approx_user_quartiles(load_tables(spark, tables_dir).users)
+
+
+def heavy_hitter_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.heavy_hitter_businesses(load_tables(spark, tables_dir).review)
+
+
+def bias_adjusted_business_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    checkpoint_root(spark)
+    return M.bias_adjusted_business_ratings(load_tables(spark, tables_dir).review)
+
+
+def review_star_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    checkpoint_root(spark)
+    return M.review_star_prediction(load_tables(spark, tables_dir).review)
+
+
+def review_sentiment_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    checkpoint_root(spark)
+    return M.review_sentiment_classifier(load_tables(spark, tables_dir).review)
+
+
+# Deliveries -------------------------------------------------------------------
+
+def ingest_review_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid review lines, written with a quarantine table under a fresh work folder."""
+    raw = load_tables(spark, tables_dir).raw_lines
+    return ingest.ingest_review_lines(spark, raw, work_dir(spark, "ingest_review_lines"))
+
+
+def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failing delivery lines, written to a quarantine table under a fresh work folder."""
+    raw = load_tables(spark, tables_dir).raw_lines
+    written = ingest.write_quarantine(spark, raw, work_dir(spark, "quarantine_bad_lines"))
+    return written.select("line_id", "file", "line_no", "entity", "reason")
