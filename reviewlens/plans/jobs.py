@@ -19,8 +19,9 @@ from ..operators import sketches as S
 from ..operators import trends as TR
 from ..operators import users as U
 from ..session import checkpoint_root, work_dir
-from ..sources import ingest
+from ..sources import convert, ingest
 from ..sources.tables import load_tables
+from . import pipeline
 
 
 # Marts and labels -----------------------------------------------------------
@@ -329,3 +330,42 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = load_tables(spark, tables_dir).raw_lines
     written = ingest.write_quarantine(spark, raw, work_dir(spark, "quarantine_bad_lines"))
     return written.select("line_id", "file", "line_no", "entity", "reason")
+
+
+# Pipeline ---------------------------------------------------------------------
+
+def build_review_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit of the eleven marts written under a fresh work folder."""
+    return pipeline.build_review_marts(spark, tables_dir, work_dir(spark, "marts"))
+
+
+def load_marts_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline counts read from freshly built marts."""
+    out_dir = work_dir(spark, "marts")
+    pipeline.build_review_marts(spark, tables_dir, out_dir)
+    return pipeline.marts_overview(spark, out_dir)
+
+
+def refresh_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest, reconcile, build and audit everything under a fresh work folder."""
+    return pipeline.refresh_all(spark, tables_dir, work_dir(spark, "refresh"))
+
+
+def convert_review_chunked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Part manifest of the review lines converted in 1,000-row chunks."""
+    raw = load_tables(spark, tables_dir).raw_lines
+    return convert.convert_review_lines_chunked(spark, raw, work_dir(spark, "review_chunks"))
+
+
+def convert_review_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first three 1,000-row chunks of review lines, converted."""
+    raw = load_tables(spark, tables_dir).raw_lines
+    return convert.convert_review_sample(spark, raw, work_dir(spark, "review_sample"))
+
+
+def reconcile_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chunked conversion of review lines, then source against converted row counts."""
+    raw = load_tables(spark, tables_dir).raw_lines
+    dst = work_dir(spark, "review_chunks")
+    convert.convert_review_lines_chunked(spark, raw, dst)
+    return convert.reconcile_conversion(spark, raw, dst)
