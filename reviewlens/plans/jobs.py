@@ -20,7 +20,8 @@ from ..operators import trends as TR
 from ..operators import users as U
 from ..session import checkpoint_root, work_dir
 from ..sources import convert, ingest
-from ..sources.tables import load_tables
+from ..sources.tables import load_tables, table_path
+from ..streaming import jobs as streams
 from . import pipeline
 
 
@@ -369,3 +370,23 @@ def reconcile_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     dst = work_dir(spark, "review_chunks")
     convert.convert_review_lines_chunked(spark, raw, dst)
     return convert.reconcile_conversion(spark, raw, dst)
+
+
+# Streams ----------------------------------------------------------------------
+
+def stream_business_rating_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-business totals after streaming the whole review table once."""
+    return streams.stream_business_rating_totals(spark, table_path(tables_dir, "review"),
+                                                 work_dir(spark, "stream_business_rating_totals"))
+
+
+def stream_monthly_review_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly counts after streaming every delivered line once."""
+    return streams.stream_monthly_review_counts(spark, table_path(tables_dir, "raw_lines"),
+                                                work_dir(spark, "stream_monthly_review_counts"))
+
+
+def stream_ingest_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current review table after streaming every delivered line once."""
+    return streams.stream_ingest_reviews(spark, table_path(tables_dir, "raw_lines"),
+                                         work_dir(spark, "stream_ingest_reviews"))
