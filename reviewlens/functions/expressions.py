@@ -150,7 +150,7 @@ def sample_stddev(n, s1, s2) -> Column:
     """
     n = _col(n).cast("double")
     s1, s2 = _col(s1), _col(s2)
-    var = (s2 - s1 * s1 / n) / (n - 1.0)
+    var = F.try_divide(s2 - F.try_divide(s1 * s1, n), n - 1.0)
     return F.when(n >= 2, F.sqrt(F.greatest(var, F.lit(0.0))))
 
 

@@ -114,7 +114,7 @@ def histogram(df: DataFrame, column: str, bins: int = 20) -> DataFrame:
     values = df.select(F.col(column).cast("double").alias("x")).where(F.col("x").isNotNull())
     bounds = values.agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
     width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
-    raw_bin = F.floor((F.col("x") - F.col("lo")) / width) + 1
+    raw_bin = F.floor(F.try_divide(F.col("x") - F.col("lo"), width)) + 1
     binned = (values.crossJoin(F.broadcast(bounds))
               .withColumn("bin", F.when(F.col("hi") == F.col("lo"), F.lit(1))
                           .otherwise(F.least(raw_bin, F.lit(bins))).cast("int")))
