@@ -4,8 +4,8 @@ The offset model fits stars ~ m + b[business] + u[user] by alternating
 shrunken means, one pair of grouped aggregations per round. Ratings are
 first reduced to (user_id, business_id) pairs with counts and sums; each
 round joins those pairs to the current offsets with ``skew_join`` (hot
-users and businesses are split across tasks) and checkpoints the new
-offsets, so the lineage stays one round long.
+users and businesses are split across tasks). The rounds are one lazy chain,
+checkpointed every few rounds so a lost task replays a bounded lineage.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ def rating_pairs(ratings: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n"), F.sum("stars").alias("s")))
 
 
-def fit_offsets(ratings: DataFrame, rounds: int = 10, shrinkage: float = 5.0):
+def fit_offsets(ratings: DataFrame, rounds: int = 10, shrinkage: float = 5.0, checkpoint_every: int = 5):
     """Alternating business and user offsets over ratings (user_id, business_id, stars).
 
     Each round sets b = sum(stars - m - u) / (shrinkage + n) over a
@@ -31,37 +31,38 @@ def fit_offsets(ratings: DataFrame, rounds: int = 10, shrinkage: float = 5.0):
     user's ratings. Returns (mean, business offsets, user offsets) where mean
     is a one-row frame with column ``m``, business offsets have business_id,
     n_b, s_b and b, and user offsets have user_id, n_u, s_u and u.
+
+    The rounds form one lazy chain (each offset table feeds only the next
+    step); every ``checkpoint_every`` rounds the user offsets are
+    checkpointed, which bounds the lineage a lost task must replay.
     """
     pairs = rating_pairs(ratings).checkpoint(eager=True)
-    mean = pairs.agg((F.sum("s") / F.sum("n")).alias("m")).checkpoint(eager=True)
+    mean = pairs.agg((F.sum("s") / F.sum("n")).alias("m"))
     m = F.broadcast(mean)
-    biz = (pairs.groupBy("business_id").agg(F.sum("n").alias("n_b"), F.sum("s").alias("s_b"))
-           .crossJoin(m).checkpoint(eager=True))
-    usr = (pairs.groupBy("user_id").agg(F.sum("n").alias("n_u"), F.sum("s").alias("s_u"))
-           .crossJoin(m).checkpoint(eager=True))
-    hot_users = F.broadcast(hot_keys(pairs, "user_id").checkpoint(eager=True))
-    hot_businesses = F.broadcast(hot_keys(pairs, "business_id").checkpoint(eager=True))
+    biz = pairs.groupBy("business_id").agg(F.sum("n").alias("n_b"), F.sum("s").alias("s_b")).crossJoin(m)
+    usr = pairs.groupBy("user_id").agg(F.sum("n").alias("n_u"), F.sum("s").alias("s_u")).crossJoin(m)
+    hot_users = F.broadcast(hot_keys(pairs, "user_id"))
+    hot_businesses = F.broadcast(hot_keys(pairs, "business_id"))
     shrink = F.lit(float(shrinkage))
+    links = pairs.select("user_id", "business_id", "n")
 
     u = usr.select("user_id", F.lit(0.0).alias("u"))
     b = None
-    for _ in range(rounds):
-        user_part = (skew_join(pairs.select("user_id", "business_id", "n"), u, "user_id",
-                               how="inner", hot=hot_users)
+    for i in range(rounds):
+        user_part = (skew_join(links, u, "user_id", how="inner", hot=hot_users)
                      .groupBy("business_id").agg(F.sum(F.col("n") * F.col("u")).alias("nu")))
         b = (biz.join(user_part, "business_id", "left")
              .select("business_id",
                      ((F.col("s_b") - F.col("n_b") * F.col("m") - F.coalesce("nu", F.lit(0.0)))
-                      / (shrink + F.col("n_b"))).alias("b"))
-             .checkpoint(eager=True))
-        business_part = (skew_join(pairs.select("user_id", "business_id", "n"), b, "business_id",
-                                   how="inner", hot=hot_businesses)
+                      / (shrink + F.col("n_b"))).alias("b")))
+        business_part = (skew_join(links, b, "business_id", how="inner", hot=hot_businesses)
                          .groupBy("user_id").agg(F.sum(F.col("n") * F.col("b")).alias("nb")))
         u = (usr.join(business_part, "user_id", "left")
              .select("user_id",
                      ((F.col("s_u") - F.col("n_u") * F.col("m") - F.coalesce("nb", F.lit(0.0)))
-                      / (shrink + F.col("n_u"))).alias("u"))
-             .checkpoint(eager=True))
+                      / (shrink + F.col("n_u"))).alias("u")))
+        if (i + 1) % checkpoint_every == 0 and i + 1 < rounds:
+            u = u.checkpoint(eager=True)
     return mean, biz.join(b, "business_id"), usr.join(u, "user_id")
 
 
@@ -120,7 +121,7 @@ def review_star_prediction(review: DataFrame, rounds: int = 15, shrinkage: float
 
 
 def review_sentiment_classifier(review: DataFrame, num_features: int = 1 << 18,
-                                reg_param: float = 0.01, max_iter: int = 50) -> DataFrame:
+                                reg_param: float = 0.01, max_iter: int = 20) -> DataFrame:
     """Probability that a held-out review is positive, learned from text alone.
 
     Examples are reviews with a review_id and stars other than 3 (exact

@@ -390,3 +390,8 @@ def stream_ingest_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current review table after streaming every delivered line once."""
     return streams.stream_ingest_reviews(spark, table_path(tables_dir, "raw_lines"),
                                          work_dir(spark, "stream_ingest_reviews"))
+
+
+def delivery_validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines per entity and validation outcome of the delivered JSON lines."""
+    return ingest.validation_summary(load_tables(spark, tables_dir).raw_lines)
