@@ -24,9 +24,9 @@ def hot_keys(fact: DataFrame, key: str, min_share: float = 0.001) -> DataFrame:
 
     The result has at most 1 / min_share rows.
     """
-    keyed = fact.where(F.col(key).isNotNull()).select(key)
-    counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = keyed.agg(F.count(F.lit(1)).alias("_total"))
+    counts = (fact.select(key).where(F.col(key).isNotNull())
+              .groupBy(key).agg(F.count(F.lit(1)).alias("_n")))
+    total = counts.agg(F.sum("_n").alias("_total"))
     return (counts.crossJoin(F.broadcast(total))
             .where(F.col("_n") >= F.col("_total") * F.lit(min_share))
             .select(key))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from .. import functions as X
 from ..schemas import COMPLIMENT_COLUMNS
-from .joins import skew_join
+from .joins import hot_keys, skew_join
 
 
 def user_engagement(users: DataFrame, review_count_over: int = 50, limit: int | None = 50) -> DataFrame:
@@ -86,15 +86,17 @@ def review_pairs(review: DataFrame) -> DataFrame:
                  F.max("date").alias("p_last")))
 
 
-def pairs_with_business(pairs: DataFrame, summary: DataFrame, how: str = "left") -> DataFrame:
+def pairs_with_business(pairs: DataFrame, summary: DataFrame, how: str = "left",
+                        hot: DataFrame | None = None) -> DataFrame:
     """Review pairs joined to the business summary, one row per pair and city.
 
     Joined-row weights: a pair matching c copies stands for p_rows * c rows
     (p_rows when unmatched in a left join). The pair is repeated once per
     distinct city of its business; ``first_city`` marks the row that carries
-    the sums, so they are counted once.
+    the sums, so they are counted once. ``hot`` lists the most reviewed
+    businesses (see ``joins.hot_keys``); by default it is found from the pairs.
     """
-    joined = skew_join(pairs, summary, "business_id", how=how)
+    joined = skew_join(pairs, summary, "business_id", how=how, hot=hot)
     copies = F.coalesce(F.col("b_copies"), F.lit(1))
     joined = (joined
               .withColumn("matched", F.col("b_copies").isNotNull())
@@ -125,17 +127,19 @@ def user_business_interactions(users: DataFrame, review: DataFrame, business: Da
     keys = ["user_id", "name", "average_stars"]
     groups = _user_groups(users, keys, F.col("review_count") > review_count_over)
     if pairs is None:
-        pairs = pairs_with_business(review_pairs(review.join(groups.select("user_id").distinct(),
-                                                             "user_id", "left_semi")),
-                                    business_summary(business), how="inner")
+        kept = review.join(groups.select("user_id").distinct(), "user_id", "left_semi")
+        pairs = pairs_with_business(review_pairs(kept), business_summary(business), how="inner",
+                                    hot=hot_keys(review, "business_id"))
     matched = pairs.where(F.col("matched"))
+    # Pairs are unique per (user_id, business_id), so counting first-city rows
+    # counts distinct businesses without a distinct aggregate.
     per_user = (matched.groupBy("user_id")
                 .agg(F.sum(_once("w_ids")).alias("n_ids"),
                      F.sum(_once("w_rated")).alias("n_rated"),
                      F.sum(_once("w_sum")).alias("s_stars"),
                      F.sum(_once("w_b_rated")).alias("n_b_rated"),
                      F.sum(_once("w_b_sum")).alias("s_b_stars"),
-                     F.count_distinct("business_id").alias("unique_businesses_reviewed"),
+                     F.count_if(F.col("first_city")).alias("unique_businesses_reviewed"),
                      F.count_distinct("city").alias("cities_reviewed"),
                      F.min("p_first").alias("first_review_date"),
                      F.max("p_last").alias("last_review_date")))
@@ -236,14 +240,13 @@ def elite_users(users: DataFrame, review: DataFrame, business: DataFrame,
     if pairs is None:
         elite_reviews = review.join(groups.select("user_id").distinct(), "user_id", "left_semi")
         pairs = pairs_with_business(review_pairs(elite_reviews), business_summary(business),
-                                    how="left")
+                                    how="left", hot=hot_keys(review, "business_id"))
     per_user = (pairs.groupBy("user_id")
                 .agg(F.sum(_once("w_ids")).alias("n_ids"),
                      F.sum(_once("w_rated")).alias("n_rated"),
                      F.sum(_once("w_sum")).alias("s_stars"),
                      F.count_distinct("city").alias("cities_reviewed"),
-                     F.count_distinct(F.when(F.col("matched"), F.col("business_id")))
-                     .alias("businesses_reviewed")))
+                     F.count_if(F.col("matched") & F.col("first_city")).alias("businesses_reviewed")))
     k = F.col("u_copies")
     out = (groups.join(per_user, "user_id", "left")
            .select("user_id", "name", "review_count",
