@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .joins import hot_keys, skew_join
+from ..session import checkpointed
 from .positions import with_position
 
 
@@ -36,7 +37,7 @@ def fit_offsets(ratings: DataFrame, rounds: int = 10, shrinkage: float = 5.0, ch
     step); every ``checkpoint_every`` rounds the user offsets are
     checkpointed, which bounds the lineage a lost task must replay.
     """
-    pairs = rating_pairs(ratings).checkpoint(eager=True)
+    pairs = rating_pairs(ratings).transform(checkpointed)
     mean = pairs.agg((F.sum("s") / F.sum("n")).alias("m"))
     m = F.broadcast(mean)
     biz = pairs.groupBy("business_id").agg(F.sum("n").alias("n_b"), F.sum("s").alias("s_b")).crossJoin(m)
@@ -62,7 +63,7 @@ def fit_offsets(ratings: DataFrame, rounds: int = 10, shrinkage: float = 5.0, ch
                      ((F.col("s_u") - F.col("n_u") * F.col("m") - F.coalesce("nb", F.lit(0.0)))
                       / (shrink + F.col("n_u"))).alias("u")))
         if (i + 1) % checkpoint_every == 0 and i + 1 < rounds:
-            u = u.checkpoint(eager=True)
+            u = u.transform(checkpointed)
     return mean, biz.join(b, "business_id"), usr.join(u, "user_id")
 
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpointed
+
 
 def with_position(df: DataFrame, order_by, name: str = "position") -> DataFrame:
     """``df`` with the 1-based position of each row in ascending ``order_by`` order.
@@ -23,7 +25,7 @@ def with_position(df: DataFrame, order_by, name: str = "position") -> DataFrame:
     tagged = (df.orderBy(*[F.col(c).asc_nulls_last() for c in cols])
               .select("*", F.spark_partition_id().alias("_pid"),
                       F.monotonically_increasing_id().alias("_mid"))
-              .checkpoint(eager=True))
+              .transform(checkpointed))
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import functions as X
+from .positions import with_position
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
                  T.DoubleType, T.DecimalType)
@@ -58,14 +59,56 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC_TYPES)]
 
 
+def exact_quantiles(df: DataFrame, columns: list[str], probs=(0.25, 0.5, 0.75)) -> DataFrame:
+    """Exact quantiles of each column, interpolating linearly between order statistics.
+
+    One row per column with ``p<100*q>`` columns (p25, p50, p75 by default).
+    The values of all columns are range-sorted together and numbered with
+    ``with_position`` (per-partition counts plus offsets), and only the two
+    order statistics around each quantile are joined back, from a table of
+    2 * len(probs) rows per column. Memory per task stays bounded however
+    many distinct values a column has, unlike a per-value count map.
+    """
+    long = (df.select(F.explode(F.array(*[
+        F.struct(F.lit(name).alias("column"), F.col(name).cast("double").alias("x")) for name in columns]))
+        .alias("v"))
+        .select("v.column", "v.x")
+        .where(F.col("x").isNotNull()))
+    ranked = with_position(long, ["column", "x"])
+    per_column = ranked.groupBy("column").agg(F.count(F.lit(1)).alias("n"), F.min("position").alias("start"))
+    wanted = []
+    for q in probs:
+        h = (F.col("n") - 1) * F.lit(float(q))
+        wanted.append(F.struct(F.lit(_quantile_name(q)).alias("q"),
+                               (F.floor(h) + 1).cast("long").alias("lo"),
+                               (F.ceil(h) + 1).cast("long").alias("hi"),
+                               (h - F.floor(h)).alias("frac")))
+    needed = (per_column.select("column", "start", F.explode(F.array(*wanted)).alias("w"))
+              .select("column", "start", "w.*"))
+    ends = (needed.select("column", "q", "frac", F.col("start"), F.lit("lo").alias("end"), F.col("lo").alias("rank"))
+            .unionByName(needed.select("column", "q", "frac", F.col("start"), F.lit("hi").alias("end"),
+                                       F.col("hi").alias("rank")))
+            .withColumn("position", F.col("start") + F.col("rank") - 1))
+    values = ranked.join(F.broadcast(ends.select("column", "position", "q", "end", "frac")),
+                         ["column", "position"])
+    picked = (values.groupBy("column", "q")
+              .agg(F.max(F.when(F.col("end") == "lo", F.col("x"))).alias("v_lo"),
+                   F.max(F.when(F.col("end") == "hi", F.col("x"))).alias("v_hi"),
+                   F.max("frac").alias("frac"))
+              .select("column", "q", (F.col("v_lo") + F.col("frac") * (F.col("v_hi") - F.col("v_lo"))).alias("value")))
+    return (picked.groupBy("column").pivot("q", [_quantile_name(q) for q in probs]).agg(F.first("value")))
+
+
+def _quantile_name(q: float) -> str:
+    return f"p{round(q * 100):02d}"
+
+
 def describe_numeric(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """count, mean, std, min, quartiles and max of every numeric column.
 
-    Quartiles interpolate linearly between order statistics (values 1..4 give
-    1.75, 2.5, 3.25). All columns are summarised in one aggregation pass; the
-    per-column structs are then turned into rows with ``inline``.
-    Exact quartiles keep a count per distinct value; for continuous columns
-    over very large tables use ``approx_quartiles``.
+    Moments come from one aggregation pass; quartiles from ``exact_quantiles``
+    (linear interpolation between order statistics, so values 1..4 give 1.75,
+    2.5, 3.25). A column without values has count 0 and NULL statistics.
     """
     columns = columns or numeric_columns(df)
     structs = []
@@ -77,11 +120,11 @@ def describe_numeric(df: DataFrame, columns: list[str] | None = None) -> DataFra
             F.avg(c).alias("mean"),
             F.stddev_samp(c).alias("std"),
             F.min(c).alias("min"),
-            F.percentile(c, F.lit(0.25)).alias("p25"),
-            F.percentile(c, F.lit(0.5)).alias("p50"),
-            F.percentile(c, F.lit(0.75)).alias("p75"),
             F.max(c).alias("max")))
-    return df.agg(F.array(*structs).alias("stats")).select(F.inline("stats"))
+    moments = df.agg(F.array(*structs).alias("stats")).select(F.inline("stats"))
+    quartiles = exact_quantiles(df, columns)
+    return (moments.join(quartiles, "column", "left")
+            .select("column", "count", "mean", "std", "min", "p25", "p50", "p75", "max"))
 
 
 def approx_quartiles(df: DataFrame, columns: list[str], accuracy: int = 10000) -> DataFrame:

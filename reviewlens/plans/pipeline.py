@@ -24,6 +24,7 @@ from ..operators import users as U
 from ..schemas import MART_NAMES
 from ..sources import ingest
 from ..sources.tables import read_table, table_path
+from ..session import checkpointed
 
 log = logging.getLogger(__name__)
 
@@ -84,8 +85,8 @@ def compute_marts(business: DataFrame, review: DataFrame, users: DataFrame) -> d
     The per-business and per-user review sums are checkpointed once and used
     by every mart that needs them.
     """
-    by_business = B.review_stats_by_business(review).checkpoint(eager=True)
-    by_user = U.review_stats_by_user(review).checkpoint(eager=True)
+    by_business = B.review_stats_by_business(review).transform(checkpointed)
+    by_user = U.review_stats_by_user(review).transform(checkpointed)
     return {
         "top_businesses_all_cities": B.top_businesses_all_cities(business, review, review_stats=by_business),
         "city_comparison_enhanced": B.city_comparison_enhanced(business, review, review_stats=by_business),
@@ -165,7 +166,7 @@ def build_review_marts(spark: SparkSession, tables_dir: str, out_dir: str) -> Da
     require_inputs(tables_dir)
     tables = {n: read_table(spark, table_path(tables_dir, n)) for n in ("business", "review", "users")}
     write_marts(compute_marts(tables["business"], tables["review"], tables["users"]), out_dir)
-    audit = audit_marts(spark, out_dir).checkpoint(eager=True)
+    audit = audit_marts(spark, out_dir).transform(checkpointed)
     status = audit_status(audit)
     if status != "success":
         log.warning("mart build finished with %s", status)

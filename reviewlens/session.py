@@ -75,3 +75,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
         root = root[len("file:"):]
     path = os.path.join(root, "reviewlens", f"{name}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def checkpointed(df):
+    """``df`` materialised with a reliable checkpoint, cutting its lineage.
+
+    The data goes to the shared checkpoint folder, so it survives the loss of
+    the executors that computed it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.positions import with_position
+from ..session import checkpointed
 from .jsonlines import entity_of, is_object, parse_review_lines, payload, review_lines
 
 MIB = 1024 * 1024
@@ -115,7 +116,7 @@ def convert_json_directory(spark: SparkSession, src_dir: str, dst_dir: str, thre
     ``chunk_size`` rows. Failed files are not written. Returns the report:
     file, entity, size_bytes, mode, status, rows.
     """
-    report = check_json_files(spark, src_dir, threshold_mb).checkpoint(eager=True)
+    report = check_json_files(spark, src_dir, threshold_mb).transform(checkpointed)
     plan = (report.where(F.col("status") == "converted")
             .select("file", "entity", "path", "mode").collect())
     groups: dict[tuple[str, str], list] = {}
