@@ -69,23 +69,37 @@ def business_summary(business: DataFrame) -> DataFrame:
                  F.collect_set("city").alias("b_cities")))
 
 
-def review_pairs(review: DataFrame) -> DataFrame:
+def review_pairs(review: DataFrame, keep_null_users: bool = False) -> DataFrame:
     """One row per (user_id, business_id) with review counts, star sums and dates.
 
-    Rows with a NULL user_id are dropped; a NULL business_id is kept as its
-    own pair so left joins can still count those reviews.
+    A NULL business_id is kept as its own pair so left joins can still count
+    those reviews; NULL user_ids are dropped unless ``keep_null_users``
+    (the pairs then also carry every review for per-business sums).
     """
     stars = F.col("stars")
-    return (review.where(F.col("user_id").isNotNull())
-            .groupBy("user_id", "business_id")
+    rows = review if keep_null_users else review.where(F.col("user_id").isNotNull())
+    return (rows.groupBy("user_id", "business_id")
             .agg(F.count(F.lit(1)).alias("p_rows"),
                  F.count("review_id").alias("p_ids"),
                  F.count(stars).alias("p_rated"),
                  F.sum(stars).alias("p_sum"),
+                 F.sum(stars * stars).alias("p_sumsq"),
+                 F.min(stars).alias("p_min"),
+                 F.max(stars).alias("p_max"),
                  F.min("date").alias("p_first"),
                  F.max("date").alias("p_last")))
 
 
+def business_stats_from_pairs(pairs: DataFrame) -> DataFrame:
+    """Per-business review sums (as ``business.review_stats_by_business``) rolled up from pairs."""
+    return (pairs.where(F.col("business_id").isNotNull())
+            .groupBy("business_id")
+            .agg(F.sum("p_rows").alias("r_rows"), F.sum("p_ids").alias("r_ids"),
+                 F.sum("p_rated").alias("r_rated"), F.sum("p_sum").alias("r_sum"),
+                 F.sum("p_sumsq").alias("r_sumsq"), F.min("p_min").alias("r_min"),
+                 F.max("p_max").alias("r_max")))
+
+
 def pairs_with_business(pairs: DataFrame, summary: DataFrame, how: str = "left",
                         hot: DataFrame | None = None) -> DataFrame:
     """Review pairs joined to the business summary, one row per pair and city.

@@ -21,6 +21,7 @@ from .. import functions as X
 from ..operators import business as B
 from ..operators import rollups as D
 from ..operators import users as U
+from ..operators.joins import hot_keys
 from ..schemas import MART_NAMES
 from ..sources import ingest
 from ..sources.tables import read_table, table_path
@@ -82,11 +83,18 @@ class MissingInputError(FileNotFoundError):
 def compute_marts(business: DataFrame, review: DataFrame, users: DataFrame) -> dict[str, DataFrame]:
     """The eleven marts at their default parameters, sharing review aggregates.
 
-    The per-business and per-user review sums are checkpointed once and used
-    by every mart that needs them.
+    Reviews are reduced once to (user_id, business_id) pairs and once per
+    user; both are checkpointed. The per-business sums of the five business
+    marts roll up from the pairs, and the pairs joined to the business
+    summary serve both pair-based user marts, so the review table is
+    shuffled twice for all eleven marts.
     """
-    by_business = B.review_stats_by_business(review).transform(checkpointed)
+    pairs = U.review_pairs(review, keep_null_users=True).transform(checkpointed)
+    by_business = U.business_stats_from_pairs(pairs).transform(checkpointed)
     by_user = U.review_stats_by_user(review).transform(checkpointed)
+    hot = hot_keys(pairs, "business_id")
+    joined = U.pairs_with_business(pairs.where(F.col("user_id").isNotNull()),
+                                   U.business_summary(business), how="left", hot=hot)
     return {
         "top_businesses_all_cities": B.top_businesses_all_cities(business, review, review_stats=by_business),
         "city_comparison_enhanced": B.city_comparison_enhanced(business, review, review_stats=by_business),
@@ -94,11 +102,11 @@ def compute_marts(business: DataFrame, review: DataFrame, users: DataFrame) -> d
         "top_performing_cities": B.top_performing_cities(business, review, review_stats=by_business),
         "rating_tiers_analysis": B.rating_tiers_analysis(business, review, review_stats=by_business),
         "user_engagement": U.user_engagement(users),
-        "user_business_interactions": U.user_business_interactions(users, review, business),
+        "user_business_interactions": U.user_business_interactions(users, review, business, pairs=joined),
         "user_sentiment": U.user_sentiment(users, review, user_stats=by_user),
         "user_compliments": U.user_compliments(users),
         "user_activity_timeline": U.user_activity_timeline(users, review, user_stats=by_user),
-        "elite_users": U.elite_users(users, review, business),
+        "elite_users": U.elite_users(users, review, business, pairs=joined),
     }
 
 
