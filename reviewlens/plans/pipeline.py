@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -110,11 +111,19 @@ def compute_marts(business: DataFrame, review: DataFrame, users: DataFrame) -> d
     }
 
 
-def write_marts(marts: dict[str, DataFrame], out_dir: str) -> None:
-    """Write each mart as a Parquet table under its name, replacing earlier output."""
-    for name, df in marts.items():
+def write_marts(marts: dict[str, DataFrame], out_dir: str, parallel_writes: int = 4) -> None:
+    """Write each mart as a Parquet table under its name, replacing earlier output.
+
+    The marts are independent, so up to ``parallel_writes`` write jobs run at
+    once; Spark schedules their tasks side by side on the cluster.
+    """
+    def write(item):
+        name, df = item
         df.write.mode("overwrite").parquet(os.path.join(out_dir, name))
 
+    with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+        list(pool.map(write, marts.items()))
+
 
 def read_mart(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """A written mart, in its own row order."""

@@ -57,6 +57,6 @@ def test_user_business_join_salts_hot_businesses(spark, sf001):
 
 def test_marts_do_not_broadcast_unbounded_tables(spark, sf001):
     plan = plan_of(jobs.city_comparison_enhanced(spark, sf001))
-    # The only explicit broadcast hint is none; any broadcast comes from
-    # adaptive execution measuring the actual size at run time.
+    # No table that grows with the data carries a broadcast hint; broadcasts
+    # come only from adaptive execution measuring actual sizes at run time.
     assert "BroadcastNestedLoopJoin" not in plan
