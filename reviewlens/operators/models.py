@@ -40,10 +40,14 @@ def fit_offsets(ratings: DataFrame, rounds: int = 10, shrinkage: float = 5.0, ch
     pairs = rating_pairs(ratings).transform(checkpointed)
     mean = pairs.agg((F.sum("s") / F.sum("n")).alias("m"))
     m = F.broadcast(mean)
-    biz = pairs.groupBy("business_id").agg(F.sum("n").alias("n_b"), F.sum("s").alias("s_b")).crossJoin(m)
-    usr = pairs.groupBy("user_id").agg(F.sum("n").alias("n_u"), F.sum("s").alias("s_u")).crossJoin(m)
-    hot_users = F.broadcast(hot_keys(pairs, "user_id"))
-    hot_businesses = F.broadcast(hot_keys(pairs, "business_id"))
+    # Per-business and per-user totals and the hot-key lists are read by
+    # every round; materialising them once keeps each round to its joins.
+    biz = (pairs.groupBy("business_id").agg(F.sum("n").alias("n_b"), F.sum("s").alias("s_b"))
+           .crossJoin(m).transform(checkpointed))
+    usr = (pairs.groupBy("user_id").agg(F.sum("n").alias("n_u"), F.sum("s").alias("s_u"))
+           .crossJoin(m).transform(checkpointed))
+    hot_users = F.broadcast(hot_keys(pairs, "user_id").transform(checkpointed))
+    hot_businesses = F.broadcast(hot_keys(pairs, "business_id").transform(checkpointed))
     shrink = F.lit(float(shrinkage))
     links = pairs.select("user_id", "business_id", "n")
 
@@ -89,15 +93,31 @@ def split_every_tenth(examples: DataFrame, key: str = "review_id") -> DataFrame:
             .drop("position"))
 
 
-def unique_examples(review: DataFrame, required) -> DataFrame:
-    """Review rows with the required columns set, exact copies collapsed, and
-    only review_ids that then occur once."""
+def row_fingerprint(columns) -> F.Column:
+    """SHA-256 of a row's values (JSON of the struct, NULLs included), as its identity."""
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"}), 256)
+
+
+def unique_examples(review: DataFrame, required, keep) -> DataFrame:
+    """Review rows with the required columns set, exact copies collapsed, keeping
+    only review_ids whose rows are then one.
+
+    A review_id qualifies when all its rows are identical, i.e. the least and
+    greatest fingerprint of its rows agree. One aggregation per id carries
+    only the ``keep`` columns and the 64-character fingerprint, so the
+    shuffle never moves columns the model does not read.
+    """
     cond = None
     for c in required:
         cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
-    rows = review.where(cond).distinct()
-    once = rows.groupBy("review_id").agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") == 1)
-    return rows.join(once.select("review_id"), "review_id", "left_semi")
+    fp = row_fingerprint(review.columns)
+    keep = [c for c in keep if c != "review_id"]
+    return (review.where(cond)
+            .groupBy("review_id")
+            .agg(F.min(fp).alias("_lo"), F.max(fp).alias("_hi"),
+                 F.min(F.struct(*[F.col(c) for c in keep])).alias("_row"))
+            .where(F.col("_lo") == F.col("_hi"))
+            .select("review_id", *[F.col(f"_row.{c}").alias(c) for c in keep]))
 
 
 def review_star_prediction(review: DataFrame, rounds: int = 15, shrinkage: float = 5.0) -> DataFrame:
@@ -109,8 +129,8 @@ def review_star_prediction(review: DataFrame, rounds: int = 15, shrinkage: float
     [1, 5]; unseen users or businesses get offset 0.
     """
     examples = split_every_tenth(unique_examples(
-        review, ["review_id", "user_id", "business_id", "stars"])
-        .select("review_id", "user_id", "business_id", "stars"))
+        review, ["review_id", "user_id", "business_id", "stars"],
+        keep=["user_id", "business_id", "stars"]))
     train = examples.where(~F.col("is_test"))
     test = examples.where(F.col("is_test"))
     mean, businesses, users = fit_offsets(train, rounds, shrinkage)
@@ -136,7 +156,8 @@ def review_sentiment_classifier(review: DataFrame, num_features: int = 1 << 18,
     from pyspark.ml.feature import HashingTF, IDF, NGram, RegexTokenizer, SQLTransformer
     from pyspark.ml.functions import vector_to_array
 
-    examples = (unique_examples(review.where(F.col("stars") != 3), ["review_id", "stars"])
+    examples = (unique_examples(review.where(F.col("stars") != 3), ["review_id", "stars"],
+                                keep=["stars", "text"])
                 .select("review_id", F.coalesce("text", F.lit("")).alias("text"),
                         (F.col("stars") >= 4).cast("double").alias("label")))
     examples = split_every_tenth(examples)
