@@ -145,6 +145,22 @@ def load_marts(spark: SparkSession, out_dir: str, names=MART_NAMES) -> dict[str,
     return marts
 
 
+# Tables a dashboard view falls back to, in order, when the first is missing.
+VIEW_SOURCES = {
+    "businesses": ["top_businesses_all_cities", "high_rated_businesses", "philadelphia_top"],
+    "cities": ["top_performing_cities", "city_comparison_enhanced", "city_comparison"],
+    "city_volume": ["city_comparison_enhanced", "city_comparison"],
+}
+
+
+def first_available(marts: dict[str, DataFrame], view: str) -> DataFrame | None:
+    """The first loaded table among a view's sources, or None."""
+    for name in VIEW_SOURCES.get(view, [view]):
+        if name in marts:
+            return marts[name]
+    return None
+
+
 def audit_marts(spark: SparkSession, out_dir: str, names=MART_NAMES) -> DataFrame:
     """One row per expected mart: rows read back and 'ok', or NULL and 'missing'."""
     loaded = load_marts(spark, out_dir, names)

@@ -44,6 +44,20 @@ def jsonl_to_parquet(spark: SparkSession, src, dst: str, chunk_size: int | None
     return spark.read.parquet(dst)
 
 
+def jsonl_to_parquet_capped(spark: SparkSession, src, dst: str, chunk_size: int = 1000,
+                            max_chunks: int | None = None) -> DataFrame:
+    """Convert at most ``max_chunks`` chunks of ``chunk_size`` rows, as a development sample.
+
+    ``max_chunks`` of None or 0 converts everything. Which rows are taken is
+    not fixed; every part holds at most ``chunk_size`` rows.
+    """
+    df = read_jsonl(spark, src)
+    if max_chunks:
+        df = df.limit(int(chunk_size) * int(max_chunks))
+    df.write.mode("overwrite").option("maxRecordsPerFile", int(chunk_size)).parquet(dst)
+    return spark.read.parquet(dst)
+
+
 def chunk_manifest(spark: SparkSession, path: str) -> DataFrame:
     """Part files of a written table: chunk (0, 1, ... by file name), file and rows."""
     counts = (spark.read.parquet(path)

@@ -311,3 +311,18 @@ def test_build_marts_audit_and_missing_mart(spark, sf001):
 def test_missing_input_fails(spark, scratch):
     with pytest.raises(pipeline.MissingInputError):
         pipeline.build_review_marts(spark, scratch, os.path.join(scratch, "marts"))
+
+
+def test_capped_conversion_and_fallbacks(spark, scratch):
+    # Made-up lines: 35 reviews, converted in chunks of 10 with a cap of 3 chunks.
+    src = os.path.join(scratch, "many.json")
+    with open(src, "w", encoding="utf-8") as fh:
+        for i in range(35):
+            fh.write(json.dumps({"review_id": f"r{i}", "stars": 1 + i % 5}) + "\n")
+    capped = convert.jsonl_to_parquet_capped(spark, src, os.path.join(scratch, "capped"), 10, 3)
+    assert capped.count() == 30
+    whole = convert.jsonl_to_parquet_capped(spark, src, os.path.join(scratch, "whole"), 10, 0)
+    assert whole.count() == 35
+    marts = {"city_comparison_enhanced": whole}
+    assert pipeline.first_available(marts, "cities") is whole
+    assert pipeline.first_available(marts, "businesses") is None
