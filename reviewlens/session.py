@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 # Runtime SQL settings every job relies on. All are session-level and safe to
@@ -84,4 +85,10 @@ def checkpointed(df):
     the executors that computed it.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # A reliable checkpoint computes its input once to count it and again to
+    # write it; persisting first makes the write read the cached blocks.
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
