@@ -126,12 +126,17 @@ def filter_businesses(top_businesses: DataFrame, city: str | None = None,
 
 
 def business_kpis(businesses: DataFrame) -> DataFrame:
-    """Row count, mean rating, summed reviews and distinct cities."""
+    """Row count, mean rating, summed reviews and distinct cities.
+
+    A business view without a city column (a single-city table) counts
+    distinct primary categories in the last column instead.
+    """
+    spread = "city" if "city" in businesses.columns else "primary_category"
     return businesses.agg(
         F.count(F.lit(1)).alias("businesses"),
         F.avg("avg_review_rating").alias("avg_rating"),
         F.coalesce(F.sum("total_reviews"), F.lit(0)).cast("long").alias("total_reviews"),
-        F.count_distinct("city").alias("cities"))
+        F.count_distinct(spread).alias("cities"))
 
 
 def reviews_vs_rating(businesses: DataFrame) -> DataFrame:

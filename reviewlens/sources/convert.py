@@ -44,6 +44,11 @@ def jsonl_to_parquet(spark: SparkSession, src, dst: str, chunk_size: int | None
     return spark.read.parquet(dst)
 
 
+def jsonl_to_parquet_chunked(spark: SparkSession, src, dst: str, chunk_size: int = 1000) -> DataFrame:
+    """Convert JSON Lines into Parquet parts of at most ``chunk_size`` rows each."""
+    return jsonl_to_parquet(spark, src, dst, chunk_size=chunk_size)
+
+
 def jsonl_to_parquet_capped(spark: SparkSession, src, dst: str, chunk_size: int = 1000,
                             max_chunks: int | None = None) -> DataFrame:
     """Convert at most ``max_chunks`` chunks of ``chunk_size`` rows, as a development sample.
