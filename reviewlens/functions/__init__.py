@@ -14,6 +14,7 @@ from .expressions import (
     rating_tier,
     rating_tier_rank,
     round_half_away,
+    row_fingerprint,
     sample_stddev,
     sentiment,
     total_compliments,
@@ -25,6 +26,6 @@ __all__ = [
     "asc_nulls_last", "desc_nulls_first", "desc_nulls_last", "elite_status",
     "interaction_type", "is_filled", "percentage", "primary_category",
     "primary_compliment_type", "rating_category", "rating_tier", "rating_tier_rank",
-    "round_half_away", "sample_stddev", "sentiment", "total_compliments",
+    "round_half_away", "row_fingerprint", "sample_stddev", "sentiment", "total_compliments",
     "user_category", "weighted_mean",
 ]

@@ -154,6 +154,16 @@ def sample_stddev(n, s1, s2) -> Column:
     return F.when(n >= 2, F.sqrt(F.greatest(var, F.lit(0.0))))
 
 
+def row_fingerprint(columns) -> Column:
+    """SHA-256 of a row's values (JSON of the struct, NULL fields kept), as its identity.
+
+    Grouping by a fingerprint instead of all columns keeps wide text out of
+    shuffles; a collision of 256-bit hashes is not a practical concern.
+    """
+    as_json = F.to_json(F.struct(*[_col(c) for c in columns]), {"ignoreNullFields": "false"})
+    return F.sha2(as_json, 256)
+
+
 def desc_nulls_first(c) -> Column:
     return _col(c).desc_nulls_first()
 

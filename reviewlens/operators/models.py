@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions import row_fingerprint
 from .joins import hot_keys, skew_join
 from ..session import checkpointed
 from .positions import with_position
@@ -93,11 +94,6 @@ def split_every_tenth(examples: DataFrame, key: str = "review_id") -> DataFrame:
             .drop("position"))
 
 
-def row_fingerprint(columns) -> F.Column:
-    """SHA-256 of a row's values (JSON of the struct, NULLs included), as its identity."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"}), 256)
-
-
 def unique_examples(review: DataFrame, required, keep) -> DataFrame:
     """Review rows with the required columns set, exact copies collapsed, keeping
     only review_ids whose rows are then one.

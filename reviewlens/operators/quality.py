@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions import row_fingerprint
+
 QUALITY_CHECKS = ["null_review_id", "null_stars", "stars_out_of_range", "null_date",
                   "orphan_business", "orphan_user", "null_business_id", "null_user_id",
                   "exact_copy", "conflicting_id"]
@@ -36,7 +38,10 @@ def review_quality_report(review: DataFrame, business: DataFrame, users: DataFra
         F.count_if(F.col("date").isNull()).alias("null_date"),
         F.count_if(F.col("business_id").isNull()).alias("null_business_id"),
         F.count_if(F.col("user_id").isNull()).alias("null_user_id"))
-    distinct_rows = review.groupBy(*review.columns).agg(F.count(F.lit(1)).alias("n"))
+    # Rows are identified by a SHA-256 fingerprint of all their columns, so the
+    # shuffle moves (review_id, fingerprint) instead of whole rows and texts.
+    distinct_rows = (review.select("review_id", row_fingerprint(review.columns).alias("fp"))
+                     .groupBy("review_id", "fp").agg(F.count(F.lit(1)).alias("n")))
     copies = distinct_rows.agg(
         F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("exact_copy"),
         (F.count_if(F.col("review_id").isNotNull())
