@@ -196,6 +196,8 @@ def stream_ingest_reviews(spark: SparkSession, raw_lines_path: str, out_dir: str
         _write_batch(parsed.where(F.col("reason").isNotNull())
                      .select("line_id", "file", "line_no", "reason", "line"), quarantine_path, batch_id)
         incoming = parsed.where(F.col("reason").isNull()).select(*CURRENT_COLUMNS)
+        if incoming.isEmpty():
+            return  # nothing to merge: the latest snapshot stays current
         previous = _latest_snapshot(spark, out_dir, before=batch_id)
         if previous is not None:
             incoming = previous.select(*CURRENT_COLUMNS).unionByName(incoming)
