@@ -119,11 +119,6 @@ def check_json_files(spark: SparkSession, src_dir: str, threshold_mb: float = 10
                     .otherwise(F.coalesce(F.col("lines"), F.lit(0))).cast("long").alias("rows")))
 
 
-def table_name(file: str) -> str:
-    """Output table of a delivery file: its folder and its name without extension."""
-    return file[:-len(".json")] if file.endswith(".json") else file
-
-
 def convert_json_directory(spark: SparkSession, src_dir: str, dst_dir: str, threshold_mb: float = 100,
                            chunk_size: int = 1000) -> DataFrame:
     """Convert every JSON Lines file under ``src_dir`` into its own Parquet table.

@@ -326,3 +326,25 @@ def test_capped_conversion_and_fallbacks(spark, scratch):
     marts = {"city_comparison_enhanced": whole}
     assert pipeline.first_available(marts, "cities") is whole
     assert pipeline.first_available(marts, "businesses") is None
+
+
+def test_table_helpers(spark, sf001, scratch):
+    from reviewlens.sources.tables import read_table_parts, register_views
+
+    register_views(spark, sf001, ["business", "review"])
+    assert spark.sql("SELECT count(*) AS n FROM review").first()["n"] == spark.read.parquet(
+        table_path(sf001, "review")).count()
+    # Two copies of the same part: a wildcard scan keeps both.
+    part = os.path.join(scratch, "parts")
+    spark.read.parquet(table_path(sf001, "business")).write.parquet(os.path.join(part, "a"))
+    spark.read.parquet(table_path(sf001, "business")).write.parquet(os.path.join(part, "b"))
+    both = read_table_parts(spark, os.path.join(part, "*", "*.parquet"))
+    assert both.count() == 2 * spark.read.parquet(table_path(sf001, "business")).count()
+    src = os.path.join(scratch, "lines.json")
+    with open(src, "w", encoding="utf-8") as fh:
+        for i in range(25):
+            fh.write(json.dumps({"review_id": f"made-up-{i}", "stars": 3}) + "\n")
+    out = convert.jsonl_to_parquet_chunked(spark, src, os.path.join(scratch, "chunks"), 10)
+    manifest = convert.chunk_manifest(spark, os.path.join(scratch, "chunks")).collect()
+    assert out.count() == 25 and sum(r["rows"] for r in manifest) == 25
+    assert all(r["rows"] <= 10 for r in manifest)
