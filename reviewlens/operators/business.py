@@ -61,19 +61,31 @@ def _weighted(value: Column, weight: Column):
     return (F.sum(w), F.sum(w * value), F.sum(w * value * value))
 
 
-def _city_level_aggs():
-    """Joined-row aggregates shared by the city-level marts."""
-    rows_weight = F.col("r_rows")
-    b_n, b_s1, b_s2 = _weighted(F.col("stars"), rows_weight)
-    rc_n, rc_s1, _ = _weighted(F.col("review_count").cast("double"), rows_weight)
-    return [
-        F.count_distinct("business_id").alias("total_businesses"),
-        F.sum("r_ids").alias("total_reviews"),
-        b_n.alias("_b_n"), b_s1.alias("_b_s1"), b_s2.alias("_b_s2"),
-        F.sum("r_rated").alias("_r_n"), F.sum("r_sum").alias("_r_s1"),
-        F.sum("r_sumsq").alias("_r_s2"),
-        rc_n.alias("_rc_n"), rc_s1.alias("_rc_s1"),
-    ]
+def _group_stats(rows: DataFrame, keys, thresholds=()) -> DataFrame:
+    """Joined-row statistics per group, with distinct businesses counted exactly.
+
+    Rows are first reduced to one row per group and business_id (summing the
+    weighted terms and flagging whether any copy reaches each listed-stars
+    threshold), then per group. Distinct counts become plain counts and sums,
+    so the business rows are shuffled once instead of once per distinct
+    aggregate.
+    """
+    weight = F.col("r_rows")
+    b_n, b_s1, b_s2 = _weighted(F.col("stars"), weight)
+    rc_n, rc_s1, _ = _weighted(F.col("review_count").cast("double"), weight)
+    per_business = (rows.groupBy(*keys, "business_id")
+                    .agg(F.sum("r_ids").alias("r_ids"),
+                         b_n.alias("_b_n"), b_s1.alias("_b_s1"), b_s2.alias("_b_s2"),
+                         F.sum("r_rated").alias("_r_n"), F.sum("r_sum").alias("_r_s1"),
+                         F.sum("r_sumsq").alias("_r_s2"),
+                         rc_n.alias("_rc_n"), rc_s1.alias("_rc_s1"),
+                         *[F.max((F.col("stars") >= t).cast("int")).alias(name) for name, t in thresholds]))
+    sums = ["_b_n", "_b_s1", "_b_s2", "_r_n", "_r_s1", "_r_s2", "_rc_n", "_rc_s1"]
+    return (per_business.groupBy(*keys)
+            .agg(F.count(F.lit(1)).alias("total_businesses"),
+                 F.sum("r_ids").alias("total_reviews"),
+                 *[F.sum(c).alias(c) for c in sums],
+                 *[F.coalesce(F.sum(name), F.lit(0)).cast("long").alias(name) for name, _ in thresholds]))
 
 
 def top_businesses_all_cities(business: DataFrame, review: DataFrame, min_stars: float = 3.5,
@@ -123,13 +135,8 @@ def city_comparison_enhanced(business: DataFrame, review: DataFrame, min_reviews
     """Busy cities compared on volume, rating level and spread, and tier counts."""
     stats = review_stats if review_stats is not None else review_stats_by_business(review)
     rows = business_review_rows(business, stats)
-    stars = F.col("stars")
-    agg = (rows.groupBy("city")
-           .agg(*_city_level_aggs(),
-                F.count_distinct(F.when(stars >= 4.5, F.col("business_id"))).alias("excellent_businesses"),
-                F.count_distinct(F.when(stars >= 4.0, F.col("business_id"))).alias("very_good_businesses"),
-                F.count_distinct(F.when(stars >= 3.5, F.col("business_id"))).alias("good_businesses"))
-           .where(F.col("total_reviews") >= min_reviews))
+    tiers = [("excellent_businesses", 4.5), ("very_good_businesses", 4.0), ("good_businesses", 3.5)]
+    agg = _group_stats(rows, ["city"], tiers).where(F.col("total_reviews") >= min_reviews)
     out = agg.select(
         "city", "total_businesses", "total_reviews",
         X.weighted_mean("_b_s1", "_b_n").alias("avg_business_rating"),
@@ -150,9 +157,7 @@ def category_analysis(business: DataFrame, review: DataFrame, min_reviews: int =
               .withColumn("primary_category", X.primary_category("categories")))
     rows = business_review_rows(listed, stats, columns=("business_id", "city", "primary_category",
                                                        "stars", "review_count"))
-    agg = (rows.groupBy("city", "primary_category")
-           .agg(*_city_level_aggs())
-           .where(F.col("total_reviews") >= min_reviews))
+    agg = _group_stats(rows, ["city", "primary_category"]).where(F.col("total_reviews") >= min_reviews)
     out = agg.select(
         "city", "primary_category",
         F.col("total_businesses").alias("business_count"),
@@ -170,12 +175,8 @@ def top_performing_cities(business: DataFrame, review: DataFrame, min_reviews: i
     """Cities ranked by review-weighted business rating, with the well-rated share."""
     stats = review_stats if review_stats is not None else review_stats_by_business(review)
     rows = business_review_rows(business, stats)
-    stars = F.col("stars")
-    agg = (rows.groupBy("city")
-           .agg(*_city_level_aggs(),
-                F.count_distinct(F.when(stars >= 4.5, F.col("business_id"))).alias("excellent_count"),
-                F.count_distinct(F.when(stars >= 4.0, F.col("business_id"))).alias("very_good_count"))
-           .where(F.col("total_reviews") >= min_reviews))
+    tiers = [("excellent_count", 4.5), ("very_good_count", 4.0)]
+    agg = _group_stats(rows, ["city"], tiers).where(F.col("total_reviews") >= min_reviews)
     out = agg.select(
         "city", "total_businesses", "total_reviews",
         X.weighted_mean("_b_s1", "_b_n").alias("avg_business_rating"),
@@ -194,9 +195,7 @@ def rating_tiers_analysis(business: DataFrame, review: DataFrame, min_reviews: i
     tiered = business.withColumn("rating_tier", X.rating_tier("stars"))
     rows = business_review_rows(tiered, stats, columns=("business_id", "city", "rating_tier",
                                                        "stars", "review_count"))
-    agg = (rows.groupBy("city", "rating_tier")
-           .agg(*_city_level_aggs())
-           .where(F.col("total_reviews") >= min_reviews))
+    agg = _group_stats(rows, ["city", "rating_tier"]).where(F.col("total_reviews") >= min_reviews)
     return (agg.select(
         "city", "rating_tier",
         F.col("total_businesses").alias("business_count"),
