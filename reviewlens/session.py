@@ -43,6 +43,32 @@ def build_session(master: str = "local[*]", app_name: str = "reviewlens",
     return spark
 
 
+def sizing_conf(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024,
+                max_shuffle_partitions: int = 100_000) -> dict[str, str]:
+    """Partition settings for a job reading about ``input_bytes``.
+
+    Starts with roughly one shuffle partition per ``partition_bytes`` of
+    input (the aggregations here shrink data, so this is an upper bound) and
+    lets adaptive execution coalesce small ones and split skewed ones toward
+    the same advisory size. File splits use the same target, so scan tasks
+    and shuffle tasks hold similar amounts of data in executor memory.
+    """
+    partitions = max(8, min(max_shuffle_partitions, -(-int(input_bytes) // int(partition_bytes))))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+    }
+
+
+def apply_sizing(spark: SparkSession, input_bytes: int, partition_bytes: int = 256 * 1024 * 1024) -> None:
+    """Apply ``sizing_conf`` to a running session (all are runtime SQL settings)."""
+    for key, value in sizing_conf(input_bytes, partition_bytes).items():
+        spark.conf.set(key, value)
+
+
 def apply_runtime_conf(spark: SparkSession) -> None:
     """Switch on adaptive execution and skew-join splitting for this session."""
     for key, value in RUNTIME_CONF.items():

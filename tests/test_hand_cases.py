@@ -209,3 +209,13 @@ def test_business_details_sorts(tables):
     assert names == sorted(names)
     with pytest.raises(ValueError):
         D.business_details(top, "nope")
+
+
+def test_sizing_conf_scales_with_input():
+    from reviewlens.session import sizing_conf
+
+    small = sizing_conf(10 * 2**20)
+    big = sizing_conf(100 * 2**40)
+    assert small["spark.sql.shuffle.partitions"] == "8"
+    assert big["spark.sql.shuffle.partitions"] == "100000"
+    assert sizing_conf(2**40)["spark.sql.shuffle.partitions"] == "4096"
