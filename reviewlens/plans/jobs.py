@@ -18,116 +18,122 @@ from ..operators import rollups as D
 from ..operators import sketches as S
 from ..operators import trends as TR
 from ..operators import users as U
-from ..session import checkpoint_root, work_dir
+from ..session import checkpoint_root, size_for_input, work_dir
 from ..sources import convert, ingest
 from ..sources.tables import load_tables, table_path
 from ..streaming import jobs as streams
 from . import pipeline
 
 
+def _tables(spark: SparkSession, tables_dir: str):
+    """The input tables, with the session's partitions sized to their total size."""
+    size_for_input(spark, tables_dir)
+    return load_tables(spark, tables_dir)
+
+
 # Marts and labels -----------------------------------------------------------
 
 def table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = load_tables(spark, tables_dir)
+    t = _tables(spark, tables_dir)
     return P.table_counts(t.business, t.review, t.users)
 
 
 def business_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.business_sample(load_tables(spark, tables_dir).business)
+    return P.business_sample(_tables(spark, tables_dir).business)
 
 
 def top_cities_by_business_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.top_cities_by_business_count(load_tables(spark, tables_dir).business)
+    return P.top_cities_by_business_count(_tables(spark, tables_dir).business)
 
 
 def top_businesses_all_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = load_tables(spark, tables_dir)
+    t = _tables(spark, tables_dir)
     return B.top_businesses_all_cities(t.business, t.review)
 
 
 def city_comparison_enhanced(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = load_tables(spark, tables_dir)
+    t = _tables(spark, tables_dir)
     return B.city_comparison_enhanced(t.business, t.review)
 
 
 def category_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = load_tables(spark, tables_dir)
+    t = _tables(spark, tables_dir)
     return B.category_analysis(t.business, t.review)
 
 
 def top_performing_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = load_tables(spark, tables_dir)
+    t = _tables(spark, tables_dir)
     return B.top_performing_cities(t.business, t.review)
 
 
 def rating_tiers_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = load_tables(spark, tables_dir)
+    t = _tables(spark, tables_dir)
     return B.rating_tiers_analysis(t.business, t.review)
 
 
 def business_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = load_tables(spark, tables_dir)
+    t = _tables(spark, tables_dir)
     return B.business_labels(t.business, t.review)
 
 
 def user_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return U.user_engagement(load_tables(spark, tables_dir).users)
+    return U.user_engagement(_tables(spark, tables_dir).users)
 
 
 def user_business_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = load_tables(spark, tables_dir)
+    t = _tables(spark, tables_dir)
     return U.user_business_interactions(t.users, t.review, t.business)
 
 
 def user_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = load_tables(spark, tables_dir)
+    t = _tables(spark, tables_dir)
     return U.user_sentiment(t.users, t.review)
 
 
 def user_compliments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return U.user_compliments(load_tables(spark, tables_dir).users)
+    return U.user_compliments(_tables(spark, tables_dir).users)
 
 
 def user_activity_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = load_tables(spark, tables_dir)
+    t = _tables(spark, tables_dir)
     return U.user_activity_timeline(t.users, t.review)
 
 
 def elite_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = load_tables(spark, tables_dir)
+    t = _tables(spark, tables_dir)
     return U.elite_users(t.users, t.review, t.business)
 
 
 def user_segment_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return U.user_segment_labels(load_tables(spark, tables_dir).users)
+    return U.user_segment_labels(_tables(spark, tables_dir).users)
 
 
 def compliment_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return U.compliment_labels(load_tables(spark, tables_dir).users)
+    return U.compliment_labels(_tables(spark, tables_dir).users)
 
 
 def user_activity_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = load_tables(spark, tables_dir)
+    t = _tables(spark, tables_dir)
     return U.user_activity_labels(t.users, t.review)
 
 
 # Exploration ----------------------------------------------------------------
 
 def preview(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.preview(load_tables(spark, tables_dir).business,
+    return P.preview(_tables(spark, tables_dir).business,
                      ["business_id", "name", "city", "stars", "review_count"], 5)
 
 
 def describe_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.describe_numeric(load_tables(spark, tables_dir).business)
+    return P.describe_numeric(_tables(spark, tables_dir).business)
 
 
 def review_count_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.review_count_by_name(load_tables(spark, tables_dir).business)
+    return P.review_count_by_name(_tables(spark, tables_dir).business)
 
 
 def stars_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.stars_distribution(load_tables(spark, tables_dir).business)
+    return P.stars_distribution(_tables(spark, tables_dir).business)
 
 
 # Dashboard roll-ups -----------------------------------------------------------
@@ -267,68 +273,68 @@ def top_complimented_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Quality, trends, sketches and models ----------------------------------------
 
 def review_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = load_tables(spark, tables_dir)
+    t = _tables(spark, tables_dir)
     return Q.review_quality_report(t.review, t.business, t.users)
 
 
 def user_rating_bias_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = load_tables(spark, tables_dir)
+    t = _tables(spark, tables_dir)
     return Q.user_rating_bias_report(t.users, t.review)
 
 
 def monthly_review_volume_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = load_tables(spark, tables_dir)
+    t = _tables(spark, tables_dir)
     return TR.monthly_review_volume_by_city(t.review, t.business)
 
 
 def business_rating_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return TR.business_rating_trend(load_tables(spark, tables_dir).review)
+    return TR.business_rating_trend(_tables(spark, tables_dir).review)
 
 
 def business_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = load_tables(spark, tables_dir)
+    t = _tables(spark, tables_dir)
     return TR.business_activity_summary(t.review, t.tip)
 
 
 def approx_distinct_reviewers_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = load_tables(spark, tables_dir)
+    t = _tables(spark, tables_dir)
     return S.approx_distinct_reviewers_by_city(t.review, t.business)
 
 
 def approx_user_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.approx_user_quartiles(load_tables(spark, tables_dir).users)
+    return S.approx_user_quartiles(_tables(spark, tables_dir).users)
 
 
 def heavy_hitter_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.heavy_hitter_businesses(load_tables(spark, tables_dir).review)
+    return S.heavy_hitter_businesses(_tables(spark, tables_dir).review)
 
 
 def bias_adjusted_business_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     checkpoint_root(spark)
-    return M.bias_adjusted_business_ratings(load_tables(spark, tables_dir).review)
+    return M.bias_adjusted_business_ratings(_tables(spark, tables_dir).review)
 
 
 def review_star_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
     checkpoint_root(spark)
-    return M.review_star_prediction(load_tables(spark, tables_dir).review)
+    return M.review_star_prediction(_tables(spark, tables_dir).review)
 
 
 def review_sentiment_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     checkpoint_root(spark)
-    return M.review_sentiment_classifier(load_tables(spark, tables_dir).review)
+    return M.review_sentiment_classifier(_tables(spark, tables_dir).review)
 
 
 # Deliveries -------------------------------------------------------------------
 
 def ingest_review_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid review lines, written with a quarantine table under a fresh work folder."""
-    raw = load_tables(spark, tables_dir).raw_lines
+    raw = _tables(spark, tables_dir).raw_lines
     return ingest.ingest_review_lines(spark, raw, work_dir(spark, "ingest_review_lines"))
 
 
 def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failing delivery lines, written to a quarantine table under a fresh work folder."""
-    raw = load_tables(spark, tables_dir).raw_lines
+    raw = _tables(spark, tables_dir).raw_lines
     written = ingest.write_quarantine(spark, raw, work_dir(spark, "quarantine_bad_lines"))
     return written.select("line_id", "file", "line_no", "entity", "reason")
 
@@ -337,11 +343,13 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_review_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit of the eleven marts written under a fresh work folder."""
+    size_for_input(spark, tables_dir)
     return pipeline.build_review_marts(spark, tables_dir, work_dir(spark, "marts"))
 
 
 def load_marts_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headline counts read from freshly built marts."""
+    size_for_input(spark, tables_dir)
     out_dir = work_dir(spark, "marts")
     pipeline.build_review_marts(spark, tables_dir, out_dir)
     return pipeline.marts_overview(spark, out_dir)
@@ -349,24 +357,25 @@ def load_marts_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def refresh_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest, reconcile, build and audit everything under a fresh work folder."""
+    size_for_input(spark, tables_dir)
     return pipeline.refresh_all(spark, tables_dir, work_dir(spark, "refresh"))
 
 
 def convert_review_chunked(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Part manifest of the review lines converted in 1,000-row chunks."""
-    raw = load_tables(spark, tables_dir).raw_lines
+    raw = _tables(spark, tables_dir).raw_lines
     return convert.convert_review_lines_chunked(spark, raw, work_dir(spark, "review_chunks"))
 
 
 def convert_review_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first three 1,000-row chunks of review lines, converted."""
-    raw = load_tables(spark, tables_dir).raw_lines
+    raw = _tables(spark, tables_dir).raw_lines
     return convert.convert_review_sample(spark, raw, work_dir(spark, "review_sample"))
 
 
 def reconcile_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chunked conversion of review lines, then source against converted row counts."""
-    raw = load_tables(spark, tables_dir).raw_lines
+    raw = _tables(spark, tables_dir).raw_lines
     dst = work_dir(spark, "review_chunks")
     convert.convert_review_lines_chunked(spark, raw, dst)
     return convert.reconcile_conversion(spark, raw, dst)
@@ -376,22 +385,25 @@ def reconcile_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_business_rating_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-business totals after streaming the whole review table once."""
+    size_for_input(spark, tables_dir)
     return streams.stream_business_rating_totals(spark, table_path(tables_dir, "review"),
                                                  work_dir(spark, "stream_business_rating_totals"))
 
 
 def stream_monthly_review_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly counts after streaming every delivered line once."""
+    size_for_input(spark, tables_dir)
     return streams.stream_monthly_review_counts(spark, table_path(tables_dir, "raw_lines"),
                                                 work_dir(spark, "stream_monthly_review_counts"))
 
 
 def stream_ingest_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current review table after streaming every delivered line once."""
+    size_for_input(spark, tables_dir)
     return streams.stream_ingest_reviews(spark, table_path(tables_dir, "raw_lines"),
                                          work_dir(spark, "stream_ingest_reviews"))
 
 
 def delivery_validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines per entity and validation outcome of the delivered JSON lines."""
-    return ingest.validation_summary(load_tables(spark, tables_dir).raw_lines)
+    return ingest.validation_summary(_tables(spark, tables_dir).raw_lines)

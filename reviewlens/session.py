@@ -69,6 +69,29 @@ def apply_sizing(spark: SparkSession, input_bytes: int, partition_bytes: int = 2
         spark.conf.set(key, value)
 
 
+_INPUT_BYTES: dict[str, int] = {}
+
+
+def input_bytes(spark: SparkSession, tables_dir: str) -> int:
+    """Total size of the Parquet files under ``tables_dir``, read from file metadata only."""
+    if tables_dir not in _INPUT_BYTES:
+        from pyspark.sql import functions as F
+
+        row = (spark.read.format("binaryFile")
+               .option("pathGlobFilter", "*.parquet")
+               .option("recursiveFileLookup", "true")
+               .load(tables_dir)
+               .agg(F.sum("length").alias("n"))
+               .first())
+        _INPUT_BYTES[tables_dir] = int(row["n"] or 0)
+    return _INPUT_BYTES[tables_dir]
+
+
+def size_for_input(spark: SparkSession, tables_dir: str) -> None:
+    """Size this session's partitions for the tables a job is about to read."""
+    apply_sizing(spark, input_bytes(spark, tables_dir))
+
+
 def apply_runtime_conf(spark: SparkSession) -> None:
     """Switch on adaptive execution and skew-join splitting for this session."""
     for key, value in RUNTIME_CONF.items():
