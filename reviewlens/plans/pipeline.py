@@ -90,9 +90,12 @@ def compute_marts(business: DataFrame, review: DataFrame, users: DataFrame) -> d
     summary serve both pair-based user marts, so the review table is
     shuffled twice for all eleven marts.
     """
-    pairs = U.review_pairs(review, keep_null_users=True).transform(checkpointed)
+    # The two review passes are independent; run them as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        pairs_job = pool.submit(lambda: U.review_pairs(review, keep_null_users=True).transform(checkpointed))
+        user_job = pool.submit(lambda: U.review_stats_by_user(review).transform(checkpointed))
+        pairs, by_user = pairs_job.result(), user_job.result()
     by_business = U.business_stats_from_pairs(pairs).transform(checkpointed)
-    by_user = U.review_stats_by_user(review).transform(checkpointed)
     hot = hot_keys(pairs, "business_id")
     joined = U.pairs_with_business(pairs.where(F.col("user_id").isNotNull()),
                                    U.business_summary(business), how="left", hot=hot)
