@@ -88,7 +88,9 @@ def input_bytes(spark: SparkSession, tables_dir: str) -> int:
 
 
 def size_for_input(spark: SparkSession, tables_dir: str) -> None:
-    """Size this session's partitions for the tables a job is about to read."""
+    """Prepare a session for a job: adaptive execution and skew-join splitting
+    on, and partitions sized for the tables it is about to read."""
+    apply_runtime_conf(spark)
     apply_sizing(spark, input_bytes(spark, tables_dir))
 
 
