@@ -201,7 +201,13 @@ def build_review_marts(spark: SparkSession, tables_dir: str, out_dir: str) -> Da
     """
     require_inputs(tables_dir)
     tables = {n: read_table(spark, table_path(tables_dir, n)) for n in ("business", "review", "users")}
-    write_marts(compute_marts(tables["business"], tables["review"], tables["users"]), out_dir)
+    return build_marts_from(spark, tables["business"], tables["review"], tables["users"], out_dir)
+
+
+def build_marts_from(spark: SparkSession, business: DataFrame, review: DataFrame, users: DataFrame,
+                     out_dir: str) -> DataFrame:
+    """Compute, write and audit the eleven marts from given input frames."""
+    write_marts(compute_marts(business, review, users), out_dir)
     audit = audit_marts(spark, out_dir).transform(checkpointed)
     status = audit_status(audit)
     if status != "success":
@@ -239,23 +245,38 @@ def audit_inputs(spark: SparkSession, tables_dir: str,
 
 
 def refresh_all(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Ingest deliveries, reconcile them, build and write all marts, audit everything.
-
-    Returns one row per step and table: stage ('input', 'ingest',
-    'marts'), table, rows and status.
+    """Ingest deliveries, merge them into the reviews, build and write all marts, audit everything.
+
+    Steps: count the input tables; parse the delivered review lines into
+    ``<out_dir>/deliveries`` with a quarantine table, reconciling valid plus
+    quarantined lines against the lines read; merge the valid lines into
+    the review table (latest version per review_id) as ``<out_dir>/review``;
+    build the marts from business, the merged reviews and users into
+    ``<out_dir>/marts``. Returns one row per stage and table: stage
+    ('input', 'ingest', 'marts'), table, rows and status.
     """
+    from ..operators.merge import merge_review_lines
+
     inputs = audit_inputs(spark, tables_dir).withColumn("stage", F.lit("input"))
+    require_inputs(tables_dir)
     raw = read_table(spark, table_path(tables_dir, "raw_lines"))
     ingest_dir = os.path.join(out_dir, "deliveries")
     ingest.ingest_review_lines(spark, raw, ingest_dir)
-    ingested = (spark.read.parquet(os.path.join(ingest_dir, "reviews"))
-                .agg(F.count(F.lit(1)).alias("rows"))
-                .select(F.lit("review_lines").alias("table"), "rows", F.lit("ok").alias("status"))
-                .unionByName(spark.read.parquet(os.path.join(ingest_dir, "quarantine"))
-                             .agg(F.count(F.lit(1)).alias("rows"))
-                             .select(F.lit("quarantine").alias("table"), "rows",
-                                     F.lit("ok").alias("status")))
+    merged_path = os.path.join(out_dir, "review")
+    merge_review_lines(read_table(spark, table_path(tables_dir, "review")), raw) \
+        .write.mode("overwrite").parquet(merged_path)
+    merged = spark.read.parquet(merged_path)
+
+    def count(path: str, name: str) -> DataFrame:
+        return (spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
+                .select(F.lit(name).alias("table"), "rows", F.lit("ok").alias("status")))
+
+    ingested = (count(os.path.join(ingest_dir, "reviews"), "review_lines")
+                .unionByName(count(os.path.join(ingest_dir, "quarantine"), "quarantine"))
+                .unionByName(count(merged_path, "review_merged"))
                 .withColumn("stage", F.lit("ingest")))
-    marts = build_review_marts(spark, tables_dir, os.path.join(out_dir, "marts")).withColumn("stage", F.lit("marts"))
+    marts = build_marts_from(spark, read_table(spark, table_path(tables_dir, "business")), merged,
+                             read_table(spark, table_path(tables_dir, "users")),
+                             os.path.join(out_dir, "marts")).withColumn("stage", F.lit("marts"))
     return (inputs.unionByName(ingested).unionByName(marts)
             .select("stage", "table", "rows", "status"))

@@ -348,3 +348,13 @@ def test_table_helpers(spark, sf001, scratch):
     manifest = convert.chunk_manifest(spark, os.path.join(scratch, "chunks")).collect()
     assert out.count() == 25 and sum(r["rows"] for r in manifest) == 25
     assert all(r["rows"] <= 10 for r in manifest)
+
+
+def test_refresh_all_reports_every_stage(spark, sf001):
+    rows = jobs.refresh_all(spark, sf001).collect()
+    stages = {(r["stage"], r["table"]): r for r in rows}
+    assert {t for s, t in stages if s == "marts"} == set(MART_NAMES)
+    assert all(r["status"] == "ok" for r in rows)
+    distinct_ids = (load_tables(spark, sf001).review.where(F.col("review_id").isNotNull())
+                    .select("review_id").distinct().count())
+    assert stages[("ingest", "review_merged")]["rows"] >= distinct_ids
