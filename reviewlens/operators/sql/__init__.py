@@ -48,6 +48,12 @@ DEPENDENCIES = {
     "activity_over_time": ["user_activity_timeline"],
     "compliment_type_shares": ["user_compliments"],
     "top_complimented_names": ["user_compliments"],
+    "load_marts_overview": ["top_businesses_all_cities", "city_comparison_enhanced", "user_engagement",
+                            "elite_users"],
+    "build_review_marts": ["top_businesses_all_cities", "city_comparison_enhanced", "category_analysis",
+                           "top_performing_cities", "rating_tiers_analysis", "user_engagement",
+                           "user_business_interactions", "user_sentiment", "user_compliments",
+                           "user_activity_timeline", "elite_users"],
 }
 
 

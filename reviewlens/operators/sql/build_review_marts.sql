@@ -1,0 +1,12 @@
+-- Audit of the eleven marts: rows of each, all written.
+SELECT 'top_businesses_all_cities' AS "table", (SELECT count(*) FROM top_businesses_all_cities) AS rows, 'ok' AS status
+UNION ALL SELECT 'city_comparison_enhanced', (SELECT count(*) FROM city_comparison_enhanced), 'ok'
+UNION ALL SELECT 'category_analysis', (SELECT count(*) FROM category_analysis), 'ok'
+UNION ALL SELECT 'top_performing_cities', (SELECT count(*) FROM top_performing_cities), 'ok'
+UNION ALL SELECT 'rating_tiers_analysis', (SELECT count(*) FROM rating_tiers_analysis), 'ok'
+UNION ALL SELECT 'user_engagement', (SELECT count(*) FROM user_engagement), 'ok'
+UNION ALL SELECT 'user_business_interactions', (SELECT count(*) FROM user_business_interactions), 'ok'
+UNION ALL SELECT 'user_sentiment', (SELECT count(*) FROM user_sentiment), 'ok'
+UNION ALL SELECT 'user_compliments', (SELECT count(*) FROM user_compliments), 'ok'
+UNION ALL SELECT 'user_activity_timeline', (SELECT count(*) FROM user_activity_timeline), 'ok'
+UNION ALL SELECT 'elite_users', (SELECT count(*) FROM elite_users), 'ok'

@@ -1,0 +1,5 @@
+-- Headline counts of the written marts.
+SELECT (SELECT count(*) FROM top_businesses_all_cities) AS top_businesses,
+       (SELECT count(*) FROM city_comparison_enhanced) AS cities_analyzed,
+       (SELECT count(*) FROM user_engagement) AS active_users,
+       (SELECT count(*) FROM elite_users) AS elite_users
