@@ -358,3 +358,23 @@ def test_refresh_all_reports_every_stage(spark, sf001):
     distinct_ids = (load_tables(spark, sf001).review.where(F.col("review_id").isNotNull())
                     .select("review_id").distinct().count())
     assert stages[("ingest", "review_merged")]["rows"] >= distinct_ids
+
+
+def test_validation_summary_adds_up(spark, t):
+    from reviewlens.sources.ingest import validation_summary
+    from reviewlens.sources.jsonlines import quarantine_bad_lines
+
+    summary = {(r["entity"], r["reason"]): r["lines"] for r in validation_summary(t.raw_lines).collect()}
+    json_lines = t.raw_lines.where(F.col("file").endswith(".json")).count()
+    assert sum(summary.values()) == json_lines
+    bad = quarantine_bad_lines(t.raw_lines).groupBy("entity", "reason").count().collect()
+    assert {(r["entity"], r["reason"]): r["count"] for r in bad} == {k: v for k, v in summary.items() if k[1] != "ok"}
+
+
+def test_business_kpis_without_city_column(spark, t):
+    from reviewlens.operators import business as B
+    from reviewlens.operators import rollups as D
+
+    top = B.top_businesses_all_cities(t.business, t.review)
+    row = D.business_kpis(top.drop("city")).first()
+    assert row["cities"] == top.select("primary_category").distinct().where(F.col("primary_category").isNotNull()).count()
