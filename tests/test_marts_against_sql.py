@@ -32,3 +32,22 @@ def test_job_matches_statement(spark, sf001, con, name):
 def test_job_order_matches_statement(spark, sf001, con, name):
     df = getattr(jobs, name)(spark, sf001)
     assert_same_rows(df, con, statements.statement(name), ordered=True)
+
+
+ODD_CHECKED = ["top_businesses_all_cities", "city_comparison_enhanced", "category_analysis",
+               "top_performing_cities", "rating_tiers_analysis", "user_business_interactions",
+               "user_sentiment", "user_activity_timeline", "elite_users", "user_compliments",
+               "review_quality_report", "business_activity_summary", "monthly_review_volume_by_city"]
+
+
+@pytest.fixture(scope="module")
+def odd_dir():
+    from .conftest import data_dir
+
+    return data_dir("odd")
+
+
+@pytest.mark.parametrize("name", ODD_CHECKED)
+def test_job_matches_statement_on_odd_rows(spark, odd_dir, name):
+    df = getattr(jobs, name)(spark, odd_dir)
+    assert_same_rows(df, duckdb_views(odd_dir), statements.statement(name))
