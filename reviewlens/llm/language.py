@@ -17,12 +17,18 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from reviewlens.llm.tables import class_sample
 
 LETTER = re.compile(r"[^\W\d_]")
+#: Left out before encoding: marks and digits, which say nothing of the language.
+NOISE = re.compile(r"[^\w\s]+|[\d_]+")
 #: Bytes encoded together, so that dictionaries also count in the middle of a long text.
 PIECE = 2048
 #: The language of texts without a letter.
 UNKNOWN = "und"
 
 
+def plain(text: str) -> bytes:
+    return NOISE.sub("", text.lower()).encode("utf-8", "replace")
+
+
 def train_dictionaries(docs: DataFrame, *, text_col: str = "text", lang_col: str = "lang", texts: int = 256,
                        characters: int = 400) -> dict[str, bytes]:
     """Dictionary content for each language, from a bounded sample of labelled texts.
@@ -38,7 +44,7 @@ def train_dictionaries(docs: DataFrame, *, text_col: str = "text", lang_col: str
     found: dict[str, list[str]] = {}
     for row in sorted(sample, key=lambda row: (row["class"], row["hash"], row["text"])):
         found.setdefault(row["class"], []).append(row["text"])
-    return {lang: "\n".join(rows).encode("utf-8", "replace") for lang, rows in found.items()}
+    return {lang: plain("\n".join(rows)) for lang, rows in found.items()}
 
 
 class Sizes:
@@ -55,14 +61,14 @@ class Sizes:
 
     def best(self, text: str) -> tuple[str, float]:
         """The language with the smallest size, and by what share it is below the next one's."""
-        data = text.encode("utf-8", "replace")
+        data = plain(text)
         pieces = [data[at:at + PIECE] for at in range(0, len(data), PIECE)]
         sizes = sorted((sum(len(encoder.compress(piece)) for piece in pieces), lang) for lang, encoder in self.encoders.items())
         return sizes[0][1], 1.0 - sizes[0][0] / sizes[1][0] if len(sizes) > 1 else 1.0
 
 
 def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], *, keep: list[str] | None = None, text_col: str = "text",
-                      least_margin: float = 0.01, level: int = 3) -> DataFrame:
+                      least_margin: float = 0.005, level: int = 5) -> DataFrame:
     """Language of every row of ``docs``.
 
     Returns the columns ``keep`` (all if None) in a struct ``row``, ``lang_pred``, ``score`` (by what
