@@ -139,9 +139,8 @@ class Chunks(dict):
     def encode(self, texts: list[str]) -> list[tuple[bytes, bytes]]:
         """32-bit ids and decoded bytes of each text."""
         cut = [[text] if "\0" in text or re.search(r"\s ", text) else text.replace(" ", "\0 ").split("\0") for text in texts]
-        self.learn({chunk for row in cut for chunk in row})
-        found = [[self[chunk] for chunk in row] for row in cut]
-        return [(b"".join(ids for ids, _ in row), b"".join(decoded for _, decoded in row)) for row in found]
+        self.learn(set().union(*cut))
+        return [tuple(map(b"".join, zip(*map(self.__getitem__, row), strict=True))) for row in cut]
 
 
 @functools.lru_cache(maxsize=1)

@@ -30,8 +30,8 @@ def cut_lengths(n: int, max_length: int) -> list[int]:
 class WordIds(dict):
     """Little-endian 32-bit ids of words, encoded in batches and kept up to ``limit`` words.
 
-    The tokenizer must treat text on both sides of a blank or line feed
-    separately, as tokenizers that drop white space do.
+    The tokenizer must ignore the case of A-Z and treat text on both sides of a blank or
+    line feed separately, and a letter or digit apart from a full stop or comma after it.
     """
 
     def __init__(self, tokenizer_json: str, limit: int) -> None:
@@ -40,15 +40,38 @@ class WordIds(dict):
 
         super().__init__({"": b""})
         self.tokenizer, self.limit = Tokenizer.from_str(tokenizer_json), limit
+        vocabulary = self.tokenizer.get_vocab()
+        self.last = np.zeros(max(vocabulary.values(), default=0) + 1, bool)  # tokens that end a word
+        self.last[[k for token, k in vocabulary.items() if token.endswith("</w>")]] = True
+
+    @staticmethod
+    def parts(word: str) -> tuple[str, str]:
+        """A word's form that many words share, and the mark after it."""
+        word = word.lower() if word.isascii() else word
+        return (word[:-1], word[-1]) if word[-1] in ".," and word[-2:-1].isalnum() else (word, "")
+
+    def learn(self, words: list[str]) -> None:
+        """Encode words of letters alone in one text, and cut its ids where words end; the others each by themselves."""
+        letters = [word for word in words if word.isalpha()]
+        ids = np.array(self.tokenizer.encode(" ".join(letters), add_special_tokens=False).ids, "<u4")
+        ends = np.flatnonzero(self.last[ids]) + 1
+        if len(ends) == len(letters):
+            data, start = ids.tobytes(), 0
+            for word, end in zip(letters, (4 * ends).tolist(), strict=True):
+                self[word] = data[start:end]
+                start = end
+        rest = [word for word in words if word not in self]
+        for word, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
+            self[word] = np.array(found.ids, "<u4").tobytes()
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         words = [(text or "").replace("\n", " ").split(" ") for text in texts]
         if len(self) > self.limit:
             self.clear()
             self[""] = b""
-        new = list({word for row in words for word in row if word not in self})
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self[word] = np.array(found.ids, "<u4").tobytes()
+        new = {word: self.parts(word) for word in set().union(*words) if word not in self}
+        self.learn(list({part for parts in new.values() for part in parts if part not in self}))
+        self.update((word, self[form] + self[mark]) for word, (form, mark) in new.items())
         return [b"".join(map(self.__getitem__, row)) for row in words]
 
 
@@ -59,7 +82,7 @@ def known_words(tokenizer_json: str, limit: int) -> WordIds:
 
 
 def pack_documents(docs: DataFrame, tokenizer_json: str, *, id_col: str = "doc_id", text_col: str = "text",
-                   max_length: int = 4096, end_id: int = 2, cached_words: int = 400_000) -> DataFrame:
+                   max_length: int = 4096, end_id: int = 2, cached_words: int = 700_000) -> DataFrame:
     """Cut every document into sequences of power-of-two lengths up to ``max_length``.
 
     ``tokenizer_json`` is the tokenizer file's content. ``end_id`` ends each
