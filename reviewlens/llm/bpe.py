@@ -76,37 +76,41 @@ class Codec:
         self.db.execute(MERGES)
 
     @staticmethod
-    def rows(words: list, values: np.ndarray) -> pa.Table:
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
+    def rows(lengths: np.ndarray, values: np.ndarray) -> pa.Table:
+        """(word, pos, token) of words that have ``lengths`` of the ``values`` each."""
         first = np.repeat(np.cumsum(lengths) - lengths, lengths)
-        return pa.table({"word": np.repeat(np.arange(len(words), dtype=np.int32), lengths),
+        return pa.table({"word": np.repeat(np.arange(len(lengths), dtype=np.int32), lengths),
                          "pos": (np.arange(len(values)) - first).astype(np.int32), "token": values})
 
-    def encode(self, words: list[bytes]) -> list[list[int]]:
-        """Ids of distinct, non-empty words."""
-        found = {word: [self.ranks[word]] for word in words if word in self.ranks}
+    def encode(self, words: list[bytes]) -> list[bytes]:
+        """Ids of distinct, non-empty words, as 32-bit numbers."""
+        found = {word: np.int32(self.ranks[word]).tobytes() for word in words if word in self.ranks}
         rest = sorted((word for word in words if word not in found), key=len)
         short = sum(len(word) <= LONG for word in rest)
         groups = [rest[at:min(at + WORDS, short)] for at in range(0, short, WORDS)] + [[word] for word in rest[short:]]
         for group in groups:
-            self.db.register("start", self.rows(group, self.bytes[np.frombuffer(b"".join(group), np.uint8)]))
-            ids = self.db.execute(ENCODE).fetchall()
-            found.update(zip(group, (row[1] for row in ids), strict=True))
+            lengths = np.fromiter(map(len, group), np.int64, len(group))
+            self.db.register("start", self.rows(lengths, self.bytes[np.frombuffer(b"".join(group), np.uint8)]))
+            ids = self.db.sql(ENCODE).to_arrow_table().column("ids").combine_chunks()
+            data, ends = ids.flatten().to_numpy().tobytes(), 4 * np.cumsum(ids.value_lengths().to_numpy())
+            found.update((word, data[start:end]) for word, start, end in zip(group, [0, *ends[:-1].tolist()], ends.tolist(), strict=True))
         return [found[word] for word in words]
 
-    def decode(self, ids: list[list[int]]) -> list[bytes]:
+    def decode(self, ids: list[bytes]) -> list[bytes]:
         """Bytes of non-empty sequences of ids."""
         if not ids:
             return []
-        self.db.register("tokens", self.rows(ids, np.concatenate([np.array(row, np.int32) for row in ids])))
-        return [bytes.fromhex(row[1]) for row in self.db.execute(DECODE).fetchall()]
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        self.db.register("tokens", self.rows(lengths, np.frombuffer(b"".join(ids), np.int32)))
+        return [bytes.fromhex(text) for text in self.db.sql(DECODE).to_arrow_table().column("bytes").to_pylist()]
 
 
 class Chunks(dict):
     """Ids and decoded bytes of words and of chunks of text: a blank and what follows it up to the next.
 
     Words never cross from one chunk into the next if every blank follows a
-    character that is no white space; other texts are one chunk. Up to twice ``limit``
+    character that is no white space; other texts are one chunk. The pattern must keep
+    letters together with one blank before them, and apart from other marks. Up to twice ``limit``
     entries are kept; those not used for longest go first.
     """
 
@@ -117,6 +121,15 @@ class Chunks(dict):
         self.codec, self.split, self.limit = Codec(read_ranks(ranks)), regex.compile(pattern).findall, limit
         self.old: dict[str, tuple[bytes, bytes]] = {}
 
+    def parts(self, chunk: str) -> list[str]:
+        """Words of a chunk; letters after a blank, and a mark after letters, need no pattern."""
+        if chunk[:1] == " ":
+            if chunk[1:].isalpha():
+                return [chunk]
+            if chunk[-1] in ".," and chunk[1:-1].isalpha():
+                return [chunk[:-1], chunk[-1]]
+        return self.split(chunk)
+
     def missing(self, keys: set[str]) -> list[str]:
         """Those of ``keys`` that are not known; known ones count as used."""
         absent = [key for key in keys if key not in self]
@@ -127,11 +140,11 @@ class Chunks(dict):
         if len(self) > self.limit:
             self.old = dict(self)
             self.clear()
-        parts = {chunk: self.split(chunk) for chunk in self.missing(chunks)}
+        parts = {chunk: self.parts(chunk) for chunk in self.missing(chunks)}
         unknown = self.missing({word for row in parts.values() for word in row})
         ids = self.codec.encode([word.encode("utf-8", "replace") for word in unknown])
         for word, row, decoded in zip(unknown, ids, self.codec.decode(ids), strict=True):
-            self[word] = np.array(row, np.int32).tobytes(), decoded
+            self[word] = row, decoded
         for chunk, row in parts.items():
             if len(row) != 1:
                 self[chunk] = b"".join(self[word][0] for word in row), b"".join(self[word][1] for word in row)
