@@ -160,7 +160,9 @@ def row_fingerprint(columns) -> Column:
     Grouping by a fingerprint instead of all columns keeps wide text out of
     shuffles; a collision of 256-bit hashes is not a practical concern.
     """
-    as_json = F.to_json(F.struct(*[_col(c) for c in columns]), {"ignoreNullFields": "false"})
+    as_json = F.to_json(F.struct(*[_col(c) for c in columns]), {
+        "ignoreNullFields": "false",  # timestamps keep their microseconds
+        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
     return F.sha2(as_json, 256)
 
 

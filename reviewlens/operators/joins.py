@@ -34,28 +34,28 @@ def hot_keys(fact: DataFrame, key: str, min_share: float = 0.001) -> DataFrame:
 
 def skew_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
               buckets: int = 32, min_share: float = 0.001,
-              hot: DataFrame | None = None, rows_per_bucket: int = 2_000_000,
-              max_buckets: int = 8192) -> DataFrame:
+              hot: DataFrame | None = None, rows_per_bucket: int = 2_000_000) -> DataFrame:
     """Equi-join ``fact`` to ``dim`` on ``key`` with hot keys salted.
 
     ``how`` is 'inner' or 'left' (fact rows kept). A hot key with n fact rows
-    is spread over ceil(n / rows_per_bucket) salt buckets (at most
-    ``max_buckets``), so even a key holding a third of the data splits into
-    tasks of bounded size; a hot list without counts uses ``buckets``. The
-    salt of a fact row is a hash of its columns, so a retried task salts it
-    the same way.
+    is spread over ceil(n / rows_per_bucket) salt buckets, so even a key
+    holding a third of the data splits into tasks of bounded size; a hot list
+    without counts uses ``buckets``. Rows without a key match nothing and are
+    spread over all tasks. The salt of a fact row is a hash of its columns,
+    so a retried task salts it the same way.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"skew_join supports inner and left joins, not {how!r}")
     hot = hot if hot is not None else hot_keys(fact, key, min_share)
     if "_n" in hot.columns:
-        per_key = F.least(F.lit(max_buckets), F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_bucket))))
+        per_key = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_bucket)))
     else:
         per_key = F.lit(buckets)
     flags = F.broadcast(hot.select(key, per_key.cast("int").alias(BUCKETS)).dropDuplicates([key]))
     salted_fact = (fact.join(flags, key, "left")
                    .withColumn(SALT, F.when(F.col(BUCKETS).isNotNull(),
                                             F.pmod(F.xxhash64(*fact.columns), F.col(BUCKETS)))
+                               .when(F.col(key).isNull(), F.pmod(F.xxhash64(*fact.columns), F.lit(1 << 30)))
                                .otherwise(F.lit(0)).cast("int"))
                    .drop(BUCKETS))
     salted_dim = (dim.join(flags, key, "left")

@@ -88,8 +88,12 @@ def bias_adjusted_business_ratings(review: DataFrame, rounds: int = 10,
 
 
 def split_every_tenth(examples: DataFrame, key: str = "review_id") -> DataFrame:
-    """Examples with ``is_test``: every tenth in ascending ``key`` order is a test example."""
-    return (with_position(examples, key)
+    """Examples with ``is_test``: every tenth in ascending ``key`` order is a test example.
+
+    ``key`` is unique. Only the keys are sorted and numbered, not the columns beside them.
+    """
+    positions = with_position(examples.select(key), key)
+    return (examples.join(positions, key)
             .withColumn("is_test", F.col("position") % 10 == 0)
             .drop("position"))
 
@@ -116,14 +120,13 @@ def unique_examples(review: DataFrame, required, keep) -> DataFrame:
             .select("review_id", *[F.col(f"_row.{c}").alias(c) for c in keep]))
 
 
-def review_star_prediction(review: DataFrame, rounds: int = 6, shrinkage: float = 5.0) -> DataFrame:
+def review_star_prediction(review: DataFrame, rounds: int = 15, shrinkage: float = 5.0) -> DataFrame:
     """Predicted stars for held-out reviews from the offset model.
 
     Examples are reviews with review_id, user_id, business_id and stars
     (exact copies collapsed, ids kept when unique); every tenth by review_id
     is held out. The model m + b + u is fitted on the rest and clipped to
-    [1, 5]; unseen users or businesses get offset 0. The offsets settle
-    within a few rounds: 6 and 15 rounds give the same held-out error here.
+    [1, 5]; unseen users or businesses get offset 0.
     """
     examples = split_every_tenth(unique_examples(
         review, ["review_id", "user_id", "business_id", "stars"],
@@ -132,21 +135,22 @@ def review_star_prediction(review: DataFrame, rounds: int = 6, shrinkage: float
     test = examples.where(F.col("is_test"))
     mean, businesses, users = fit_offsets(train, rounds, shrinkage)
     predicted = (F.col("m") + F.coalesce("b", F.lit(0.0)) + F.coalesce("u", F.lit(0.0)))
-    return (test.crossJoin(F.broadcast(mean))
-            .join(businesses.select("business_id", "b"), "business_id", "left")
-            .join(users.select("user_id", "u"), "user_id", "left")
+    placed = skew_join(test, businesses.select("business_id", "b"), "business_id", how="left")
+    return (skew_join(placed, users.select("user_id", "u"), "user_id", how="left")
+            .crossJoin(F.broadcast(mean))
             .select("review_id", F.least(F.greatest(predicted, F.lit(1.0)), F.lit(5.0)).alias("predicted")))
 
 
 def review_sentiment_classifier(review: DataFrame, num_features: int = 1 << 18,
-                                reg_param: float = 0.01, max_iter: int = 10) -> DataFrame:
+                                reg_param: float = 0.01, max_iter: int = 50) -> DataFrame:
     """Probability that a held-out review is positive, learned from text alone.
 
     Examples are reviews with a review_id and stars other than 3 (exact
     copies collapsed, ids kept when unique); stars >= 4 is positive. Every
     tenth by review_id is held out. Text (NULL as '') is lower-cased and
     split into words and word pairs, hashed, IDF-weighted and fed to a
-    logistic regression, all as distributed Spark ML stages.
+    logistic regression, all as distributed Spark ML stages. The solver stops
+    when it has converged, after ``max_iter`` iterations at the latest.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression

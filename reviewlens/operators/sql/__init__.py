@@ -17,43 +17,15 @@ SQL_DIR = os.path.dirname(__file__)
 
 # Marts and intermediate roll-ups that other statements read by name.
 DEPENDENCIES = {
-    "city_review_volume": ["city_comparison_enhanced"],
     "review_count_histogram": ["user_engagement"],
-    "top_rated_businesses": ["top_businesses_all_cities"],
-    "rating_category_shares": ["top_businesses_all_cities"],
-    "rating_category_stats": ["top_businesses_all_cities"],
-    "best_rated_cities": ["top_performing_cities"],
-    "most_reviewed_cities": ["top_performing_cities"],
     "top_categories_by_reviews": ["category_analysis"],
-    "filter_options": ["top_businesses_all_cities"],
-    "filter_businesses": ["top_businesses_all_cities"],
-    "business_kpis": ["top_businesses_all_cities"],
-    "reviews_vs_rating": ["top_businesses_all_cities"],
-    "category_stats": ["top_businesses_all_cities"],
-    "city_stats": ["top_businesses_all_cities"],
-    "top_categories_by_count": ["category_stats"],
-    "top_categories_by_rating": ["category_stats"],
-    "top_cities_by_count": ["city_stats"],
-    "top_cities_by_rating": ["city_stats"],
-    "business_details": ["top_businesses_all_cities"],
-    "user_kpis": ["user_engagement", "elite_users"],
     "most_active_users": ["user_engagement"],
     "user_category_shares": ["user_engagement"],
     "user_category_stats": ["user_engagement"],
-    "top_elite_users": ["elite_users"],
     "sentiment_shares": ["user_sentiment"],
     "sentiment_stats": ["user_sentiment"],
-    "interaction_type_counts": ["user_business_interactions"],
-    "interaction_type_stats": ["user_business_interactions"],
-    "activity_over_time": ["user_activity_timeline"],
     "compliment_type_shares": ["user_compliments"],
     "top_complimented_names": ["user_compliments"],
-    "load_marts_overview": ["top_businesses_all_cities", "city_comparison_enhanced", "user_engagement",
-                            "elite_users"],
-    "build_review_marts": ["top_businesses_all_cities", "city_comparison_enhanced", "category_analysis",
-                           "top_performing_cities", "rating_tiers_analysis", "user_engagement",
-                           "user_business_interactions", "user_sentiment", "user_compliments",
-                           "user_activity_timeline", "elite_users"],
 }
 
 

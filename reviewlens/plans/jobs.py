@@ -8,6 +8,9 @@ its default parameters, in the same plan.
 
 from __future__ import annotations
 
+import contextlib
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import business as B
@@ -18,17 +21,24 @@ from ..operators import rollups as D
 from ..operators import sketches as S
 from ..operators import trends as TR
 from ..operators import users as U
-from ..session import checkpoint_root, size_for_input, work_dir
+from ..session import checkpoint_root, work_dir
 from ..sources import convert, ingest
-from ..sources.tables import load_tables, table_path
+from ..sources.tables import SizedTables, table_path
 from ..streaming import jobs as streams
 from . import pipeline
 
 
-def _tables(spark: SparkSession, tables_dir: str):
-    """The input tables, with the session's partitions sized to their total size."""
-    size_for_input(spark, tables_dir)
-    return load_tables(spark, tables_dir)
+def _tables(spark: SparkSession, tables_dir: str) -> SizedTables:
+    """The input tables; the session's partitions are sized to those that the job asks for."""
+    return SizedTables(spark, tables_dir)
+
+
+def _size_for(spark: SparkSession, tables_dir: str, *names: str) -> None:
+    """Size the session's partitions for a job that reads these tables by itself, if they exist."""
+    tables = SizedTables(spark, tables_dir)
+    for name in names:
+        with contextlib.suppress(AnalysisException):  # the job reports missing tables
+            tables.read(name)
 
 
 # Marts and labels -----------------------------------------------------------
@@ -343,13 +353,13 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_review_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit of the eleven marts written under a fresh work folder."""
-    size_for_input(spark, tables_dir)
+    _size_for(spark, tables_dir, "business", "review", "users")
     return pipeline.build_review_marts(spark, tables_dir, work_dir(spark, "marts"))
 
 
 def load_marts_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headline counts read from freshly built marts."""
-    size_for_input(spark, tables_dir)
+    _size_for(spark, tables_dir, "business", "review", "users")
     out_dir = work_dir(spark, "marts")
     pipeline.build_review_marts(spark, tables_dir, out_dir)
     return pipeline.marts_overview(spark, out_dir)
@@ -357,7 +367,7 @@ def load_marts_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def refresh_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest, reconcile, build and audit everything under a fresh work folder."""
-    size_for_input(spark, tables_dir)
+    _size_for(spark, tables_dir, "business", "review", "users", "tip", "raw_lines")
     return pipeline.refresh_all(spark, tables_dir, work_dir(spark, "refresh"))
 
 
@@ -385,21 +395,21 @@ def reconcile_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_business_rating_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-business totals after streaming the whole review table once."""
-    size_for_input(spark, tables_dir)
+    _size_for(spark, tables_dir, "review")
     return streams.stream_business_rating_totals(spark, table_path(tables_dir, "review"),
                                                  work_dir(spark, "stream_business_rating_totals"))
 
 
 def stream_monthly_review_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly counts after streaming every delivered line once."""
-    size_for_input(spark, tables_dir)
+    _size_for(spark, tables_dir, "raw_lines")
     return streams.stream_monthly_review_counts(spark, table_path(tables_dir, "raw_lines"),
                                                 work_dir(spark, "stream_monthly_review_counts"))
 
 
 def stream_ingest_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current review table after streaming every delivered line once."""
-    size_for_input(spark, tables_dir)
+    _size_for(spark, tables_dir, "raw_lines")
     return streams.stream_ingest_reviews(spark, table_path(tables_dir, "raw_lines"),
                                          work_dir(spark, "stream_ingest_reviews"))
 

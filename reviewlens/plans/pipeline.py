@@ -13,7 +13,8 @@ import logging
 import os
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -96,7 +97,7 @@ def compute_marts(business: DataFrame, review: DataFrame, users: DataFrame) -> d
         user_job = pool.submit(lambda: U.review_stats_by_user(review).transform(checkpointed))
         pairs, by_user = pairs_job.result(), user_job.result()
     by_business = U.business_stats_from_pairs(pairs).transform(checkpointed)
-    hot = hot_keys(pairs, "business_id")
+    hot = hot_keys(pairs, "business_id").transform(checkpointed)
     joined = U.pairs_with_business(pairs.where(F.col("user_id").isNotNull()),
                                    U.business_summary(business), how="left", hot=hot)
     return {
@@ -114,18 +115,24 @@ def compute_marts(business: DataFrame, review: DataFrame, users: DataFrame) -> d
     }
 
 
-def write_marts(marts: dict[str, DataFrame], out_dir: str, parallel_writes: int = 4) -> None:
+def write_marts(marts: dict[str, DataFrame], out_dir: str, parallel_writes: int = 4) -> list[str]:
     """Write each mart as a Parquet table under its name, replacing earlier output.
 
     The marts are independent, so up to ``parallel_writes`` write jobs run at
-    once; Spark schedules their tasks side by side on the cluster.
+    once; Spark schedules their tasks side by side on the cluster. A mart that
+    fails is logged and does not stop the others. Returns the names of those
+    that failed; what an earlier run wrote for them is out of date.
     """
-    def write(item):
-        name, df = item
-        df.write.mode("overwrite").parquet(os.path.join(out_dir, name))
+    def write(name: str) -> bool:
+        try:
+            marts[name].write.mode("overwrite").parquet(os.path.join(out_dir, name))
+            return True
+        except Exception:
+            log.exception("mart %s could not be written", name)
+            return False
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
-        list(pool.map(write, marts.items()))
+        return [name for name, done in zip(marts, pool.map(write, marts)) if not done]
 
 
 def read_mart(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
@@ -140,33 +147,20 @@ def load_marts(spark: SparkSession, out_dir: str, names=MART_NAMES) -> dict[str,
     marts = {}
     for name in names:
         try:
-            df = read_mart(spark, out_dir, name)
-            df.schema  # resolves the files now, so a missing mart is skipped here
-            marts[name] = df
-        except AnalysisException as exc:
+            # A damaged file shows only when its rows are read; marts are small.
+            spark.read.parquet(os.path.join(out_dir, name)).write.format("noop").mode("overwrite").save()
+            marts[name] = read_mart(spark, out_dir, name)
+        except (PySparkException, Py4JJavaError) as exc:
             log.warning("mart %s skipped: %s", name, str(exc).splitlines()[0])
     return marts
 
 
-# Tables a dashboard view falls back to, in order, when the first is missing.
-VIEW_SOURCES = {
-    "businesses": ["top_businesses_all_cities", "high_rated_businesses", "philadelphia_top"],
-    "cities": ["top_performing_cities", "city_comparison_enhanced", "city_comparison"],
-    "city_volume": ["city_comparison_enhanced", "city_comparison"],
-}
-
-
-def first_available(marts: dict[str, DataFrame], view: str) -> DataFrame | None:
-    """The first loaded table among a view's sources, or None."""
-    for name in VIEW_SOURCES.get(view, [view]):
-        if name in marts:
-            return marts[name]
-    return None
-
+def audit_marts(spark: SparkSession, out_dir: str, names=MART_NAMES, failed=()) -> DataFrame:
+    """One row per expected mart: rows read back and 'ok', or NULL and 'missing'.
 
-def audit_marts(spark: SparkSession, out_dir: str, names=MART_NAMES) -> DataFrame:
-    """One row per expected mart: rows read back and 'ok', or NULL and 'missing'."""
-    loaded = load_marts(spark, out_dir, names)
+    Marts in ``failed`` count as missing, whatever an earlier run has left.
+    """
+    loaded = load_marts(spark, out_dir, [name for name in names if name not in failed])
     parts = []
     for name in names:
         if name in loaded:
@@ -207,8 +201,8 @@ def build_review_marts(spark: SparkSession, tables_dir: str, out_dir: str) -> Da
 def build_marts_from(spark: SparkSession, business: DataFrame, review: DataFrame, users: DataFrame,
                      out_dir: str) -> DataFrame:
     """Compute, write and audit the eleven marts from given input frames."""
-    write_marts(compute_marts(business, review, users), out_dir)
-    audit = audit_marts(spark, out_dir).transform(checkpointed)
+    failed = write_marts(compute_marts(business, review, users), out_dir)
+    audit = audit_marts(spark, out_dir, failed=failed).transform(checkpointed)
     status = audit_status(audit)
     if status != "success":
         log.warning("mart build finished with %s", status)
@@ -250,12 +244,13 @@ def refresh_all(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame
     Steps: count the input tables; parse the delivered review lines into
     ``<out_dir>/deliveries`` with a quarantine table, reconciling valid plus
     quarantined lines against the lines read; merge the valid lines into
-    the review table (latest version per review_id) as ``<out_dir>/review``;
-    build the marts from business, the merged reviews and users into
+    the review table (latest version per review_id) as ``<out_dir>/review``,
+    and new versions of businesses and users into ``<out_dir>/business`` and
+    ``<out_dir>/users``; build the marts from the merged tables into
     ``<out_dir>/marts``. Returns one row per stage and table: stage
     ('input', 'ingest', 'marts'), table, rows and status.
     """
-    from ..operators.merge import merge_review_lines
+    from ..operators.merge import merge_entity_lines, merge_review_lines
 
     inputs = audit_inputs(spark, tables_dir).withColumn("stage", F.lit("input"))
     require_inputs(tables_dir)
@@ -266,6 +261,11 @@ def refresh_all(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame
     merge_review_lines(read_table(spark, table_path(tables_dir, "review")), raw) \
         .write.mode("overwrite").parquet(merged_path)
     merged = spark.read.parquet(merged_path)
+    current = {}
+    for name, entity, key in (("business", "business", "business_id"), ("users", "user", "user_id")):
+        path = os.path.join(out_dir, name)
+        merge_entity_lines(read_table(spark, table_path(tables_dir, name)), raw, entity, key).write.mode("overwrite").parquet(path)
+        current[name] = spark.read.parquet(path)
 
     def count(path: str, name: str) -> DataFrame:
         return (spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
@@ -274,9 +274,9 @@ def refresh_all(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame
     ingested = (count(os.path.join(ingest_dir, "reviews"), "review_lines")
                 .unionByName(count(os.path.join(ingest_dir, "quarantine"), "quarantine"))
                 .unionByName(count(merged_path, "review_merged"))
+                .unionByName(count(os.path.join(out_dir, "business"), "business_merged"))
+                .unionByName(count(os.path.join(out_dir, "users"), "users_merged"))
                 .withColumn("stage", F.lit("ingest")))
-    marts = build_marts_from(spark, read_table(spark, table_path(tables_dir, "business")), merged,
-                             read_table(spark, table_path(tables_dir, "users")),
-                             os.path.join(out_dir, "marts")).withColumn("stage", F.lit("marts"))
+    marts = build_marts_from(spark, current["business"], merged, current["users"], os.path.join(out_dir, "marts")).withColumn("stage", F.lit("marts"))
     return (inputs.unionByName(ingested).unionByName(marts)
             .select("stage", "table", "rows", "status"))

@@ -43,17 +43,17 @@ def build_session(master: str = "local[*]", app_name: str = "reviewlens",
     return spark
 
 
-def sizing_conf(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024,
-                max_shuffle_partitions: int = 100_000) -> dict[str, str]:
+def sizing_conf(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
     """Partition settings for a job reading about ``input_bytes``.
 
-    Starts with roughly one shuffle partition per ``partition_bytes`` of
-    input (the aggregations here shrink data, so this is an upper bound) and
-    lets adaptive execution coalesce small ones and split skewed ones toward
-    the same advisory size. File splits use the same target, so scan tasks
-    and shuffle tasks hold similar amounts of data in executor memory.
+    Starts with one shuffle partition per ``partition_bytes`` of input (the
+    aggregations here shrink data, so this is an upper bound) and lets
+    adaptive execution coalesce small ones and split skewed ones toward the
+    same advisory size. File splits use the same target, so scan tasks and
+    shuffle tasks hold similar amounts of data in executor memory. For fewer,
+    larger partitions raise ``partition_bytes``.
     """
-    partitions = max(8, min(max_shuffle_partitions, -(-int(input_bytes) // int(partition_bytes))))
+    partitions = max(8, -(-int(input_bytes) // int(partition_bytes)))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
@@ -69,29 +69,9 @@ def apply_sizing(spark: SparkSession, input_bytes: int, partition_bytes: int = 2
         spark.conf.set(key, value)
 
 
-_INPUT_BYTES: dict[str, int] = {}
-
-
-def input_bytes(spark: SparkSession, tables_dir: str) -> int:
-    """Total size of the Parquet files under ``tables_dir``, read from file metadata only."""
-    if tables_dir not in _INPUT_BYTES:
-        from pyspark.sql import functions as F
-
-        row = (spark.read.format("binaryFile")
-               .option("pathGlobFilter", "*.parquet")
-               .option("recursiveFileLookup", "true")
-               .load(tables_dir)
-               .agg(F.sum("length").alias("n"))
-               .first())
-        _INPUT_BYTES[tables_dir] = int(row["n"] or 0)
-    return _INPUT_BYTES[tables_dir]
-
-
-def size_for_input(spark: SparkSession, tables_dir: str) -> None:
-    """Prepare a session for a job: adaptive execution and skew-join splitting
-    on, and partitions sized for the tables it is about to read."""
-    apply_runtime_conf(spark)
-    apply_sizing(spark, input_bytes(spark, tables_dir))
+def table_bytes(df) -> int:
+    """Size of the files that a table read from Parquet consists of, as the planner knows it."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def apply_runtime_conf(spark: SparkSession) -> None:

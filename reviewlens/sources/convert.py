@@ -1,8 +1,9 @@
 """Converting JSON Lines to Parquet: whole files, chunked parts and directories.
 
-JSON Lines are read with Spark's JSON source in FAILFAST mode (a malformed
-line fails the job rather than becoming a NULL row) and with inferred types,
-so every key survives, nested objects and arrays included. Chunking uses
+Types are inferred, so every key becomes a column, nested objects and arrays
+included. The full line stays beside them as a VARIANT column ``_json``, which
+also keeps keys that no column can hold, such as one that is always ``{}``. A
+malformed line fails the job rather than becoming a NULL row. Chunking uses
 ``maxRecordsPerFile``, which caps the rows of every written part without
 funnelling a file through one task.
 """
@@ -15,6 +16,7 @@ import re
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..operators.positions import with_position
 from ..session import checkpointed
@@ -23,12 +25,23 @@ from .jsonlines import entity_of, is_object, parse_review_lines, payload, review
 MIB = 1024 * 1024
 
 
+def parse_lines(lines: DataFrame, schema) -> DataFrame:
+    """``lines`` with their text ``value`` replaced by its keys as columns and the full line as ``_json``.
+
+    A line that is not exactly one JSON object fails the job; blank lines are left out.
+    """
+    line = F.coalesce(F.when(is_object(payload("value")), payload("value")), F.raise_error(F.lit("a line is not one JSON object")))
+    others = [c for c in lines.columns if c != "value"]
+    return (lines.where(F.trim("value") != "")
+            .select(*others, F.from_json("value", schema).alias("_row"), line.alias("_json"))
+            .select(*others, "_row.*", "_json"))
+
+
 def read_jsonl(spark: SparkSession, path, schema=None) -> DataFrame:
     """Scan JSON Lines (a file, folder, wildcard or list of paths); a bad line fails the job."""
-    reader = spark.read.option("mode", "FAILFAST")
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(path)
+    if schema is None:
+        schema = spark.read.option("mode", "FAILFAST").json(path).schema
+    return parse_lines(spark.read.text(path), schema)
 
 
 def jsonl_to_parquet(spark: SparkSession, src, dst: str, chunk_size: int | None = None) -> DataFrame:
@@ -75,7 +88,7 @@ def chunk_manifest(spark: SparkSession, path: str) -> DataFrame:
 def _relative(path_col, root: str):
     """A file path relative to ``root``, for local and URI paths alike."""
     bare = F.regexp_replace(path_col, r"^file:(//)?", "")
-    root = root.rstrip("/")
+    root = (root if re.match(r"[a-z][a-z0-9+.-]*:", root) else os.path.abspath(root)).rstrip("/")
     if root.startswith("file:"):
         root = "/" + root[len("file:"):].lstrip("/")
     return F.regexp_replace(bare, "^" + re.escape(root + "/"), "")
@@ -90,7 +103,7 @@ def list_json_files(spark: SparkSession, src_dir: str) -> DataFrame:
             .option("pathGlobFilter", "*.json")
             .option("recursiveFileLookup", "true")
             .load(src_dir)
-            .select(F.col("path"), _relative(F.col("path"), os.path.abspath(src_dir)).alias("file"),
+            .select(F.col("path"), _relative(F.col("path"), src_dir).alias("file"),
                     F.col("length").alias("size_bytes")))
 
 
@@ -105,10 +118,10 @@ def check_json_files(spark: SparkSession, src_dir: str, threshold_mb: float = 10
     lines = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json")
              .text(src_dir)
              .select(F.col("_metadata.file_path").alias("path_uri"),
-                     is_object(F.try_parse_json(F.col("value"))).alias("ok")))
+                     is_object(payload("value")).alias("ok")))
     per_file = (lines.groupBy("path_uri")
                 .agg(F.count(F.lit(1)).alias("lines"), F.count_if(~F.col("ok")).alias("bad")))
-    per_file = per_file.select(_relative(F.col("path_uri"), os.path.abspath(src_dir)).alias("file"),
+    per_file = per_file.select(_relative(F.col("path_uri"), src_dir).alias("file"),
                                "lines", "bad")
     threshold = float(threshold_mb) * MIB
     return (files.join(per_file, "file", "left")
@@ -124,28 +137,29 @@ def convert_json_directory(spark: SparkSession, src_dir: str, dst_dir: str, thre
     """Convert every JSON Lines file under ``src_dir`` into its own Parquet table.
 
     Each converted file becomes ``<dst_dir>/<entity>/table=<folder>/<name>``,
-    one Hive-style partition per file, written by one job per entity and mode
-    (so types are inferred once per entity, keeping every key). 'whole' files
-    are written as one part; 'chunked' files as parts of at most
-    ``chunk_size`` rows. Failed files are not written. Returns the report:
-    file, entity, size_bytes, mode, status, rows.
+    one Hive-style partition per file. Types are inferred once per entity,
+    keeping every key. 'whole' files are written as one part, 'chunked' files
+    as parts of at most ``chunk_size`` rows. An entity's earlier output is
+    replaced as a whole, so failed and vanished files leave no table behind.
+    Returns the report: file, entity, size_bytes, mode, status, rows.
     """
     report = check_json_files(spark, src_dir, threshold_mb).transform(checkpointed)
-    plan = (report.where(F.col("status") == "converted")
-            .select("file", "entity", "path", "mode").collect())
-    groups: dict[tuple[str, str], list] = {}
-    for row in plan:
-        groups.setdefault((row["entity"], row["mode"]), []).append(row)
-    for (entity, mode), rows in sorted(groups.items()):
-        paths = [r["path"] for r in rows]
-        df = (read_jsonl(spark, paths)
-              .withColumn("table", F.regexp_replace(
-                  _relative(F.col("_metadata.file_path"), os.path.abspath(src_dir)), r"\.json$", "")))
-        writer_df = df.repartition("table") if mode == "whole" else df
-        writer = writer_df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        if mode == "chunked":
-            writer = writer.option("maxRecordsPerFile", int(chunk_size))
-        writer.partitionBy("table").parquet(os.path.join(dst_dir, entity))
+    reader = spark.read.option("recursiveFileLookup", "true")
+    for (entity,) in sorted(report.select("entity").distinct().collect()):
+        own = reader.option("pathGlobFilter", re.sub(r"([\\*?{}\[\]])", r"\\\1", entity) + "*")
+        fields = [field for field in own.json(src_dir).schema if field.name != "_corrupt_record"]
+        lines = own.text(src_dir).select(_relative(F.col("_metadata.file_path"), src_dir).alias("file"), "value")
+        files = report.where((F.col("entity") == entity) & (F.col("status") == "converted"))
+
+        def tables(mode: str) -> DataFrame:
+            rows = lines.join(files.where(F.col("mode") == mode).select("file"), "file")
+            return parse_lines(rows.select(F.regexp_replace("file", r"\.json$", "").alias("table"), "value"), StructType(fields))
+
+        target = os.path.join(dst_dir, entity)
+        (tables("whole").repartition("table").write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("table").parquet(target))
+        (tables("chunked").write.mode("append").option("maxRecordsPerFile", int(chunk_size))
+         .partitionBy("table").parquet(target))
     return report.select("file", "entity", "size_bytes", "mode", "status", "rows")
 
 

@@ -12,6 +12,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..session import apply_runtime_conf, apply_sizing, table_bytes
+
 INPUT_TABLES = ("business", "users", "review", "tip", "raw_lines")
 
 
@@ -70,6 +72,21 @@ class Tables:
         return self.read("raw_lines")
 
 
+class SizedTables(Tables):
+    """Tables that size the session's partitions to those a job reads, as it asks for them."""
+
+    def __init__(self, spark: SparkSession, tables_dir: str) -> None:
+        super().__init__(spark, tables_dir)
+        object.__setattr__(self, "sizes", {})
+        apply_runtime_conf(spark)
+
+    def read(self, name: str) -> DataFrame:
+        df = super().read(name)
+        self.sizes[name] = table_bytes(df)
+        apply_sizing(self.spark, sum(self.sizes.values()))
+        return df
+
+
 def load_tables(spark: SparkSession, tables_dir: str) -> Tables:
     return Tables(spark, tables_dir)
 

@@ -217,5 +217,5 @@ def test_sizing_conf_scales_with_input():
     small = sizing_conf(10 * 2**20)
     big = sizing_conf(100 * 2**40)
     assert small["spark.sql.shuffle.partitions"] == "8"
-    assert big["spark.sql.shuffle.partitions"] == "100000"
+    assert big["spark.sql.shuffle.partitions"] == "409600"
     assert sizing_conf(2**40)["spark.sql.shuffle.partitions"] == "4096"

@@ -19,17 +19,10 @@ from reviewlens.sources.tables import load_tables
 from .compare import _close, _norm, _sort_key, assert_same_rows, duckdb_views
 
 UNCUT = {
-    "top_businesses_all_cities": lambda t: B.top_businesses_all_cities(t.business, t.review, limit=None),
-    "city_comparison_enhanced": lambda t: B.city_comparison_enhanced(t.business, t.review, limit=None),
     "category_analysis": lambda t: B.category_analysis(t.business, t.review, limit=None),
-    "top_performing_cities": lambda t: B.top_performing_cities(t.business, t.review, limit=None),
     "user_engagement": lambda t: U.user_engagement(t.users, limit=None),
-    "user_business_interactions": lambda t: U.user_business_interactions(t.users, t.review, t.business,
-                                                                         limit=None),
     "user_sentiment": lambda t: U.user_sentiment(t.users, t.review, limit=None),
     "user_compliments": lambda t: U.user_compliments(t.users, limit=None),
-    "user_activity_timeline": lambda t: U.user_activity_timeline(t.users, t.review, limit=None),
-    "elite_users": lambda t: U.elite_users(t.users, t.review, t.business, limit=None),
 }
 
 

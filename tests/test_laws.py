@@ -313,7 +313,7 @@ def test_missing_input_fails(spark, scratch):
         pipeline.build_review_marts(spark, scratch, os.path.join(scratch, "marts"))
 
 
-def test_capped_conversion_and_fallbacks(spark, scratch):
+def test_capped_conversion(spark, scratch):
     # Made-up lines: 35 reviews, converted in chunks of 10 with a cap of 3 chunks.
     src = os.path.join(scratch, "many.json")
     with open(src, "w", encoding="utf-8") as fh:
@@ -323,9 +323,6 @@ def test_capped_conversion_and_fallbacks(spark, scratch):
     assert capped.count() == 30
     whole = convert.jsonl_to_parquet_capped(spark, src, os.path.join(scratch, "whole"), 10, 0)
     assert whole.count() == 35
-    marts = {"city_comparison_enhanced": whole}
-    assert pipeline.first_available(marts, "cities") is whole
-    assert pipeline.first_available(marts, "businesses") is None
 
 
 def test_table_helpers(spark, sf001, scratch):

@@ -27,16 +27,13 @@ def test_job_matches_statement(spark, sf001, con, name):
     assert_same_rows(df, con, statements.statement(name))
 
 
-@pytest.mark.parametrize("name", ["top_businesses_all_cities", "user_engagement", "rating_tiers_analysis",
-                                  "user_business_interactions", "elite_users", "business_details"])
+@pytest.mark.parametrize("name", ["user_engagement", "rating_tiers_analysis"])
 def test_job_order_matches_statement(spark, sf001, con, name):
     df = getattr(jobs, name)(spark, sf001)
     assert_same_rows(df, con, statements.statement(name), ordered=True)
 
 
-ODD_CHECKED = ["top_businesses_all_cities", "city_comparison_enhanced", "category_analysis",
-               "top_performing_cities", "rating_tiers_analysis", "user_business_interactions",
-               "user_sentiment", "user_activity_timeline", "elite_users", "user_compliments",
+ODD_CHECKED = ["category_analysis", "rating_tiers_analysis", "user_sentiment", "user_compliments",
                "review_quality_report", "business_activity_summary", "monthly_review_volume_by_city"]
 
 
