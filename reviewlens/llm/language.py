@@ -21,6 +21,8 @@ LETTER = re.compile(r"[^\W\d_]")
 NOISE = re.compile(r"[^\w\s]+|[\d_]+")
 #: Bytes encoded together, so that dictionaries also count in the middle of a long text.
 PIECE = 2048
+#: Texts of fewer bytes are encoded at a level that finds shorter matches.
+SHORT, SHORT_LEVEL = 256, 12
 #: The language of texts without a letter.
 UNKNOWN = "und"
 
@@ -53,17 +55,19 @@ class Sizes:
     def __init__(self, dictionaries: dict[str, bytes], level: int) -> None:
         import zstandard
 
-        self.encoders = {}
-        for lang, content in sorted(dictionaries.items()):
+        def encoder(content: bytes, level: int) -> zstandard.ZstdCompressor:
             own = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             own.precompute_compress(level=level)
-            self.encoders[lang] = zstandard.ZstdCompressor(level=level, dict_data=own, write_content_size=False)
+            return zstandard.ZstdCompressor(level=level, dict_data=own, write_content_size=False)
+
+        self.encoders, self.short = ({lang: encoder(content, k) for lang, content in sorted(dictionaries.items())} for k in (level, SHORT_LEVEL))
 
     def best(self, text: str) -> tuple[str, float]:
         """The language with the smallest size, and by what share it is below the next one's."""
         data = plain(text)
         pieces = [data[at:at + PIECE] for at in range(0, len(data), PIECE)]
-        sizes = sorted((sum(len(encoder.compress(piece)) for piece in pieces), lang) for lang, encoder in self.encoders.items())
+        encoders = self.short if len(data) < SHORT else self.encoders
+        sizes = sorted((sum(len(encoder.compress(piece)) for piece in pieces), lang) for lang, encoder in encoders.items())
         return sizes[0][1], 1.0 - sizes[0][0] / sizes[1][0] if len(sizes) > 1 else 1.0
 
 
