@@ -14,11 +14,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.llm.pieces import distinct, joined
+
 #: Documents whose pieces are sent back together.
-GROUP = 256
+GROUP = 1024
 
 
 def cut_lengths(n: int, max_length: int) -> list[int]:
@@ -47,7 +50,7 @@ class WordIds(dict):
     @staticmethod
     def parts(word: str) -> tuple[str, str]:
         """A word's form that many words share, and the mark after it."""
-        word = word.lower() if word.isascii() else word
+        word = word.lower() if word.isascii() and "<" not in word else word  # special tokens keep their case
         return (word[:-1], word[-1]) if word[-1] in ".," and word[-2:-1].isalnum() else (word, "")
 
     def learn(self, words: list[str]) -> None:
@@ -64,15 +67,16 @@ class WordIds(dict):
         for word, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
             self[word] = np.array(found.ids, "<u4").tobytes()
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        words = [(text or "").replace("\n", " ").split(" ") for text in texts]
+    def encode(self, texts: pa.StringArray) -> pa.LargeBinaryArray:
+        """Ids of each text; a null text has none."""
+        words, forms, bounds = distinct(pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " "), " "))
         if len(self) > self.limit:
             self.clear()
             self[""] = b""
-        new = {word: self.parts(word) for word in set().union(*words) if word not in self}
+        new = {word: self.parts(word) for word in words if word not in self}
         self.learn(list({part for parts in new.values() for part in parts if part not in self}))
         self.update((word, self[form] + self[mark]) for word, (form, mark) in new.items())
-        return [b"".join(map(self.__getitem__, row)) for row in words]
+        return joined([self[word] for word in words], forms, bounds)
 
 
 @functools.lru_cache(maxsize=1)
@@ -103,7 +107,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, *, id_col: str = "doc_i
             for at in range(0, batch.num_rows, GROUP):
                 part = batch.slice(at, GROUP)
                 rows, starts, lengths, ids, totals = [], [], [], [], []
-                for row, encoded in enumerate(words.encode(part.column(1).to_pylist())):
+                for row, encoded in enumerate(words.encode(part.column(1)).to_pylist()):
                     encoded += end
                     start, total = 0, len(encoded) // 4
                     for length in cut_lengths(total, max_length):
