@@ -11,16 +11,20 @@ from __future__ import annotations
 
 import base64
 import functools
-import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.llm.pieces import distinct, joined
+
 #: Documents encoded together, and words in one query.
 GROUP, WORDS = 1024, 100_000
+#: A blank after white space, or a null character (RE2 syntax).
+UNEVEN = r"[\s\x0B\x1C-\x1F\x{85}\p{Z}] |\x00"
 #: Words longer than this are encoded in a query of their own.
 LONG = 64
 
@@ -130,13 +134,13 @@ class Chunks(dict):
                 return [chunk[:-1], chunk[-1]]
         return self.split(chunk)
 
-    def missing(self, keys: set[str]) -> list[str]:
+    def missing(self, keys: Iterable[str]) -> list[str]:
         """Those of ``keys`` that are not known; known ones count as used."""
         absent = [key for key in keys if key not in self]
         self.update((key, self.old[key]) for key in absent if key in self.old)
         return [key for key in absent if key not in self.old]
 
-    def learn(self, chunks: set[str]) -> None:
+    def learn(self, chunks: list[str]) -> None:
         if len(self) > self.limit:
             self.old = dict(self)
             self.clear()
@@ -149,11 +153,18 @@ class Chunks(dict):
             if len(row) != 1:
                 self[chunk] = b"".join(self[word][0] for word in row), b"".join(self[word][1] for word in row)
 
-    def encode(self, texts: list[str]) -> list[tuple[bytes, bytes]]:
-        """32-bit ids and decoded bytes of each text."""
-        cut = [[text] if "\0" in text or re.search(r"\s ", text) else text.replace(" ", "\0 ").split("\0") for text in texts]
-        self.learn(set().union(*cut))
-        return [tuple(map(b"".join, zip(*map(self.__getitem__, row), strict=True))) for row in cut]
+    def encode(self, texts: pa.StringArray) -> tuple[pa.LargeBinaryArray, pa.LargeBinaryArray]:
+        """32-bit ids and decoded bytes of each text; a null text has none."""
+        texts = texts.fill_null("")
+        uneven = pc.match_substring_regex(texts, UNEVEN)
+        whole = texts.filter(uneven)
+        rows = pa.concat_arrays([pc.split_pattern(pc.replace_substring(texts.filter(pc.invert(uneven)), " ", "\0 "), "\0"),
+                                 pa.ListArray.from_arrays(pa.array(range(len(whole) + 1), pa.int32()), whole)])
+        order = np.argsort(uneven.to_numpy(zero_copy_only=False), kind="stable")
+        chunks, forms, bounds = distinct(rows.take(pa.array(np.argsort(order))))
+        self.learn(chunks)
+        ids, decoded = zip(*map(self.__getitem__, chunks), strict=True)
+        return joined(ids, forms, bounds), joined(decoded, forms, bounds)
 
 
 @functools.lru_cache(maxsize=1)
@@ -177,12 +188,10 @@ def encode_documents(docs: DataFrame, ranks: bytes, pattern: str, *, id_col: str
         for batch in batches:
             for at in range(0, batch.num_rows, GROUP):
                 part = batch.slice(at, GROUP)
-                found = chunks.encode([text or "" for text in part.column(1).to_pylist()])
-                ends = np.cumsum([0, *(len(ids) // 4 for ids, _ in found)])
-                values = np.frombuffer(b"".join(ids for ids, _ in found), np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values)),
-                     pa.array([text for _, text in found], pa.binary())], names=["id", "ids", "decoded"])
+                ids, decoded = chunks.encode(part.column(1))
+                ends, values = np.frombuffer(ids.buffers()[1], np.int64) // 4, np.frombuffer(ids.buffers()[2], np.int32)
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values)),
+                                                  decoded.cast(pa.binary())], names=["id", "ids", "decoded"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))

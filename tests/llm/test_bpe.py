@@ -3,6 +3,7 @@
 import os
 from pathlib import Path
 
+import pyarrow as pa
 import tiktoken
 
 from reviewlens.llm import bpe
@@ -14,7 +15,8 @@ RANKS = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken").read_by
 
 def test_ids_equal_tiktoken_and_decode_back(spark):
     own = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=bpe.read_ranks(RANKS), special_tokens={})
-    spaces = ["a  b", "a \n b", "a\n\n b  ", "   x   ", "end ", "\n a", "a  b", "aaaaaaaaaaa", "<|endoftext|>"]
+    spaces = ["a  b", "a \n b", "a\n\n b  ", "   x   ", "end ", "\n a", "a  b", "aaaaaaaaaaa", "<|endoftext|>",
+              "a\u00a0 b", "a\u2003 b", "a\x85 b", "a\x1f b", "a\x0b b", "a \0 b\0 c\0\0"]
     texts = [*(text if text is None or len(text) < 1000 else text[:300] for text in ODD), *spaces, *(prose(k, 200) for k in range(5))]
     rows = bpe.encode_documents(documents(spark, texts * 2), RANKS, SPLIT_PATTERN).collect()
     assert len(rows) == 2 * len(texts)
@@ -28,5 +30,5 @@ def test_empty_table_and_forgotten_words(spark):
     assert bpe.encode_documents(documents(spark, []), RANKS, SPLIT_PATTERN).count() == 0
     chunks = bpe.Chunks(RANKS, SPLIT_PATTERN, 3)
     for text in ["one two three", "two four five", "one six"] * 2:
-        assert chunks.encode([text])[0][1] == text.encode()
+        assert chunks.encode(pa.array([text]))[1].to_pylist() == [text.encode()]
     assert len(chunks) + len(chunks.old) < 20
