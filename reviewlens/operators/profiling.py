@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import functions as X
-from .positions import with_position
+from .positions import with_running_total
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
                  T.DoubleType, T.DecimalType)
@@ -63,19 +63,19 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs=(0.25, 0.5, 0.75))
     """Exact quantiles of each column, interpolating linearly between order statistics.
 
     One row per column with ``p<100*q>`` columns (p25, p50, p75 by default).
-    The values of all columns are range-sorted together and numbered with
-    ``with_position`` (per-partition counts plus offsets), and only the two
-    order statistics around each quantile are joined back, from a table of
-    2 * len(probs) rows per column. Memory per task stays bounded however
-    many distinct values a column has, unlike a per-value count map.
+    Equal values are counted first, so a frequent one is a single row. The distinct
+    values of all columns are range-sorted together with their running count, and
+    only those at the order statistics around each quantile are joined back, from
+    a table of 2 * len(probs) rows per column.
     """
     long = (df.select(F.explode(F.array(*[
         F.struct(F.lit(name).alias("column"), F.col(name).cast("double").alias("x")) for name in columns]))
         .alias("v"))
         .select("v.column", "v.x")
         .where(F.col("x").isNotNull()))
-    ranked = with_position(long, ["column", "x"])
-    per_column = ranked.groupBy("column").agg(F.count(F.lit(1)).alias("n"), F.min("position").alias("start"))
+    counted = long.groupBy("column", "x").agg(F.count(F.lit(1)).alias("copies"))
+    ranked = with_running_total(counted, ["column", "x"], "copies", "last")
+    per_column = ranked.groupBy("column").agg(F.sum("copies").alias("n"), (F.min(F.col("last") - F.col("copies")) + 1).alias("start"))
     wanted = []
     for q in probs:
         h = (F.col("n") - 1) * F.lit(float(q))
@@ -89,8 +89,8 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs=(0.25, 0.5, 0.75))
             .unionByName(needed.select("column", "q", "frac", F.col("start"), F.lit("hi").alias("end"),
                                        F.col("hi").alias("rank")))
             .withColumn("position", F.col("start") + F.col("rank") - 1))
-    values = ranked.join(F.broadcast(ends.select("column", "position", "q", "end", "frac")),
-                         ["column", "position"])
+    values = (ranked.join(F.broadcast(ends.select("column", "position", "q", "end", "frac")), "column")
+              .where(F.col("position").between(F.col("last") - F.col("copies") + 1, F.col("last"))))
     picked = (values.groupBy("column", "q")
               .agg(F.max(F.when(F.col("end") == "lo", F.col("x"))).alias("v_lo"),
                    F.max(F.when(F.col("end") == "hi", F.col("x"))).alias("v_hi"),

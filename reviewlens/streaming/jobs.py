@@ -19,12 +19,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..schemas import RAW_LINES, REVIEW
 from ..sources.jsonlines import parse_review_lines
+from .latest import LatestRows, read_or_none, write_batch
 
 WATERMARK_DAYS = 30
 
@@ -40,21 +40,6 @@ def file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: i
     return reader.parquet(path)
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.withColumn("batch", F.lit(int(batch_id)))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch").parquet(path))
-
-
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-        df.schema
-        return df
-    except AnalysisException:
-        return None
-
-
 def _run(query_writer, checkpoint: str, available_now: bool = True):
     writer = query_writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -66,15 +51,19 @@ def _run(query_writer, checkpoint: str, available_now: bool = True):
 
 # Running totals per business ------------------------------------------------------
 
+def _business_totals(spark: SparkSession, out_dir: str, fold: int = 16) -> LatestRows:
+    return LatestRows(spark, os.path.join(out_dir, "totals"), "business_id", F.col("batch"), fold)
+
+
 def stream_business_rating_totals(spark: SparkSession, review_path: str, out_dir: str,
                                   max_files_per_trigger: int | None = None,
-                                  available_now: bool = True) -> DataFrame:
+                                  available_now: bool = True, fold: int = 16) -> DataFrame:
     """Keep per-business review counts and star sums current as reviews stream in.
 
-    The aggregation state lives in the checkpoint's state store; each batch
-    appends the updated totals of the businesses it touched to
-    ``<out_dir>/updates``. Returns the current totals (latest update per
-    business) once the available input is processed.
+    The aggregation state lives in the checkpoint's state store. Each batch
+    writes the new totals of the businesses it touched to the table under
+    ``<out_dir>/totals``, which ``current_business_totals`` reads at any time.
+    Returns the totals once the available input is processed.
     """
     reviews = file_stream(spark, review_path, REVIEW, max_files_per_trigger)
     totals = (reviews.where(F.col("business_id").isNotNull())
@@ -82,23 +71,17 @@ def stream_business_rating_totals(spark: SparkSession, review_path: str, out_dir
               .agg(F.count("review_id").alias("reviews"),
                    F.count("stars").alias("rated"),
                    F.coalesce(F.sum("stars"), F.lit(0.0)).alias("stars_sum")))
-    updates = os.path.join(out_dir, "updates")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, updates, batch_id)
-
-    _run(totals.writeStream.outputMode("update").foreachBatch(write),
+    _run(totals.writeStream.outputMode("update").foreachBatch(_business_totals(spark, out_dir, fold).write),
          os.path.join(out_dir, "checkpoint"), available_now)
     return current_business_totals(spark, out_dir)
 
 
 def current_business_totals(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Latest totals per business from the update log, with the mean stars."""
-    log = spark.read.parquet(os.path.join(out_dir, "updates"))
-    latest = (log.groupBy("business_id")
-              .agg(F.max_by(F.struct("reviews", "rated", "stars_sum"), F.col("batch")).alias("t"))
-              .select("business_id", "t.*"))
-    return latest.select("business_id", "reviews", "rated", "stars_sum",
+    """Current totals per business, with the mean stars."""
+    totals = _business_totals(spark, out_dir).read()
+    if totals is None:
+        totals = spark.createDataFrame([], "business_id STRING, reviews BIGINT, rated BIGINT, stars_sum DOUBLE")
+    return totals.select("business_id", "reviews", "rated", "stars_sum",
                          F.try_divide(F.col("stars_sum"), F.col("rated")).alias("mean_stars"))
 
 
@@ -129,9 +112,9 @@ def stream_monthly_review_counts(spark: SparkSession, raw_lines_path: str, out_d
 
     def write(batch: DataFrame, batch_id: int) -> None:
         valid = (parse_review_lines(batch).where(F.col("reason").isNull())
-                 .select("delivered", "date", "stars"))
+                 .select("delivered", "date", "stars").persist())  # parsed once for the three outputs
         drops = valid.groupBy("delivered").agg(F.max("date").alias("max_date"))
-        earlier = _read_or_none(spark, drops_path)
+        earlier = read_or_none(spark, drops_path)
         known = drops.select("delivered", "max_date")
         if earlier is not None:
             known = (earlier.where(F.col("batch") < batch_id)
@@ -148,9 +131,10 @@ def stream_monthly_review_counts(spark: SparkSession, raw_lines_path: str, out_d
                     .groupBy(F.trunc(F.col("date").cast("date"), "month").alias("month"))
                     .agg(F.count(F.lit(1)).alias("lines"), F.sum("stars").alias("stars_sum")))
         late = tagged.where(F.col("late")).agg(F.count(F.lit(1)).alias("late_lines"))
-        _write_batch(accepted, months_path, batch_id)
-        _write_batch(late, late_path, batch_id)
-        _write_batch(drops, drops_path, batch_id)
+        write_batch(accepted, months_path, batch_id)
+        write_batch(late, late_path, batch_id)
+        write_batch(drops, drops_path, batch_id)
+        valid.unpersist()
 
     _run(lines.writeStream.foreachBatch(write), os.path.join(out_dir, "checkpoint"), available_now)
     return monthly_counts(spark, out_dir)
@@ -177,52 +161,28 @@ CURRENT_COLUMNS = ["review_id", "line_id", "user_id", "business_id", "stars", "u
 
 def stream_ingest_reviews(spark: SparkSession, raw_lines_path: str, out_dir: str,
                           max_files_per_trigger: int | None = None,
-                          available_now: bool = True) -> DataFrame:
+                          available_now: bool = True, fold: int = 16) -> DataFrame:
     """Keep a current review table from delivered lines: latest valid version per review_id.
 
-    Each batch merges its valid lines into the previous snapshot of
-    ``<out_dir>/current`` (the greatest (delivered, file, line_no) wins) and
-    writes the result as the batch's snapshot; invalid lines go to
-    ``<out_dir>/quarantine`` with their reason. ``<out_dir>/snapshots`` logs
-    which batches wrote a snapshot. Returns the latest snapshot.
+    Each batch adds its valid lines to the table under ``<out_dir>/current``, where the
+    greatest (delivered, file, line_no) wins; invalid lines go to
+    ``<out_dir>/quarantine`` with their reason. Returns the current table.
     """
     lines = file_stream(spark, raw_lines_path, RAW_LINES, max_files_per_trigger)
-    current_path = os.path.join(out_dir, "current")
-    snapshots_path = os.path.join(out_dir, "snapshots")
     quarantine_path = os.path.join(out_dir, "quarantine")
+    current = LatestRows(spark, os.path.join(out_dir, "current"), "review_id",
+                         F.struct("delivered", "file", "line_no"), fold)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_review_lines(batch)
-        _write_batch(parsed.where(F.col("reason").isNotNull())
-                     .select("line_id", "file", "line_no", "reason", "line"), quarantine_path, batch_id)
-        incoming = parsed.where(F.col("reason").isNull()).select(*CURRENT_COLUMNS)
-        if incoming.isEmpty():
-            return  # nothing to merge: the latest snapshot stays current
-        previous = _latest_snapshot(spark, out_dir, before=batch_id)
-        if previous is not None:
-            incoming = previous.select(*CURRENT_COLUMNS).unionByName(incoming)
-        order = F.struct("delivered", "file", "line_no")
-        merged = (incoming.groupBy("review_id")
-                  .agg(F.max_by(F.struct(*CURRENT_COLUMNS[1:]), order).alias("w"))
-                  .select("review_id", "w.*"))
-        _write_batch(merged, current_path, batch_id)
-        _write_batch(spark.range(1).select(F.lit(int(batch_id)).alias("snapshot")), snapshots_path, batch_id)
+        parsed = parse_review_lines(batch).select(*CURRENT_COLUMNS, "reason", "line").persist()
+        write_batch(parsed.where(F.col("reason").isNotNull())
+                    .select("line_id", "file", "line_no", "reason", "line"), quarantine_path, batch_id)
+        current.write(parsed.where(F.col("reason").isNull()).select(*CURRENT_COLUMNS), batch_id)
+        parsed.unpersist()
 
     _run(lines.writeStream.foreachBatch(write), os.path.join(out_dir, "checkpoint"), available_now)
-    latest = _latest_snapshot(spark, out_dir)
+    latest = current.read()
     if latest is None:
         return spark.createDataFrame([], "review_id STRING, line_id BIGINT, user_id STRING, business_id STRING, "
                                          "stars DOUBLE, useful BIGINT, text STRING, date TIMESTAMP_NTZ")
     return latest.select("review_id", "line_id", "user_id", "business_id", "stars", "useful", "text", "date")
-
-
-def _latest_snapshot(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame | None:
-    snapshots = _read_or_none(spark, os.path.join(out_dir, "snapshots"))
-    if snapshots is None:
-        return None
-    if before is not None:
-        snapshots = snapshots.where(F.col("batch") < before)
-    row = snapshots.agg(F.max("batch").alias("b")).first()
-    if row is None or row["b"] is None:
-        return None
-    return spark.read.parquet(os.path.join(out_dir, "current", f"batch={row['b']}"))

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewlens.operators import models as M
-from reviewlens.operators import positions
+from reviewlens.operators import positions, profiling
 from reviewlens.operators import sketches as S
 from reviewlens.plans import jobs, pipeline
 from reviewlens.schemas import MART_NAMES
@@ -21,6 +21,7 @@ from reviewlens.session import work_dir
 from reviewlens.sources import convert
 from reviewlens.sources.tables import load_tables, table_path
 from reviewlens.streaming import jobs as streams
+from reviewlens.streaming.latest import LatestRows
 
 
 @pytest.fixture(scope="module")
@@ -33,6 +34,26 @@ def review_rows(t):
     return t.review.collect()
 
 
+def test_quantiles_with_one_dominant_value(spark):
+    values = [7.0] * 900 + [float(k % 50) for k in range(123)]
+    df = spark.createDataFrame([(x, None if x > 20 else -x) for x in values], "a double, b double").repartition(5)
+    got = {r["column"]: r for r in profiling.exact_quantiles(df, ["a", "b"], (0.05, 0.5, 0.97)).collect()}
+    for column, rows in (("a", values), ("b", [-x for x in values if x <= 20])):
+        assert [got[column][q] for q in ("p05", "p50", "p97")] == pytest.approx(np.percentile(rows, [5, 50, 97]))
+
+
+def test_latest_rows_fold_and_forget(spark):
+    path = work_dir(spark, "test_latest")
+    table = LatestRows(spark, path, "k", F.col("batch"), fold=2)
+    for batch in range(7):
+        rows = [(k, batch) for k in range(batch, batch + 3)]
+        table.write(spark.createDataFrame(rows, "k int, v int"), batch)
+        table.write(spark.createDataFrame(rows, "k int, v int"), batch)  # as after a failure
+        assert sorted(table.read().collect()) == [(k, min(k, batch)) for k in range(batch + 3)]
+    assert sorted(f for f in os.listdir(f"{path}/changes") if f.startswith("batch")) == ["batch=4", "batch=5", "batch=6"]
+    assert sorted(f for f in os.listdir(f"{path}/base") if f.startswith("batch")) == ["batch=3", "batch=5"]
+
+
 def test_with_position_matches_sorted_order(spark):
     df = spark.createDataFrame([(f"k{i:04d}",) for i in range(997, 0, -1)], "k string").repartition(7)
     got = positions.with_position(df, "k").collect()
@@ -189,11 +210,11 @@ def test_stream_totals_survive_batches_and_restart(spark, t, review_rows, scratc
     for p in parts[:2]:
         os.link(os.path.join(src, p), os.path.join(first, p))
     out = work_dir(spark, "test_totals")
-    streams.stream_business_rating_totals(spark, first, out, max_files_per_trigger=1).collect()
+    streams.stream_business_rating_totals(spark, first, out, max_files_per_trigger=1, fold=2).collect()
     for p in parts[2:]:
         os.link(os.path.join(src, p), os.path.join(first, p))
     got = {r["business_id"]: r for r in
-           streams.stream_business_rating_totals(spark, first, out, max_files_per_trigger=1).collect()}
+           streams.stream_business_rating_totals(spark, first, out, max_files_per_trigger=1, fold=2).collect()}
     exact = collections.defaultdict(lambda: [0, 0, 0.0])
     for r in review_rows:
         if r["business_id"] is None:
@@ -213,7 +234,28 @@ def test_stream_totals_survive_batches_and_restart(spark, t, review_rows, scratc
             assert got[bid]["mean_stars"] is None
 
 
-def test_stream_monthly_counts_match_brute_force(spark, t, sf001):
+def _deliver(lines, scratch, name, drops):
+    """Add the lines of some drops to the folder ``name`` as one file, newer than those before it."""
+    part, folder = os.path.join(scratch, f"{name}-part-{drops[0]:%d}"), os.path.join(scratch, name)
+    lines.where(F.col("delivered").between(drops[0], drops[-1])).coalesce(1).write.parquet(part)
+    os.makedirs(folder, exist_ok=True)
+    (file,) = (f for f in os.listdir(part) if f.endswith(".parquet"))
+    os.link(os.path.join(part, file), os.path.join(folder, f"{drops[0]:%d}.parquet"))
+    return folder
+
+
+def _in_drops(t, scratch, name, run):
+    """``run(folder)`` after two files of drops and again, restarted, after three more."""
+    drops = sorted(r[0] for r in t.raw_lines.select("delivered").distinct().collect())
+    size = -(-len(drops) // 5)
+    for k in range(0, len(drops), size):
+        folder = _deliver(t.raw_lines, scratch, name, drops[k:k + size])
+        if k == size:
+            run(folder)
+    return run(folder)
+
+
+def test_stream_monthly_counts_match_brute_force(spark, t, sf001, scratch):
     valid = _valid_lines(t.raw_lines.collect())
     drops = sorted({r["delivered"] for r, _, _, _ in valid})
     max_date = {d: max(w for r, _, _, w in valid if r["delivered"] == d) for d in drops}
@@ -229,15 +271,18 @@ def test_stream_monthly_counts_match_brute_force(spark, t, sf001):
         months[key][0] += 1
         months[key][1] += stars
     out = work_dir(spark, "test_monthly")
-    got = {r["month"]: r for r in streams.stream_monthly_review_counts(
-        spark, table_path(sf001, "raw_lines"), out).collect()}
+    once = sorted(streams.stream_monthly_review_counts(
+        spark, table_path(sf001, "raw_lines"), work_dir(spark, "test_monthly_once")).collect())
+    got = {r["month"]: r for r in _in_drops(t, scratch, "monthly", lambda folder: streams.stream_monthly_review_counts(
+        spark, folder, out, max_files_per_trigger=1).collect())}
+    assert sorted(got.values()) == once
     assert set(got) == set(months)
     for k, (n, s) in months.items():
         assert got[k]["lines"] == n and got[k]["mean_stars"] == pytest.approx(s / n)
     assert streams.late_line_count(spark, out).first()["late_lines"] == late
 
 
-def test_stream_ingest_keeps_latest_version(spark, t, sf001):
+def test_stream_ingest_keeps_latest_version(spark, t, sf001, scratch):
     valid = _valid_lines(t.raw_lines.collect())
     best = {}
     for r, o, stars, when in valid:
@@ -245,6 +290,10 @@ def test_stream_ingest_keeps_latest_version(spark, t, sf001):
         if o["review_id"] not in best or key > best[o["review_id"]][0]:
             best[o["review_id"]] = (key, r["line_id"], stars)
     got = {r["review_id"]: r for r in jobs.stream_ingest_reviews(spark, sf001).collect()}
+    out = work_dir(spark, "test_ingest")
+    parts = _in_drops(t, scratch, "ingest", lambda folder: streams.stream_ingest_reviews(
+        spark, folder, out, max_files_per_trigger=1, fold=2).collect())
+    assert {r["review_id"]: r for r in parts} == got and len(parts) == len(got)
     assert set(got) == set(best)
     for rid, (_, line_id, stars) in best.items():
         assert got[rid]["line_id"] == line_id and got[rid]["stars"] == stars
