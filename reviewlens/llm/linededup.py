@@ -1,12 +1,13 @@
-"""Removing runs of lines that stood in the corpus before, by winnowing.
-
-From every line on, a window takes the fewest lines that hold ``min_chars``
-characters. The smallest line hash of the window is its fingerprint, so equal
-runs of lines are sure to share fingerprints. Each window is joined on its
-fingerprint and content with the first place where both stand. Matches extend
-both ways: windows start at every line, so they overlap to the left, and each
-also comes in longer forms, with the short lines after it that would not fill a
-window of their own. Every later copy of a run goes; the first copy of each line stays.
+"""Removing runs of lines and sentences that stood in the corpus before, by winnowing.
+
+A text is split into units: its lines, and these into sentences. From every unit on, a
+window takes the fewest units that hold ``min_chars`` characters, and each also comes in
+longer forms, with the short units after it that would not fill a window of their own.
+Every repeated run is a union of such windows, so it is found in full, also in the middle
+of a line. The smallest unit hash of a window is its fingerprint; fingerprint and content
+together tell equal windows. Most windows stand once: counting contents alone sorts those
+out before places are compared. Every later copy of a run goes; the first copy of each
+unit stays.
 """
 
 from __future__ import annotations
@@ -16,79 +17,90 @@ from pyspark.sql import functions as F
 
 from reviewlens.llm.tables import stored
 
-#: Forms of the window that starts at line k: columns at, hashes and sizes hold the
-#: position, hash and length of each filled line. A line that fills the window and
-#: has another such line after it needs no look ahead.
-FORMS = """
-CASE WHEN sizes[k] >= {n} AND coalesce(try_element_at(sizes, k + 2), {n}) >= {n}
-THEN array(named_struct('places', array(at[k]), 'fingerprint', hashes[k], 'content', xxhash64(0L, hashes[k])))
-ELSE aggregate(
-  sequence(k, least(k + 2 * {n}, size(sizes)) - 1),
-  named_struct('chars', 0, 'filled', -1, 'places', cast(array() AS array<int>), 'low', 9223372036854775807L, 'content', 0L,
-               'forms', cast(array() AS array<struct<places: array<int>, fingerprint: bigint, content: bigint>>)),
-  (s, j) -> CASE WHEN s.filled >= 0 AND s.chars + sizes[j] - s.filled >= {n} THEN named_struct(
-      'chars', s.filled + {n}, 'filled', s.filled, 'places', s.places, 'low', s.low, 'content', s.content, 'forms', s.forms)
-    ELSE named_struct(
-      'chars', s.chars + sizes[j],
-      'filled', CASE WHEN s.filled < 0 AND s.chars + sizes[j] >= {n} THEN s.chars + sizes[j] ELSE s.filled END,
-      'places', concat(s.places, array(at[j])),
-      'low', least(s.low, hashes[j]),
-      'content', xxhash64(s.content, hashes[j]),
-      'forms', CASE WHEN s.chars + sizes[j] >= {n}
-        THEN concat(s.forms, array(named_struct('places', concat(s.places, array(at[j])), 'fingerprint', least(s.low, hashes[j]),
-                                                'content', xxhash64(s.content, hashes[j]))))
-        ELSE s.forms END) END,
-  s -> s.forms) END
+#: Between two sentences of a line; blanks there belong to the second.
+SENTENCE_END = r"""(?= +[^ ])(?<=[.!?…]["'”’»)\]]{0,2})|(?<=[。！？])(?= *[^ ])"""
+
+#: Units looked at one by one before a window's end is searched for in all that could fill it.
+STEPS = 5
+
+
+def units(text: Column) -> Column:
+    """The sentences of every line as (line, part); joined, the parts of a line give the line."""
+    return F.flatten(F.transform(F.split(text, "\n"), lambda line, i: F.transform(
+        F.split(line, SENTENCE_END), lambda part: F.struct(i.alias("line"), part.alias("part")))))
+
+
+def window_end(n: int) -> str:
+    """SQL for the first unit from k on at which ``n`` characters are reached; the number of units if none is."""
+    sums = [" + ".join(f"get(units, k + {i}).size" for i in range(step + 1)) for step in range(STEPS)]
+    near = " ".join(f"WHEN {chars} >= {n} THEN k + {step}" for step, chars in enumerate(sums))
+    return f"""CASE {near} ELSE aggregate(
+        sequence(k, least(k + {n}, size(units)) - 1), named_struct('chars', 0, 'end', size(units)),
+        (s, j) -> CASE WHEN s.chars >= {n} THEN s ELSE named_struct(
+          'chars', s.chars + get(units, j).size, 'end', CASE WHEN s.chars + get(units, j).size >= {n} THEN j ELSE s.end END) END,
+        s -> s.end) END"""
+
+
+#: Windows from unit k on: they end at ends[k], or later but before the next unit's window does.
+WINDOWS = """
+flatten(transform(sequence(0, size(ends) - 1), k -> CASE WHEN ends[k] = size(ends) THEN array() ELSE
+  transform(sequence(ends[k], greatest(ends[k], coalesce(get(ends, k + 1), size(ends)) - 1)), e -> CASE WHEN e = k
+    THEN named_struct('start', units[k].at, 'end', units[k].at, 'fingerprint', units[k].hash, 'content', xxhash64(0L, units[k].hash))
+    ELSE named_struct('start', units[k].at, 'end', units[e].at,
+      'fingerprint', aggregate(sequence(k + 1, e), units[k].hash, (low, j) -> least(low, units[j].hash)),
+      'content', aggregate(sequence(k, e), 0L, (content, j) -> xxhash64(content, units[j].hash))) END) END))
 """
 
 
-def line_windows(docs: DataFrame, min_chars: int) -> DataFrame:
-    """(id, hash, places, fingerprint, content) of every window; ``places`` are line numbers from 0."""
-    filled = F.filter(F.transform(F.split("text", "\n"), lambda line, i: F.struct(
-        i.alias("at"), F.xxhash64(F.trim(line)).alias("hash"), F.length(F.trim(line)).alias("size"))), lambda line: line["size"] > 0)
-    return (docs.select("id", "hash", filled.alias("lines"))
-            .select("id", "hash", F.col("lines.at").alias("at"), F.col("lines.hash").alias("hashes"), F.col("lines.size").alias("sizes"))
-            .where(F.size("at") > 0)
-            .select("id", "hash", F.explode(F.flatten(F.expr(
-                f"transform(sequence(0, size(at) - 1), k -> {FORMS.format(n=int(min_chars))})"))).alias("window"))
+def text_windows(docs: DataFrame, min_chars: int) -> DataFrame:
+    """(id, hash, start, end, fingerprint, content) of every window; ``start`` and ``end`` are unit numbers from 0."""
+    filled = F.filter(F.transform(units(F.col("text")), lambda unit, i: F.struct(
+        i.alias("at"), F.xxhash64(F.trim(unit["part"])).alias("hash"), F.length(F.trim(unit["part"])).alias("size"))),
+        lambda unit: unit["size"] > 0)
+    return (docs.where(F.col("text").rlike("[^ \n]")).select("id", "hash", filled.alias("units"))
+            .select("id", "hash", "units", F.expr(f"transform(sequence(0, size(units) - 1), k -> {window_end(int(min_chars))})").alias("ends"))
+            .select("id", "hash", F.explode(F.expr(WINDOWS)).alias("window"))
             .select("id", "hash", "window.*"))
 
 
-def repeated_lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """(id, hash, cut): the numbers of each document's lines that lie in a run with an earlier copy."""
-    windows = line_windows(docs, min_chars)
-    place = F.struct("id", "hash", "places")
-    first = stored(windows.groupBy("fingerprint", "content").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-                   .where(F.col("n") > 1).drop("n"), "first-windows")
+def repeated_units(docs: DataFrame, min_chars: int) -> DataFrame:
+    """(id, hash, cut): the numbers of each document's units that lie in a run with an earlier copy."""
+    windows = stored(text_windows(docs, min_chars), "windows")
+    again = stored(windows.groupBy("content").count().where(F.col("count") > 1).select("content"), "repeated-contents")
+    windows = stored(windows.join(again, "content"), "repeated-windows")
+    place = F.struct("id", "hash", "start", "end")
+    first = stored(windows.groupBy("fingerprint", "content").agg(F.min(place).alias("first")), "first-windows")
     same = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("hash") == F.col("first.hash"))
     return (windows.join(first, ["fingerprint", "content"])
-            .where(F.when(same, F.element_at("places", 1) > F.element_at("first.places", -1)).otherwise(place > F.col("first")))
-            .select("id", "hash", F.explode("places").alias("line"))
-            .groupBy("id", "hash").agg(F.collect_set("line").alias("cut")))
-
-
-def without_lines(text: Column, lines: Column, cut: Column) -> Column:
-    """``text`` without the lines numbered in ``cut``; ``lines`` are all its lines."""
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), cut)
-    return F.when(cut.isNull(), text).otherwise(F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
+            .where(F.when(same, F.col("start") > F.col("first.end")).otherwise(place > F.col("first")))
+            .select("id", "hash", F.explode(F.sequence("start", "end")).alias("unit"))
+            .groupBy("id", "hash").agg(F.collect_set("unit").alias("cut")))
 
 
 def remove_repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 60) -> DataFrame:
     """Every row of ``docs`` with the later copies of repeated runs cut out of its text.
 
-    A run is one or more lines with ``min_chars`` characters or more in all; blanks
-    around a line and blank lines between lines don't count, and blank lines stay.
-    Documents count in the order of their ids (null first), then of a hash
+    A run is one or more sentences or lines with ``min_chars`` characters or more in
+    all; it may start and end inside a line. Blanks around them and blank lines between
+    them don't count, and blank lines stay. A line goes with its line break when all
+    of it is cut. Documents count in the order of their ids (null first), then of a hash
     of the text. Rows with equal id and text are one document. Returns all columns
     of ``docs`` in a struct ``row``, the new ``text`` (null stays null; it is empty
-    where every line has an earlier copy) and ``removed_lines``.
+    where every line has an earlier copy) and ``removed_lines``, the number of lines
+    that are gone or shorter.
     """
     keyed = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash"),
                         F.col(text_col).alias("text"))
-    cuts = repeated_lines(keyed.select("id", "hash", "text"), min_chars).toDF("cut_id", "cut_hash", "cut")
+    cuts = repeated_units(keyed.select("id", "hash", "text"), min_chars).toDF("cut_id", "cut_hash", "cut")
     joined = keyed.drop("text").join(cuts.hint("shuffle_hash"),
                                      keyed["id"].eqNullSafe(cuts["cut_id"]) & (keyed["hash"] == cuts["cut_hash"]), "left")
     text = F.col("row").getField(text_col)
-    return (joined.select("row", "cut", F.when(F.col("cut").isNotNull(), F.split(text, "\n")).alias("lines"))
-            .select("row", without_lines(text, F.col("lines"), F.col("cut")).alias("text"),
-                    F.coalesce(F.size("cut"), F.lit(0)).alias("removed_lines")))
+    blank = lambda i: F.trim(F.get("units", i)["part"]) == ""
+    kept = F.array_except(F.sequence(F.lit(0), F.size("units") - 1), F.filter("cut", lambda i: ~blank(i)))
+    line_break = lambda unit, k: F.when((k > 0) & (unit["line"] != F.get("kept", k - 1)["line"]), "\n").otherwise("")
+    return (joined.select("row", "cut", F.when(F.col("cut").isNotNull(), units(text)).alias("units"))
+            .select("row", F.transform(kept, lambda i: F.get("units", i)).alias("kept"),
+                    F.size(F.array_distinct(F.transform(F.filter("cut", lambda i: ~blank(i)), lambda i: F.get("units", i)["line"]))).alias("lines"))
+            .select("row", F.when(F.col("kept").isNull(), text).otherwise(F.array_join(F.transform(
+                "kept", lambda unit, k: F.concat(line_break(unit, k), unit["part"])), "")).alias("text"),
+                F.coalesce("lines", F.lit(0)).alias("removed_lines")))

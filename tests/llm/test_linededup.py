@@ -40,3 +40,11 @@ def test_long_text_repeated_rows_and_empty_table(spark):
     rows = linededup.remove_repeated_lines(docs).select("row.doc_id", F.length("text").alias("n"), "removed_lines").collect()
     assert sorted((row.doc_id or 0, row.n, row.removed_lines) for row in rows) == [(0, 1, 0), (0, 1, 0), (1, len(long), 0), (1, len(long), 0), (2, 0, 20_000)]
     assert linededup.remove_repeated_lines(documents(spark, [])).count() == 0
+
+
+def test_cuts_passages_inside_longer_lines(spark):
+    passage = "The ferry leaves the old harbour at nine. It returns when the tide allows it!"
+    texts = [f"Some opening words. {passage} More of the first text.", f"Another start? {passage} Another end.\nlast line", f"{passage}\n\nOnly here.", f"Short. {passage[:41]} Short."]
+    rows = linededup.remove_repeated_lines(documents(spark, texts)).select("row.doc_id", "text", "removed_lines").collect()
+    assert {row.doc_id: (row.text, row.removed_lines) for row in rows} == {
+        0: (texts[0], 0), 1: ("Another start? Another end.\nlast line", 1), 2: ("\nOnly here.", 1), 3: (texts[3], 0)}
