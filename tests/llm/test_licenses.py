@@ -40,3 +40,18 @@ def test_notices_equal_comparing_all_pairs(spark):
 
 def test_empty_table(spark):
     assert licenses.scan_licenses(documents(spark, [])).count() == 0
+
+
+def test_notices_name_the_right_license_across_line_breaks(spark):
+    cases = {
+        "This work is licensed under the GNU General Public License, version 3.": "gpl",
+        "Licensed under CC BY-NC 4.0.": "cc-by-nc", "Licensed under CC BY-NC-SA 4.0": "cc-by-nc-sa",
+        "Licensed under CC BY 4.0. Licensed under CC BY-SA 4.0.": "cc-by,cc-by-sa",
+        "Released under the GPL License": "gpl",
+        "Licensed under the GNU Lesser General Public License": "gpl,lgpl",
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that": "bsd",
+        prose(3, 95) + "\n# This program is free software: you can redistribute it\n# and/or modify it under the terms of the GNU\n# licence": "gpl",
+        f"Released {prose(4, 30)} under {prose(5, 30)} the {prose(6, 30)} mit {prose(7, 30)} license".replace("\n", " "): "",
+    }
+    rows = licenses.scan_licenses(documents(spark, list(cases))).collect()
+    assert {row.doc_id: row.labels for row in rows} == dict(enumerate(cases.values()))
