@@ -57,11 +57,16 @@ def candidates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text
             .groupBy("id", "hash", "place").agg(*(F.min(c).alias(c) for c in ("value", "before", "after", "path"))))
 
 
-def dictionary(docs: DataFrame, *, text_col: str = "text", least_documents: int = 5) -> DataFrame:
-    """Words of four or more letters that stand in at least so many documents."""
-    words = F.array_distinct(F.split(F.lower(text_col), r"[^\p{L}]+"))
-    return (docs.select(F.explode(words).alias("word")).where(F.length("word") >= 4)
-            .groupBy("word").count().where(F.col("count") >= least_documents).select("word"))
+def dictionary(docs: DataFrame, *, text_col: str = "text", least_texts: int = 5, least_share: float = 1e-5) -> DataFrame:
+    """Words of four or more letters that stand in at least so many different texts, and in such a share of all rows.
+
+    Candidates don't count: the letters of a secret that stands in many texts are no words.
+    """
+    least = max(least_texts, least_share * docs.count())
+    texts = docs.select(F.xxhash64(text_col).alias("hash"), F.col(text_col).alias("text")).dropDuplicates(["hash"])
+    words = F.array_distinct(F.split(F.lower(F.regexp_replace("text", CANDIDATE, " ")), r"[^\p{L}]+"))
+    return (texts.select(F.explode(words).alias("word")).where(F.length("word") >= 4)
+            .groupBy("word").count().where(F.col("count") >= least).select("word"))
 
 
 def covered(found: DataFrame, words: DataFrame) -> DataFrame:
@@ -89,11 +94,15 @@ def features(found: DataFrame, words: DataFrame) -> DataFrame:
         flag(beside, f"(?i){SECRET_WORDS}").alias("secret_word"), flag(beside, f"(?i)\\b({HARMLESS_WORDS})\\b").alias("harmless_word"))
 
 
+#: Names of files and things: words in small letters and numbers, with marks between them.
+NAME = "^([A-Za-z]?[a-z]+|[0-9]+)([-_/]([A-Za-z]?[a-z]+|[0-9]+))+$"
+
+
 def clear_cases(described: DataFrame) -> DataFrame:
     """Findings that plain rules can label: 1 for keys of a known issuer and values assigned to a
-    secret's name, 0 for numbers and for values made of words. The forest judges the others."""
+    secret's name, 0 for numbers, names and values made of words. The forest judges the others."""
     label = (F.when((F.col("issued") == 1) | ((F.col("assigned") == 1) & (F.col("secret_word") == 1) & (F.col("covered") < 0.5)), 1.0)
-             .when((F.col("digits") == 1) | (F.col("covered") >= 0.5), 0.0))
+             .when((F.col("digits") == 1) | (F.col("covered") >= 0.5) | F.col("value").rlike(NAME), 0.0))
     return described.withColumn("label", label).where(F.col("label").isNotNull())
 
 

@@ -50,3 +50,11 @@ def test_neighbours_repeats_and_empty_table(spark):
     found = credentials.candidates(documents(spark, [(1, text), (1, text), (None, text)])).orderBy("id", "place").collect()
     assert [(row.id, row.place, row.value[:3]) for row in found] == [(i, place, v) for i in (None, 1) for place, v in ((1, "123"), (3, "987"), (5, "123"))]
     assert credentials.scan_secrets(documents(spark, [])).count() == 0
+
+
+def test_copies_of_a_secret_make_no_words(spark):
+    """The key is random and made up for the test."""
+    key = "wqkzrtvbnmpl/XhgfdsqwrtpLkj+zxcvbnmQwrt7"
+    texts = [f"{prose(k, 20)} harbour {key} end" for k in range(8)] + ["the same lighthouse text"] * 8
+    words = {row.word for row in credentials.dictionary(documents(spark, texts)).collect()}
+    assert "harbour" in words and not words & {"wqkzrtvbnmpl", "xhgfdsqwrtplkj", "zxcvbnmqwrt", "lighthouse"}
