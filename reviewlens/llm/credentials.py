@@ -1,7 +1,7 @@
 """Finding secrets in texts: candidate strings, ranked by a random forest.
 
 A candidate is a run of 12 or more characters as keys and tokens have them, with a
-digit in it. Most such runs are harmless (numbers, file names, identifiers). A random forest
+digit in it, or any value assigned to a secret's name. Most such runs are harmless (numbers, file names, identifiers). A random forest
 trained from labelled findings removes those: it looks at the candidate's length and character
 transitions, how much of it dictionary words cover, the path it was found under
 and the words beside it.
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from reviewlens.llm.tables import class_sample, stored
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*[0-9])[A-Za-z0-9+/_\-]{12,}={0,2}"
 #: Put around candidates to split a text at them; blanks replace it in the text itself.
 MARK = "\x01"
 #: Characters looked at before and after a candidate.
@@ -32,6 +31,15 @@ HARMLESS_PATHS = "test|example|sample|fixture|mock|docs?/|lock|vendor|node_modul
 #: Fixed beginnings that issuers give their keys.
 ISSUED = "^(AKIA|ASIA|ghp_|gho_|ghs_|github_pat_|glpat-|xox[abprs]-|sk_live_|rk_live_|sk-|AIza|SG|npm_|pypi-)"
 
+#: Just after a secret's name, = or :, and perhaps a quote. The short first part rules out most places at once.
+ASSIGNED = (r"""(?<=[=:][ \t]{0,3}["']?)(?<=(?i:""" + SECRET_WORDS + r""")s?(?:[_\-][A-Za-z0-9_\-]{0,16})?["']?[ \t]{0,3}[=:][ \t]{0,3}["']?)""")
+#: The value there: up to the closing quote or a blank, without the marks that end a phrase.
+VALUE = r"""(?:(?<=")[^"\s]+|(?<=')[^'\s]+|(?<!["'])[^\s"'=:][^\s"']*(?<![,;.)\]}]))"""
+#: A run of characters as keys and tokens have them, but not a secret's name right before its value.
+KEY = (r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*[0-9])(?!(?i:[A-Z0-9_\-]*(?:" + SECRET_WORDS + r""")[A-Z0-9_\-]*)=["']?[^\s="'])"""
+       r"[A-Za-z0-9+/_\-]{12,}={0,2}")
+CANDIDATE = f"{ASSIGNED}{VALUE}|{KEY}"
+
 FEATURES = ["length", "digits", "upper", "symbols", "transitions", "distinct", "hexadecimal", "issued", "covered",
             "harmless_path", "assigned", "quoted", "secret_word", "harmless_word"]
 
@@ -51,7 +59,8 @@ def candidates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text
     return (docs.where(F.col(text_col).rlike(CANDIDATE))
             .select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash"), path.alias("path"), parts(F.col(text_col)).alias("parts"))
             .select("id", "hash", "path", F.explode(F.filter(F.transform("parts", lambda part, i: F.struct(
-                i.alias("place"), part.alias("value"), F.substring(F.get("parts", i - 1), -AROUND, AROUND).alias("before"),
+                i.alias("place"), part.alias("value"),
+                F.substring(F.concat(F.coalesce(F.get("parts", i - 2), F.lit("")), F.get("parts", i - 1)), -AROUND, AROUND).alias("before"),
                 F.substring(F.get("parts", i + 1), 1, AROUND).alias("after"))), lambda part: part["place"] % 2 == 1)).alias("part"))
             .select("id", "hash", "part.*", "path")
             .groupBy("id", "hash", "place").agg(*(F.min(c).alias(c) for c in ("value", "before", "after", "path"))))
@@ -100,9 +109,12 @@ NAME = "^([A-Za-z]?[a-z]+|[0-9]+)([-_/]([A-Za-z]?[a-z]+|[0-9]+))+$"
 
 def clear_cases(described: DataFrame) -> DataFrame:
     """Findings that plain rules can label: 1 for keys of a known issuer and values assigned to a
-    secret's name, 0 for numbers, names and values made of words. The forest judges the others."""
-    label = (F.when((F.col("issued") == 1) | ((F.col("assigned") == 1) & (F.col("secret_word") == 1) & (F.col("covered") < 0.5)), 1.0)
-             .when((F.col("digits") == 1) | (F.col("covered") >= 0.5) | F.col("value").rlike(NAME), 0.0))
+    secret's name, 0 for numbers, names and values made of words. The forest judges the others,
+    among them words that are assigned to a secret's name in quotes or with an equals sign."""
+    value, named = F.col("value"), (F.col("assigned") == 1) & (F.col("secret_word") == 1)
+    prose = ~F.col("before").rlike("[=\"']\\s*$") & value.rlike("^\\p{L}+$") & ((F.col("covered") >= 0.5) | (F.length("value") < 4))
+    label = (F.when((F.col("issued") == 1) | (named & (F.col("covered") < 0.5) & ~value.rlike("^\\p{L}+$")), 1.0)
+             .when((F.col("digits") == 1) | prose | (~named & (F.col("covered") >= 0.5)) | value.rlike(NAME), 0.0))
     return described.withColumn("label", label).where(F.col("label").isNotNull())
 
 

@@ -58,3 +58,15 @@ def test_copies_of_a_secret_make_no_words(spark):
     texts = [f"{prose(k, 20)} harbour {key} end" for k in range(8)] + ["the same lighthouse text"] * 8
     words = {row.word for row in credentials.dictionary(documents(spark, texts)).collect()}
     assert "harbour" in words and not words & {"wqkzrtvbnmpl", "xhgfdsqwrtplkj", "zxcvbnmqwrt", "lighthouse"}
+
+
+def test_finds_assigned_passwords_of_any_form(spark):
+    """The passwords are made up for the test."""
+    forms = ['password="hunter2!"', "db_password = s3cr#t", "pwd: 'p@$$w=rd'", 'secret_key="correcthorse"', "MY_LONG_PASSWORD_2024=ab!9"]
+    values = ["hunter2!", "s3cr#t", "p@$$w=rd", "correcthorse", "ab!9"]
+    texts = [made_up(k)[0] for k in range(100)] + [f"{prose(k, 20)} {form}, {prose(k + 9, 9)}" for k, form in enumerate(forms)]
+    docs = documents(spark, texts)
+    found = credentials.scan_secrets(docs)
+    assert {(row.id - 100, row.value) for row in found.where("is_secret and id >= 100").collect()} == set(enumerate(values))
+    hidden = {row.doc_id: row.text for row in credentials.redact_secrets(docs, found).select("row.doc_id", "text").collect()}
+    assert [hidden[100 + k] for k in range(len(forms))] == [texts[100 + k].replace(value, "[secret]") for k, value in enumerate(values)]
