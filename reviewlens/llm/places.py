@@ -21,12 +21,12 @@ def with_places(rows: DataFrame, group: str, order: list[str], of_group: DataFra
     ranged = (rows.withColumn("tie", F.monotonically_increasing_id()).repartitionByRange(*by).sortWithinPartitions(*by).drop("tie")
               .select("*", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("at")))
     ranged = stored(ranged, "in-order")
-    before = Window.partitionBy("of").orderBy("in_part").rowsBetween(Window.unboundedPreceding, -1)
-    runs = (ranged.groupBy(F.col("part").alias("in_part"), F.col(group).alias("of")).agg(F.count("*").alias("n"), F.min("at").alias("first"))
+    before = Window.partitionBy("run_of").orderBy("in_part").rowsBetween(Window.unboundedPreceding, -1)
+    runs = (ranged.groupBy(F.col("part").alias("in_part"), F.col(group).alias("run_of")).agg(F.count("*").alias("n"), F.min("at").alias("first"))
             .withColumn("earlier", F.coalesce(F.sum("n").over(before), F.lit(0)))
-            .withColumn("members", F.sum("n").over(Window.partitionBy("of"))).drop("n"))
+            .withColumn("members", F.sum("n").over(Window.partitionBy("run_of"))).drop("n"))
     if of_group is not None:
-        runs = runs.join(of_group.withColumnRenamed(group, "group"), F.col("of").eqNullSafe(F.col("group"))).drop("group")
-    return (ranged.join(runs, (ranged["part"] == runs["in_part"]) & ranged[group].eqNullSafe(runs["of"]))
+        runs = runs.join(of_group.withColumnRenamed(group, "group"), F.col("run_of").eqNullSafe(F.col("group"))).drop("group")
+    return (ranged.join(runs, (ranged["part"] == runs["in_part"]) & ranged[group].eqNullSafe(runs["run_of"]))
             .withColumn("place", F.col("earlier") + F.col("at") - F.col("first"))
-            .drop("part", "at", "in_part", "of", "first", "earlier"))
+            .drop("part", "at", "in_part", "run_of", "first", "earlier"))

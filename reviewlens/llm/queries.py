@@ -13,8 +13,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import bpe, credentials, language, licenses, linededup, packing, simhash, topk, toxicity
+from reviewlens.llm import bpe, collocations, credentials, language, licenses, linededup, mixing, packing, simhash, topk, toxicity
 from reviewlens.llm.tables import id_remainder, read_table
+from reviewlens.operators.positions import with_position
 
 #: How the vocabulary's authors split text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -80,3 +81,16 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     fine = vectors.where(F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
     whole = fine.withColumn("vector", F.transform("vector", lambda x: F.floor(256 * x)))
     return topk.exact_top_k(whole, whole.where(F.col("vec_id") % 50 == 0), 5)
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document a mix takes that weighs the sources 3, 1, 2, 3, ... by name and holds half as much again as all documents."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(r"[^ \t-\r]+")), F.lit(0)).alias("size"))
+    sources = with_position(docs.select("source").distinct(), "source").select("source", F.get(F.array(*map(F.lit, (3, 1, 2))), (F.col("position") - 1) % 3).alias("weight"))
+    plan = mixing.plan_mix(docs, sources, share=1.5)
+    return plan.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
+
+
+def collocations_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words stand together most often for their frequency."""
+    return collocations.best_phrases(read_table(spark, tables_dir, "documents"))
