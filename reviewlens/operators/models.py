@@ -17,6 +17,7 @@ from ..functions import row_fingerprint
 from .joins import hot_keys, skew_join
 from ..session import checkpointed
 from .positions import with_position
+from .trends import business_cities
 
 
 def rating_pairs(ratings: DataFrame) -> DataFrame:
@@ -141,30 +142,31 @@ def review_star_prediction(review: DataFrame, rounds: int = 15, shrinkage: float
             .select("review_id", F.least(F.greatest(predicted, F.lit(1.0)), F.lit(5.0)).alias("predicted")))
 
 
-def review_sentiment_classifier(review: DataFrame, num_features: int = 1 << 18,
-                                reg_param: float = 0.01, max_iter: int = 50) -> DataFrame:
-    """Probability that a held-out review is positive, learned from text alone.
+def sentiment_examples(review: DataFrame) -> DataFrame:
+    """(review_id, text, label, is_test) of reviews with an id and stars other than 3.
+
+    Exact copies are collapsed and ids kept when unique. The label is 1 from 4 stars on. Every tenth by
+    review_id is held out.
+    """
+    examples = (unique_examples(review.where(F.col("stars") != 3), ["review_id", "stars"],
+                                keep=["stars", "text"])
+                .select("review_id", F.coalesce("text", F.lit("")).alias("text"),
+                        (F.col("stars") >= 4).cast("double").alias("label")))
+    return split_every_tenth(examples)
 
-    Examples are reviews with a review_id and stars other than 3 (exact
-    copies collapsed, ids kept when unique); stars >= 4 is positive. Every
-    tenth by review_id is held out. Text (NULL as '') is lower-cased and
-    split into words and word pairs, hashed, IDF-weighted and fed to a
+
+def fit_sentiment(train: DataFrame, num_features: int = 1 << 18, reg_param: float = 0.01, max_iter: int = 50):
+    """A text model of positive reviews, fitted to ``text`` and ``label``.
+
+    Text is lower-cased and split into words and word pairs, hashed, IDF-weighted and fed to a
     logistic regression, all as distributed Spark ML stages. The solver stops
     when it has converged, after ``max_iter`` iterations at the latest.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import HashingTF, IDF, NGram, RegexTokenizer, SQLTransformer
-    from pyspark.ml.functions import vector_to_array
 
-    examples = (unique_examples(review.where(F.col("stars") != 3), ["review_id", "stars"],
-                                keep=["stars", "text"])
-                .select("review_id", F.coalesce("text", F.lit("")).alias("text"),
-                        (F.col("stars") >= 4).cast("double").alias("label")))
-    examples = split_every_tenth(examples)
-    train = examples.where(~F.col("is_test"))
-    test = examples.where(F.col("is_test"))
-    pipeline = Pipeline(stages=[
+    return Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}']+", toLowercase=True),
         NGram(n=2, inputCol="words", outputCol="pairs"),
         SQLTransformer(statement="SELECT *, concat(words, pairs) AS terms FROM __THIS__"),
@@ -172,9 +174,62 @@ def review_sentiment_classifier(review: DataFrame, num_features: int = 1 << 18,
         IDF(inputCol="tf", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param,
                            maxIter=max_iter),
-    ])
-    model = pipeline.fit(train)
-    scored = model.transform(test)
-    probability = vector_to_array(F.col("probability")).getItem(1)
-    return scored.select("review_id", probability.alias("probability"),
-                         (probability >= 0.5).alias("positive"))
+    ]).fit(train)
+
+
+def positive_probability(model, texts: DataFrame) -> DataFrame:
+    """``texts`` with the ``probability`` that each text is positive, and the columns that the model adds."""
+    from pyspark.ml.functions import vector_to_array
+
+    return model.transform(texts).withColumn("probability", vector_to_array(F.col("probability")).getItem(1))
+
+
+def review_sentiment_classifier(review: DataFrame, num_features: int = 1 << 18,
+                                reg_param: float = 0.01, max_iter: int = 50) -> DataFrame:
+    """Probability that a held-out review is positive, learned from text alone."""
+    examples = sentiment_examples(review)
+    model = fit_sentiment(examples.where(~F.col("is_test")), num_features, reg_param, max_iter)
+    return (positive_probability(model, examples.where(F.col("is_test")))
+            .select("review_id", "probability", (F.col("probability") >= 0.5).alias("positive")))
+
+
+def business_sentiment_by_city(review: DataFrame, business: DataFrame) -> DataFrame:
+    """Share of each city's reviews whose text reads positive, beside the share with good stars.
+
+    The text model of ``fit_sentiment`` scores every review. Scores are summed per
+    business before they meet the cities, so a business with very many reviews is one row there.
+    """
+    model = fit_sentiment(sentiment_examples(review).where(~F.col("is_test")))
+    rows = review.where(F.col("business_id").isNotNull()).select("business_id", "stars", F.coalesce("text", F.lit("")).alias("text"))
+    clear = F.col("stars") != 3
+    sums = (positive_probability(model, rows).groupBy("business_id")
+            .agg(F.count(F.lit(1)).alias("reviews"), F.count(F.when(F.col("probability") >= 0.5, 1)).alias("positive"),
+                 F.count(F.when(clear, 1)).alias("clear"), F.count(F.when(clear & (F.col("stars") >= 4), 1)).alias("good")))
+    return (sums.join(business_cities(business), "business_id").groupBy("city")
+            .agg(F.sum("reviews").alias("reviews"), (F.sum("positive") / F.sum("reviews")).alias("positive_share"),
+                 F.try_divide(F.sum("good"), F.sum("clear")).alias("star_positive_share")))
+
+
+def recommend_businesses(review: DataFrame, top: int = 10, rounds: int = 15, shrinkage: float = 5.0) -> DataFrame:
+    """The ``top`` businesses for every reviewer among those that they haven't reviewed.
+
+    Learned from the training examples of ``review_star_prediction``. In its model a user's
+    offset is the same for all businesses, so everyone's best ones follow one ranking, less what the user
+    knows. The first ``top`` unknown places of a user who reviewed n businesses lie within the first
+    ``top`` + n. So only a user's own reviews are looked at, and no pair is scored that isn't returned.
+    ``predicted`` lies between 1 and 5.
+    """
+    examples = split_every_tenth(unique_examples(
+        review, ["review_id", "user_id", "business_id", "stars"], keep=["user_id", "business_id", "stars"]))
+    mean, businesses, users = fit_offsets(examples.where(~F.col("is_test")), rounds, shrinkage)
+    ranking = with_position(businesses.select("business_id", "b", (-F.col("b")).alias("worst")), ["worst", "business_id"], "place").drop("worst")
+    known = examples.where(~F.col("is_test")).select("user_id", "business_id").distinct()
+    known = (skew_join(known, ranking.select("business_id", "place"), "business_id")
+             .join(users.select("user_id", "n_u"), "user_id").where(F.col("place") <= top + F.col("n_u"))
+             .groupBy("user_id").agg(F.collect_set("place").alias("known")))
+    unknown = F.slice(F.array_except(F.sequence(F.lit(1), F.size("known") + top).cast("array<bigint>"), "known"), 1, top)
+    best = (users.join(known, "user_id", "left").withColumn("known", F.coalesce("known", F.array().cast("array<bigint>")))
+            .select("user_id", "u", F.posexplode(unknown).alias("at", "place")))
+    predicted = F.col("m") + F.col("b") + F.col("u")
+    return (skew_join(best, ranking, "place").crossJoin(F.broadcast(mean))
+            .select("user_id", (F.col("at") + 1).alias("rank"), "business_id", F.least(F.greatest(predicted, F.lit(1.0)), F.lit(5.0)).alias("predicted")))

@@ -8,10 +8,13 @@ a dashboard showing these marts displays.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import functions as X
+from .profiling import histogram
 
 
 def _crossjoin_all(frames):
@@ -275,3 +278,12 @@ def top_complimented_names(compliments: DataFrame, n: int = 10) -> DataFrame:
     agg = (compliments.where(F.col("user_name").isNotNull())
            .groupBy("user_name").agg(F.sum("compliment_count").alias("compliment_count")))
     return top_n(agg, [X.desc_nulls_last("compliment_count"), X.asc_nulls_last("user_name")], n)
+
+
+def dashboard_histograms(top_businesses: DataFrame, active_users: DataFrame, elite_users: DataFrame) -> DataFrame:
+    """The histograms of ratings and review counts that the dashboard draws, one row per chart and filled bin."""
+    charts = [("user_reviews", active_users, "review_count", 30), ("user_rating", active_users, "avg_rating", 20),
+              ("business_rating", top_businesses, "avg_review_rating", 20),
+              ("elite_reviews", elite_users, "review_count", 20), ("elite_rating", elite_users, "avg_rating", 15)]
+    parts = [histogram(rows, column, bins).select(F.lit(chart).alias("chart"), "*") for chart, rows, column, bins in charts]
+    return functools.reduce(DataFrame.unionByName, parts)

@@ -64,3 +64,36 @@ def business_activity_summary(review: DataFrame, tip: DataFrame) -> DataFrame:
                  F.coalesce(F.sum("compliments"), F.lit(0)).cast("long").alias("tip_compliments"),
                  F.min("date").alias("first_activity"),
                  F.max("date").alias("last_activity")))
+
+
+def tip_activity_by_month(tip: DataFrame, business: DataFrame) -> DataFrame:
+    """Tips and tip compliments per city and month, with the city's running total of tips.
+
+    Tips are reduced to one row per (business_id, month) before they meet the cities.
+    """
+    per_business = (tip.where(F.col("date").isNotNull() & F.col("business_id").isNotNull())
+                    .groupBy("business_id", F.trunc(F.col("date").cast("date"), "month").alias("month"))
+                    .agg(F.count(F.lit(1)).alias("n"), F.sum(F.coalesce("compliment_count", F.lit(0))).alias("compliments")))
+    per_city = (per_business.join(business_cities(business), "business_id")
+                .groupBy("city", "month").agg(F.sum("n").alias("tips"), F.sum("compliments").alias("tip_compliments")))
+    running = Window.partitionBy("city").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return per_city.withColumn("cumulative_tips", F.sum("tips").over(running))
+
+
+def reviewer_retention_cohorts(review: DataFrame) -> DataFrame:
+    """How many reviewers who started in a given year still write in each later year.
+
+    A reviewer's cohort is the year of the first review. Every cohort has a row for each year up to the
+    latest one of all reviews, also when nobody wrote. Reviews are reduced to each reviewer's years first.
+    """
+    active = (review.where(F.col("user_id").isNotNull() & F.col("date").isNotNull())
+              .groupBy("user_id").agg(F.collect_set(F.year("date")).alias("years"))
+              .select(F.array_min("years").alias("cohort_year"), F.explode("years").alias("year"))
+              .groupBy("cohort_year", "year").agg(F.count(F.lit(1)).alias("active_users")))
+    latest = F.broadcast(active.agg(F.max("year").alias("latest")))
+    cohorts = (active.where(F.col("year") == F.col("cohort_year")).crossJoin(latest)
+               .select("cohort_year", F.col("active_users").alias("cohort_users"), F.explode(F.sequence("cohort_year", "latest")).alias("year")))
+    return (cohorts.join(active, ["cohort_year", "year"], "left")
+            .select("cohort_year", (F.col("year") - F.col("cohort_year")).alias("years_since"), "cohort_users",
+                    F.coalesce("active_users", F.lit(0)).alias("active_users"),
+                    (F.coalesce("active_users", F.lit(0)) / F.col("cohort_users")).alias("retention")))

@@ -14,14 +14,18 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import business as B
+from ..operators import copies as C
+from ..operators import friends as FR
 from ..operators import models as M
+from ..operators import nearby as N
 from ..operators import profiling as P
 from ..operators import quality as Q
 from ..operators import rollups as D
 from ..operators import sketches as S
 from ..operators import trends as TR
 from ..operators import users as U
-from ..session import checkpoint_root, work_dir
+from ..operators import words as W
+from ..session import checkpoint_root, checkpointed, work_dir
 from ..sources import convert, ingest
 from ..sources.tables import SizedTables, table_path
 from ..streaming import jobs as streams
@@ -417,3 +421,61 @@ def stream_ingest_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 def delivery_validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines per entity and validation outcome of the delivered JSON lines."""
     return ingest.validation_summary(_tables(spark, tables_dir).raw_lines)
+
+
+# Networks, places and texts -----------------------------------------------------
+
+def user_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every user's influence through friends lists."""
+    return FR.user_influence(_tables(spark, tables_dir).users)
+
+
+def user_friend_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Friends of every user, and those among them who wrote reviews."""
+    t = _tables(spark, tables_dir)
+    return FR.user_friend_reach(t.users, t.review)
+
+
+def nearby_competition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rivals of every open business within 5 km."""
+    t = _tables(spark, tables_dir)
+    return N.nearby_competition(t.business, t.review)
+
+
+def copied_review_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews that different users posted with nearly the same text."""
+    return C.copied_review_groups(_tables(spark, tables_dir).review)
+
+
+def recommend_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten businesses for every reviewer."""
+    return M.recommend_businesses(_tables(spark, tables_dir).review)
+
+
+def business_sentiment_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of reviews per city that read positive."""
+    t = _tables(spark, tables_dir)
+    return M.business_sentiment_by_city(t.review, t.business)
+
+
+def telling_words_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of complaint and praise in each primary category."""
+    t = _tables(spark, tables_dir)
+    return W.telling_words_by_category(t.review, t.business)
+
+
+def reviewer_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviewers still active in the years after their first review."""
+    return TR.reviewer_retention_cohorts(_tables(spark, tables_dir).review)
+
+
+def tip_activity_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly tips per city."""
+    t = _tables(spark, tables_dir)
+    return TR.tip_activity_by_month(t.tip, t.business)
+
+
+def dashboard_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Histograms of the top businesses, active users and elite users; each mart is computed once."""
+    marts = [mart(spark, tables_dir).transform(checkpointed) for mart in (top_businesses_all_cities, user_engagement, elite_users)]
+    return D.dashboard_histograms(*marts)

@@ -250,7 +250,7 @@ def refresh_all(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame
     ``<out_dir>/marts``. Returns one row per stage and table: stage
     ('input', 'ingest', 'marts'), table, rows and status.
     """
-    from ..operators.merge import merge_entity_lines, merge_review_lines
+    from ..operators.merge import merge_profile_lines, merge_review_lines
 
     inputs = audit_inputs(spark, tables_dir).withColumn("stage", F.lit("input"))
     require_inputs(tables_dir)
@@ -262,9 +262,9 @@ def refresh_all(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame
         .write.mode("overwrite").parquet(merged_path)
     merged = spark.read.parquet(merged_path)
     current = {}
-    for name, entity, key in (("business", "business", "business_id"), ("users", "user", "user_id")):
+    for entity, (name, key) in ingest.PROFILES.items():
         path = os.path.join(out_dir, name)
-        merge_entity_lines(read_table(spark, table_path(tables_dir, name)), raw, entity, key).write.mode("overwrite").parquet(path)
+        merge_profile_lines(read_table(spark, table_path(tables_dir, name)), raw, entity, key).write.mode("overwrite").parquet(path)
         current[name] = spark.read.parquet(path)
 
     def count(path: str, name: str) -> DataFrame:

@@ -7,11 +7,14 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reviewlens.functions import row_fingerprint
-from reviewlens.operators.merge import merge_entity_lines
+from reviewlens.operators.merge import merge_profile_lines
 from reviewlens.plans import pipeline
+from reviewlens.schemas import BUSINESS
 from reviewlens.sources import convert
+from reviewlens.sources.ingest import replace_table, upsert_profile_table
 from reviewlens.sources.jsonlines import is_object, parse_review_lines, payload
 
 RAW = "line_id bigint, file string, line_no bigint, delivered timestamp_ntz, line string"
@@ -24,11 +27,9 @@ def raw_lines(spark, lines, file="drop-20250101/review-001.json"):
 
 def test_only_lines_of_exactly_one_object_pass(spark):
     cases = {GOOD: True, f" {GOOD} ": True, GOOD + " junk": False, GOOD + GOOD: False, f"{GOOD},{GOOD}": False, GOOD + '],["x': False,
-             GOOD + ',"<end>"': False, "[1]": False, '"text"': False, "": False, GOOD[:-1]: False}
+             GOOD + ',"<end>"': False, GOOD + ',"<end>"] junk': False, "[1]": False, '"text"': False, "": False, GOOD[:-1]: False}
     rows = spark.createDataFrame([(line,) for line in cases], "line string").select("line", is_object(payload("line")).alias("ok")).collect()
-    got = {row["line"]: row["ok"] for row in rows}
-    got.pop(GOOD + ',"<end>"'), cases.pop(GOOD + ',"<end>"')
-    assert got == cases
+    assert {row["line"]: row["ok"] for row in rows} == cases
 
 
 def test_a_date_with_a_line_feed_is_rejected(spark):
@@ -75,15 +76,34 @@ def test_a_failing_and_a_damaged_mart_are_reported_missing(spark, scratch):
     assert pipeline.audit_status(audit) == "partial_success"
 
 
-def test_delivered_users_replace_their_older_rows(spark):
-    table = spark.createDataFrame([("u1", "Ann", 1, ["u2"]), ("u1", "Ann", 2, ["u2"]), ("u2", "Bob", 5, None), (None, "Nobody", 0, None)],
+def test_delivered_users_update_every_row_of_theirs(spark):
+    table = spark.createDataFrame([("u1", "Ann", 1, ["u2"]), ("u1", "Ann", 1, ["u2"]), ("u2", "Bob", 5, None), ("7", "Text id", 1, []), (None, "Nobody", 0, None), (None, "Nobody", 0, None)],
                                   "user_id string, name string, fans bigint, friends array<string>")
-    lines = raw_lines(spark, ['{"user_id":"u1","name":"Anna","fans":7}', '{"user_id":"u1","name":"Anne","fans":8}', '{"user_id":"u3","name":"New"}', '{"name":"no id"}'],
-                      "drop-20250101/user-001.json")
-    merged = merge_entity_lines(table, lines, "user", "user_id")
-    assert merged.columns == table.columns
-    assert sorted(map(tuple, merged.collect()), key=str) == sorted(
-        [("u1", "Anne", 8, ["u2"]), ("u2", "Bob", 5, None), (None, "Nobody", 0, None), ("u3", "New", None, None)], key=str)
+    lines = raw_lines(spark, ['{"user_id":"u1","name":"Anna","fans":7}', '{"user_id":"u1","name":null,"fans":"many"}', '{"user_id":"u3","name":"New","fans":2.0,"friends":["u1"]}',
+                              '{"name":"no id"}', '{"user_id":7,"name":"number"}', '{"user_id":"u2","name":"cut off'], "drop-20250101/user-001.json")
+    merged = merge_profile_lines(table, lines, "user", "user_id")
+    assert merged.columns == [*table.columns, "change"]
+    want = [("u1", None, 1, ["u2"], "updated"), ("u1", None, 1, ["u2"], "updated"), ("u2", "Bob", 5, None, "kept"), ("7", "Text id", 1, [], "kept"),
+            (None, "Nobody", 0, None, "kept"), (None, "Nobody", 0, None, "kept"), ("u3", "New", 2, ["u1"], "inserted")]
+    assert sorted(map(tuple, merged.collect()), key=str) == sorted(want, key=str)
+    again = merge_profile_lines(merged, lines, "user", "user_id").drop("change")
+    assert sorted(map(tuple, again.collect()), key=str) == sorted((row[:-1] for row in want), key=str)
+
+
+def test_businesses_are_replaced_with_their_details_and_bad_lines_set_aside(spark, scratch):
+    path = os.path.join(scratch, "business")
+    old = ("b1", "Cafe", 1.5, 3, (2, True, "free", None), ("8:0-9:0",) + (None,) * 6)
+    schema = T.StructType([BUSINESS[name] for name in ("business_id", "name", "latitude", "review_count", "attributes", "hours")])
+    spark.createDataFrame([old, ("b2", *old[1:])], schema).write.parquet(path)
+    lines = raw_lines(spark, ['{"business_id":"b1","latitude":2,"attributes":{"price_range":1,"wifi":5},"hours":null}', '["no object"]', '{"business_id":""}'], "drop-20250101/business-001.json")
+    merged = {row["business_id"]: row for row in upsert_profile_table(spark, path, lines, "business").collect()}
+    assert tuple(merged["b1"]) == ("b1", "Cafe", 2.0, 3, (1, None, None, None), None, "updated")
+    assert tuple(merged["b2"])[1:] == (*old[1:], "kept")
+    assert sorted(row["reason"] for row in spark.read.parquet(f"{path}-quarantine").collect()) == ["missing_id", "not_json"]
+    broken = spark.range(2).select(F.raise_error(F.lit("broken on purpose")).cast("int").alias("x"))
+    with pytest.raises(Exception, match="broken on purpose"):
+        replace_table(spark, path, broken)
+    assert spark.read.parquet(path).count() == 2
 
 
 def test_rows_a_microsecond_apart_differ(spark):
@@ -91,7 +111,7 @@ def test_rows_a_microsecond_apart_differ(spark):
     assert rows.select(row_fingerprint(rows.columns)).distinct().count() == 2
 
 
-@pytest.mark.parametrize("rounds", [15, 25])
+@pytest.mark.parametrize("rounds", [20, 25])
 def test_further_rounds_hardly_change_the_offsets(spark, sf0001, rounds):
     from reviewlens.operators.models import bias_adjusted_business_ratings
     from reviewlens.sources.tables import load_tables

@@ -56,3 +56,28 @@ def test_city_and_user_rollups(spark):
     day = dt.datetime(2020, 1, 1)
     timeline = spark.createDataFrame([(day, 1, 5, 4.0), (day, 1, 7, 2.0), (None, 1, 1, 1.0)], "activity_date timestamp_ntz, user_count bigint, review_count bigint, avg_rating double")
     assert [tuple(row) for row in D.activity_over_time(timeline).collect()] == [(day, 2, 12, 3.0)]
+
+
+def test_charts_and_rankings_of_filtered_businesses(spark, top):
+    rows = lambda df: [tuple(row) for row in df.collect()]
+    assert sorted(rows(D.reviews_vs_rating(top)), key=str) == [("Attic", None, 20, 3.0), ("Cafe", "A", 50, 4.8), ("Deli", "A", 90, 4.2), ("Gym", "B", 70, 4.8)]
+    categories, cities = D.category_stats(top), D.city_stats(top)
+    assert rows(categories) == [("Food", 2, 4.5, 140), ("Sport", 1, 4.8, 70)]
+    assert rows(cities) == [("A", 2, 4.5, 140), ("B", 1, 4.8, 70)]
+    assert [row["category"] for row in D.top_categories_by_count(categories).collect()] == ["Food", "Sport"]
+    assert [row["category"] for row in D.top_categories_by_rating(categories, 1).collect()] == ["Sport"]
+    assert [row["city"] for row in D.top_cities_by_count(cities, 1).collect()] == ["A"]
+    assert [row["city"] for row in D.top_cities_by_rating(cities).collect()] == ["B", "A"]
+    volume = spark.createDataFrame([("A", 9, 100, 4.0)], "city string, businesses bigint, total_reviews bigint, avg_business_rating double")
+    assert rows(D.city_review_volume(volume)) == [("A", 100, 4.0)]
+
+
+def test_user_headlines_and_histograms(spark, top):
+    users = spark.createDataFrame([("u2", "Bo", 40, 4.0, 3, 2, 1), ("u1", "Al", 40, 2.0, 1, 1, 1), ("u3", "Cy", None, 3.0, 0, 0, 0), ("u4", "Di", 100, 5.0, 9, 9, 9)],
+                                  "user_id string, name string, review_count bigint, avg_rating double, useful_votes bigint, funny_votes bigint, cool_votes bigint")
+    assert tuple(D.user_kpis(users, users.where("avg_rating > 3")).first()) == (4, 2, 60.0, 3.5)
+    assert [row["name"] for row in D.top_elite_users(users, 3).collect()] == ["Di", "Al", "Bo"]
+    found = [tuple(row) for row in D.dashboard_histograms(top, users, users.where("name = 'Bo'")).collect()]
+    assert [row for row in found if row[0] == "user_reviews"] == [("user_reviews", 1, 40.0, 42.0, 2), ("user_reviews", 30, 98.0, 100.0, 1)]
+    assert [row for row in found if row[0].startswith("elite")] == [("elite_reviews", 1, 40.0, 40.0, 1), ("elite_rating", 1, 4.0, 4.0, 1)]
+    assert sum(row[4] for row in found if row[0] == "business_rating") == 4 and sum(row[4] for row in found if row[0] == "user_rating") == 4
