@@ -16,13 +16,10 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from reviewlens.llm.tables import class_sample
 
-LETTER = re.compile(r"[^\W\d_]")
 #: Left out before encoding: marks and digits, which say nothing of the language.
 NOISE = re.compile(r"[^\w\s]+|[\d_]+")
 #: Bytes encoded together, so that dictionaries also count in the middle of a long text.
 PIECE = 2048
-#: Texts of fewer bytes are encoded at a level that finds shorter matches.
-SHORT, SHORT_LEVEL = 256, 12
 #: The language of texts without a letter.
 UNKNOWN = "und"
 
@@ -31,18 +28,17 @@ def plain(text: str) -> bytes:
     return NOISE.sub("", text.lower()).encode("utf-8", "replace")
 
 
-def train_dictionaries(docs: DataFrame, *, text_col: str = "text", lang_col: str = "lang", texts: int = 256,
-                       characters: int = 400) -> dict[str, bytes]:
+def train_dictionaries(docs: DataFrame, *, text_col: str = "text", lang_col: str = "lang", texts: int = 256) -> dict[str, bytes]:
     """Dictionary content for each language, from a bounded sample of labelled texts.
 
-    At most ``texts`` different texts of each language give their first ``characters``
-    characters. Rows without text or language are left out.
+    At most ``texts`` different texts of each language are used, each of them whole. Rows without text or
+    language are left out.
     """
     rows = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(
         F.col(text_col).alias("text"), F.col(lang_col).alias("class"), F.xxhash64(text_col).alias("hash"))
     chosen = class_sample(rows, "class", "hash", texts)
     sample = (rows.join(F.broadcast(chosen), ["class", "hash"])
-              .select("class", "hash", F.substring("text", 1, characters).alias("text")).distinct().collect())
+              .select("class", "hash", "text").distinct().collect())
     found: dict[str, list[str]] = {}
     for row in sorted(sample, key=lambda row: (row["class"], row["hash"], row["text"])):
         found.setdefault(row["class"], []).append(row["text"])
@@ -55,24 +51,23 @@ class Sizes:
     def __init__(self, dictionaries: dict[str, bytes], level: int) -> None:
         import zstandard
 
-        def encoder(content: bytes, level: int) -> zstandard.ZstdCompressor:
+        def encoder(content: bytes) -> zstandard.ZstdCompressor:
             own = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             own.precompute_compress(level=level)
             return zstandard.ZstdCompressor(level=level, dict_data=own, write_content_size=False)
 
-        self.encoders, self.short = ({lang: encoder(content, k) for lang, content in sorted(dictionaries.items())} for k in (level, SHORT_LEVEL))
+        self.encoders = {lang: encoder(content) for lang, content in sorted(dictionaries.items())}
 
     def best(self, text: str) -> tuple[str, float]:
         """The language with the smallest size, and by what share it is below the next one's."""
         data = plain(text)
         pieces = [data[at:at + PIECE] for at in range(0, len(data), PIECE)]
-        encoders = self.short if len(data) < SHORT else self.encoders
-        sizes = sorted((sum(len(encoder.compress(piece)) for piece in pieces), lang) for lang, encoder in encoders.items())
+        sizes = sorted((sum(len(encoder.compress(piece)) for piece in pieces), lang) for lang, encoder in self.encoders.items())
         return sizes[0][1], 1.0 - sizes[0][0] / sizes[1][0] if len(sizes) > 1 else 1.0
 
 
 def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], *, keep: list[str] | None = None, text_col: str = "text",
-                      least_margin: float = 0.005, level: int = 5) -> DataFrame:
+                      least_margin: float = 0.005, level: int = 9) -> DataFrame:
     """Language of every row of ``docs``.
 
     Returns the columns ``keep`` (all if None) in a struct ``row``, ``lang_pred``, ``score`` (by what
@@ -86,7 +81,7 @@ def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], *, keep:
         sizes = Sizes(shared.value, level)
         for batch in batches:
             texts = batch.column(1) if keep is not None else batch.column(0).field(text_col)
-            found = [sizes.best(text) if text and sizes.encoders and LETTER.search(text) else (UNKNOWN, 0.0)
+            found = [sizes.best(text) if text and sizes.encoders and any(map(str.isalpha, text)) else (UNKNOWN, 0.0)
                      for text in texts.to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([lang for lang, _ in found], pa.string()), pa.array([score for _, score in found], pa.float64())],

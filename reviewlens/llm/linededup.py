@@ -1,13 +1,13 @@
 """Removing runs of lines and sentences that stood in the corpus before, by winnowing.
 
 A text is split into units: its lines, and these into sentences. From every unit on, a
-window takes the fewest units that hold ``min_chars`` characters, and each also comes in
-longer forms, with the short units after it that would not fill a window of their own.
-Every repeated run is a union of such windows, so it is found in full, also in the middle
-of a line. The smallest unit hash of a window is its fingerprint; fingerprint and content
-together tell equal windows. Most windows stand once: counting contents alone sorts those
-out before places are compared. Every later copy of a run goes; the first copy of each
-unit stays.
+window takes the fewest units that hold ``min_chars`` characters. The smallest unit hash of
+a window is its fingerprint. Equal windows have equal fingerprints at the same place, so only these minima
+are stored and compared at first, and most of them stand once in the corpus. Around those that
+stand again, matches are extended to both sides: to all windows with that minimum, and beyond
+them over the short units that would not fill a window of their own. Every repeated run is a
+union of such matches, so it is found in full, also in the middle of a line. Every later copy of a run
+goes; the first copy of each unit stays.
 """
 
 from __future__ import annotations
@@ -41,37 +41,52 @@ def window_end(n: int) -> str:
         s -> s.end) END"""
 
 
-#: Windows from unit k on: they end at ends[k], or later but before the next unit's window does.
-WINDOWS = """
-flatten(transform(sequence(0, size(ends) - 1), k -> CASE WHEN ends[k] = size(ends) THEN array() ELSE
-  transform(sequence(ends[k], greatest(ends[k], coalesce(get(ends, k + 1), size(ends)) - 1)), e -> CASE WHEN e = k
-    THEN named_struct('start', units[k].at, 'end', units[k].at, 'fingerprint', units[k].hash, 'content', xxhash64(0L, units[k].hash))
-    ELSE named_struct('start', units[k].at, 'end', units[e].at,
-      'fingerprint', aggregate(sequence(k + 1, e), units[k].hash, (low, j) -> least(low, units[j].hash)),
-      'content', aggregate(sequence(k, e), 0L, (content, j) -> xxhash64(content, units[j].hash))) END) END))
+#: The unit with the smallest hash in the window from unit k on.
+LOWEST = """
+aggregate(sequence(k, ends[k]), k, (low, j) -> CASE WHEN get(units, j).hash < get(units, low).hash THEN j ELSE low END)
+"""
+#: Each minimum once, with the first and last unit whose window it serves.
+MINIMA = """
+transform(starts, (k, i) -> named_struct('fingerprint', units[lows[k]].hash, 'since', k, 'until', coalesce(get(starts, i + 1), size(lows)) - 1))
+"""
+#: Matches around the minima in ``again``: windows from unit k to ends[k], or further but not as far as the next unit's window.
+#: A minimum serves the windows from neighbouring units, ``since`` to ``until``.
+MATCHES = """
+flatten(transform(flatten(transform(again, run -> sequence(run.since, run.until))), k ->
+  transform(sequence(ends[k], greatest(ends[k], coalesce(get(ends, k + 1), size(units)) - 1)), e ->
+    named_struct('start', units[k].at, 'end', units[e].at, 'content', CASE WHEN e = k THEN units[k].hash
+      ELSE aggregate(sequence(k, e), 0L, (content, j) -> xxhash64(content, get(units, j).hash)) END))))
 """
 
 
-def text_windows(docs: DataFrame, min_chars: int) -> DataFrame:
-    """(id, hash, start, end, fingerprint, content) of every window; ``start`` and ``end`` are unit numbers from 0."""
+def text_minima(docs: DataFrame, min_chars: int) -> DataFrame:
+    """(id, hash, units, ends, lows, starts) of each text.
+
+    These are its filled units, the last unit and the minimum of the window from each unit on, and the units
+    from which on the minimum is another one than before.
+    """
     filled = F.filter(F.transform(units(F.col("text")), lambda unit, i: F.struct(
         i.alias("at"), F.xxhash64(F.trim(unit["part"])).alias("hash"), F.length(F.trim(unit["part"])).alias("size"))),
         lambda unit: unit["size"] > 0)
     return (docs.where(F.col("text").rlike("[^ \n]")).select("id", "hash", filled.alias("units"))
-            .select("id", "hash", "units", F.expr(f"transform(sequence(0, size(units) - 1), k -> {window_end(int(min_chars))})").alias("ends"))
-            .select("id", "hash", F.explode(F.expr(WINDOWS)).alias("window"))
-            .select("id", "hash", "window.*"))
+            .select("*", F.expr(f"filter(transform(sequence(0, size(units) - 1), k -> {window_end(int(min_chars))}), e -> e < size(units))").alias("ends"))
+            .select("*", F.expr(f"CASE WHEN size(ends) > 0 THEN transform(sequence(0, size(ends) - 1), k -> {LOWEST}) ELSE array() END").alias("lows"))
+            .select("*", F.expr("CASE WHEN size(lows) > 0 THEN filter(sequence(0, size(lows) - 1), k -> k = 0 OR lows[k] <> get(lows, k - 1)) ELSE array() END").alias("starts")))
 
 
 def repeated_units(docs: DataFrame, min_chars: int) -> DataFrame:
     """(id, hash, cut): the numbers of each document's units that lie in a run with an earlier copy."""
-    windows = stored(text_windows(docs, min_chars), "windows")
-    again = stored(windows.groupBy("content").count().where(F.col("count") > 1).select("content"), "repeated-contents")
-    windows = stored(windows.join(again, "content"), "repeated-windows")
+    texts = stored(text_minima(docs, min_chars), "text-minima")
+    minima = texts.select("id", "hash", F.explode(F.expr(MINIMA)).alias("low")).select("id", "hash", "low.*")
+    shared = stored(minima.groupBy("fingerprint").count().where(F.col("count") > 1).select("fingerprint"), "shared-fingerprints")
+    again = (minima.join(shared, "fingerprint").groupBy(F.col("id").alias("in_id"), F.col("hash").alias("in_hash"))
+             .agg(F.collect_list(F.struct("since", "until")).alias("again")))
+    matches = stored(texts.join(again, texts["id"].eqNullSafe(again["in_id"]) & (texts["hash"] == again["in_hash"]))
+                     .select("id", "hash", F.explode(F.expr(MATCHES)).alias("match")).select("id", "hash", "match.*"), "matches")
     place = F.struct("id", "hash", "start", "end")
-    first = stored(windows.groupBy("fingerprint", "content").agg(F.min(place).alias("first")), "first-windows")
+    first = stored(matches.groupBy("content").agg(F.min(place).alias("first"), F.count("*").alias("n")).where(F.col("n") > 1).drop("n"), "first-matches")
     same = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("hash") == F.col("first.hash"))
-    return (windows.join(first, ["fingerprint", "content"])
+    return (matches.join(first, "content")
             .where(F.when(same, F.col("start") > F.col("first.end")).otherwise(place > F.col("first")))
             .select("id", "hash", F.explode(F.sequence("start", "end")).alias("unit"))
             .groupBy("id", "hash").agg(F.collect_set("unit").alias("cut")))

@@ -51,7 +51,8 @@ class WordIds(dict):
     def parts(word: str) -> tuple[str, str]:
         """A word's form that many words share, and the mark after it."""
         word = word.lower() if word.isascii() and "<" not in word else word  # special tokens keep their case
-        return (word[:-1], word[-1]) if word[-1] in ".," and word[-2:-1].isalnum() else (word, "")
+        # The lower case of İ ends in a combining dot, which the tokenizer joins to a mark after it.
+        return (word[:-1], word[-1]) if word[-1] in ".," and word[-2:-1].isalnum() and word[-2] != "İ" else (word, "")
 
     def learn(self, words: list[str]) -> None:
         """Encode words of letters alone in one text, and cut its ids where words end; the others each by themselves."""

@@ -70,12 +70,11 @@ def train(texts: list[str], toxic: np.ndarray, weight: np.ndarray, *, steps: int
 
 
 def train_on_labels(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
-                    label_col: str = "toxic", per_class: int = 4000, longest: int = 20_000) -> SentenceModel:
+                    label_col: str = "toxic", per_class: int = 4000) -> SentenceModel:
     """Train on a bounded sample of the labelled documents.
 
     ``labels`` has the ids and a label of 0 or 1; rows with nulls are left out. The
-    sample holds at most ``per_class`` documents of each label, of at most ``longest``
-    characters. It is weighted back to the shares of the labels. Without any
+    sample holds at most ``per_class`` whole documents of each label. It is weighted back to the shares of the labels. Without any
     labelled document the model gives every text a probability near 0.
     """
     rows = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).select(
@@ -84,7 +83,7 @@ def train_on_labels(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id
     chosen = (rows.join(F.broadcast(class_sample(rows, "label", "hash", per_class).withColumnRenamed("class", "label")), ["label", "hash"])
               .select("id", "label").dropDuplicates(["id"]))
     sample = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-              .where(F.col("text").isNotNull() & (F.length("text") <= longest))
+              .where(F.col("text").isNotNull())
               .join(F.broadcast(chosen), "id").select("label", "text").toArrow())
     toxic = np.array(sample.column("label").to_pylist(), int)
     held = np.bincount(toxic, minlength=2)

@@ -221,15 +221,17 @@ def recommend_businesses(review: DataFrame, top: int = 10, rounds: int = 15, shr
     """
     examples = split_every_tenth(unique_examples(
         review, ["review_id", "user_id", "business_id", "stars"], keep=["user_id", "business_id", "stars"]))
-    mean, businesses, users = fit_offsets(examples.where(~F.col("is_test")), rounds, shrinkage)
+    train = examples.where(~F.col("is_test")).transform(checkpointed)
+    mean, businesses, users = fit_offsets(train, rounds, shrinkage)
+    users = users.transform(checkpointed)  # read several times; the rounds run once
     ranking = with_position(businesses.select("business_id", "b", (-F.col("b")).alias("worst")), ["worst", "business_id"], "place").drop("worst")
-    known = examples.where(~F.col("is_test")).select("user_id", "business_id").distinct()
+    known = train.select("user_id", "business_id").distinct()
     known = (skew_join(known, ranking.select("business_id", "place"), "business_id")
              .join(users.select("user_id", "n_u"), "user_id").where(F.col("place") <= top + F.col("n_u"))
              .groupBy("user_id").agg(F.collect_set("place").alias("known")))
     unknown = F.slice(F.array_except(F.sequence(F.lit(1), F.size("known") + top).cast("array<bigint>"), "known"), 1, top)
     best = (users.join(known, "user_id", "left").withColumn("known", F.coalesce("known", F.array().cast("array<bigint>")))
-            .select("user_id", "u", F.posexplode(unknown).alias("at", "place")))
+            .select("user_id", "u", F.posexplode(unknown).alias("at", "place")).transform(checkpointed))
     predicted = F.col("m") + F.col("b") + F.col("u")
     return (skew_join(best, ranking, "place").crossJoin(F.broadcast(mean))
             .select("user_id", (F.col("at") + 1).alias("rank"), "business_id", F.least(F.greatest(predicted, F.lit(1.0)), F.lit(5.0)).alias("predicted")))

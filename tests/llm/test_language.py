@@ -22,7 +22,7 @@ def test_held_out_accuracy_and_odd_texts(spark):
     dictionaries = language.train_dictionaries(train)
     assert sorted(dictionaries) == ["aa", "bb"]
     held = [(k, text(lang, 1000 + k, 4 + k)) for k, lang in enumerate(["aa", "bb"] * 50)]
-    odd = [(900, None), (901, ""), (902, "12 + 34!"), (903, text("bb", 7, 20_000)), (903, text("bb", 7, 20_000))]
+    odd = [(900, None), (901, ""), (902, "12 + 34! ½ ²"), (903, text("bb", 7, 20_000)), (903, text("bb", 7, 20_000))]
     found = language.identify_language(documents(spark, held + odd).withColumn("score", F.lit("clash")), dictionaries).select("row.doc_id", "lang_pred", "score", "accepted").collect()
     assert len(found) == 105
     right = sum(row.lang_pred == ["aa", "bb"][row.doc_id % 2] for row in found if row.doc_id < 900)

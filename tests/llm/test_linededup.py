@@ -48,3 +48,14 @@ def test_cuts_passages_inside_longer_lines(spark):
     rows = linededup.remove_repeated_lines(documents(spark, texts)).select("row.doc_id", "text", "removed_lines").collect()
     assert {row.doc_id: (row.text, row.removed_lines) for row in rows} == {
         0: (texts[0], 0), 1: ("Another start? Another end.\nlast line", 1), 2: ("\nOnly here.", 1), 3: (texts[3], 0)}
+
+
+def test_sentences_inside_lines_equal_comparing_all_runs(spark):
+    """Each sentence on a line of its own is cut in the same places as within longer lines."""
+    rng = random.Random(9)
+    pool = [f"{prose(k, n).translate(str.maketrans('', '', '.,' + chr(10))).strip()}." for k, n in enumerate([1, 1, 2, 2, 3, 4, 6, 9, 15])]
+    docs = [[rng.choices(pool, k=rng.randrange(1, 6)) for _ in range(rng.randrange(1, 4))] for _ in range(120)]
+    found = linededup.remove_repeated_lines(documents(spark, ["\n".join(" ".join(line) for line in lines) for lines in docs]), min_chars=30)
+    apart = plain(["\n".join(sentence for line in lines for sentence in line) for lines in docs], 30)
+    for row in found.select("row.doc_id", "text").collect():
+        assert row.text.split() == apart[row.doc_id].split()

@@ -15,7 +15,7 @@ def test_round_trip(spark):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(JSON)
-    special = ["a<|endoftext|>b", "<|ENDOFTEXT|> <|endoftext|>, <|endoftext|>"]
+    special = ["a<|endoftext|>b", "<|ENDOFTEXT|> <|endoftext|>, <|endoftext|>", "Aİ. aİ, İ. İi."]
     texts = [*ODD, *ODD[:3], *special, *(prose(k, 40 * k) for k in range(1, 9))]
     docs = documents(spark, texts).withColumn("length", F.lit("clash"))
     rows = packing.pack_documents(docs, JSON, max_length=256).collect()
