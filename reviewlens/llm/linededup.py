@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from reviewlens.llm.tables import stored
 
-#: Between two sentences of a line; blanks there belong to the second.
-SENTENCE_END = r"""(?= +[^ ])(?<=[.!?…]["'”’»)\]]{0,2})|(?<=[。！？])(?= *[^ ])"""
+#: The end of a sentence within a line; blanks after it belong to the next one.
+SENTENCE_END = r"""[.!?…]["'”’»)\]]{0,2}(?= +[^ ])|[。！？](?= *[^ ])"""
 
 #: Units looked at one by one before a window's end is searched for in all that could fill it.
 STEPS = 5
@@ -27,12 +27,12 @@ STEPS = 5
 def units(text: Column) -> Column:
     """The sentences of every line as (line, part); joined, the parts of a line give the line."""
     return F.flatten(F.transform(F.split(text, "\n"), lambda line, i: F.transform(
-        F.split(line, SENTENCE_END), lambda part: F.struct(i.alias("line"), part.alias("part")))))
+        F.split(F.regexp_replace(line, SENTENCE_END, "$0\n"), "\n"), lambda part: F.struct(i.alias("line"), part.alias("part")))))
 
 
 def window_end(n: int) -> str:
     """SQL for the first unit from k on at which ``n`` characters are reached; the number of units if none is."""
-    sums = [" + ".join(f"get(units, k + {i}).size" for i in range(step + 1)) for step in range(STEPS)]
+    sums = [" + ".join(f"get(sizes, k + {i})" for i in range(step + 1)) for step in range(STEPS)]
     near = " ".join(f"WHEN {chars} >= {n} THEN k + {step}" for step, chars in enumerate(sums))
     return f"""CASE {near} ELSE aggregate(
         sequence(k, least(k + {n}, size(units)) - 1), named_struct('chars', 0, 'end', size(units)),
@@ -69,8 +69,9 @@ def text_minima(docs: DataFrame, min_chars: int) -> DataFrame:
         i.alias("at"), F.xxhash64(F.trim(unit["part"])).alias("hash"), F.length(F.trim(unit["part"])).alias("size"))),
         lambda unit: unit["size"] > 0)
     return (docs.where(F.col("text").rlike("[^ \n]")).select("id", "hash", filled.alias("units"))
+            .select("*", F.transform("units", lambda unit: unit["size"]).alias("sizes"))
             .select("*", F.expr(f"filter(transform(sequence(0, size(units) - 1), k -> {window_end(int(min_chars))}), e -> e < size(units))").alias("ends"))
-            .select("*", F.expr(f"CASE WHEN size(ends) > 0 THEN transform(sequence(0, size(ends) - 1), k -> {LOWEST}) ELSE array() END").alias("lows"))
+            .drop("sizes").select("*", F.expr(f"CASE WHEN size(ends) > 0 THEN transform(sequence(0, size(ends) - 1), k -> {LOWEST}) ELSE array() END").alias("lows"))
             .select("*", F.expr("CASE WHEN size(lows) > 0 THEN filter(sequence(0, size(lows) - 1), k -> k = 0 OR lows[k] <> get(lows, k - 1)) ELSE array() END").alias("starts")))
 
 
