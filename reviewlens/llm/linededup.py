@@ -12,22 +12,34 @@ goes; the first copy of each unit stays.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.llm.tables import stored
 
 #: The end of a sentence within a line; blanks after it belong to the next one.
-SENTENCE_END = r"""[.!?…]["'”’»)\]]{0,2}(?= +[^ ])|[。！？](?= *[^ ])"""
+SENTENCE_END = r"""[.!?]["'”’»)\]]{0,2}(?= +[^ \n])"""
+#: Further marks that end sentences, and the pattern with all of them, which takes three times as long to search for.
+FURTHER_MARKS = "…。！？"
+ANY_SENTENCE_END = r"""[.!?…]["'”’»)\]]{0,2}(?= +[^ \n])|[。！？](?= *[^ \n])"""
+
+#: Units added up one by one before a window's end is searched for in all that could fill it.
+STEPS = 12
 
-#: Units looked at one by one before a window's end is searched for in all that could fill it.
-STEPS = 5
+
+def sentences(text: Column) -> Column:
+    """The parts of ``text`` between line breaks and ends of sentences."""
+    further = reduce(or_, (F.contains(text, F.lit(mark)) for mark in FURTHER_MARKS))
+    return F.split(F.when(further, F.regexp_replace(text, ANY_SENTENCE_END, "$0\n")).otherwise(F.regexp_replace(text, SENTENCE_END, "$0\n")), "\n")
 
 
 def units(text: Column) -> Column:
-    """The sentences of every line as (line, part); joined, the parts of a line give the line."""
+    """The sentences of ``text`` as (line, part); joined, the parts of a line give the line."""
     return F.flatten(F.transform(F.split(text, "\n"), lambda line, i: F.transform(
-        F.split(F.regexp_replace(line, SENTENCE_END, "$0\n"), "\n"), lambda part: F.struct(i.alias("line"), part.alias("part")))))
+        sentences(line), lambda part: F.struct(i.alias("line"), part.alias("part")))))
 
 
 def window_end(n: int) -> str:
@@ -35,44 +47,49 @@ def window_end(n: int) -> str:
     sums = [" + ".join(f"get(sizes, k + {i})" for i in range(step + 1)) for step in range(STEPS)]
     near = " ".join(f"WHEN {chars} >= {n} THEN k + {step}" for step, chars in enumerate(sums))
     return f"""CASE {near} ELSE aggregate(
-        sequence(k, least(k + {n}, size(units)) - 1), named_struct('chars', 0, 'end', size(units)),
+        sequence(k, least(k + {n}, size(sizes)) - 1), named_struct('chars', 0, 'end', size(sizes)),
         (s, j) -> CASE WHEN s.chars >= {n} THEN s ELSE named_struct(
-          'chars', s.chars + get(units, j).size, 'end', CASE WHEN s.chars + get(units, j).size >= {n} THEN j ELSE s.end END) END,
+          'chars', s.chars + get(sizes, j), 'end', CASE WHEN s.chars + get(sizes, j) >= {n} THEN j ELSE s.end END) END,
         s -> s.end) END"""
 
 
-#: The unit with the smallest hash in the window from unit k on.
-LOWEST = """
-aggregate(sequence(k, ends[k]), k, (low, j) -> CASE WHEN get(units, j).hash < get(units, low).hash THEN j ELSE low END)
+#: The smallest hash in the window from each unit on.
+LOWS = """
+transform(ends, (e, k) -> CASE e - k WHEN 0 THEN get(hashes, k) WHEN 1 THEN least(get(hashes, k), get(hashes, e))
+  ELSE array_min(slice(hashes, k + 1, e - k + 1)) END)
+"""
+#: The units from which on the minimum is another unit than before: its hash differs, or the one before has left the window.
+STARTS = """
+filter(transform(lows, (low, k) -> CASE WHEN k = 0 OR low <> get(lows, k - 1) OR low = get(hashes, k - 1) THEN k END), k -> k IS NOT NULL)
 """
 #: Each minimum once, with the first and last unit whose window it serves.
 MINIMA = """
-transform(starts, (k, i) -> named_struct('fingerprint', units[lows[k]].hash, 'since', k, 'until', coalesce(get(starts, i + 1), size(lows)) - 1))
+transform(starts, (k, i) -> named_struct('fingerprint', lows[k], 'since', k, 'until', coalesce(get(starts, i + 1), size(lows)) - 1))
 """
 #: Matches around the minima in ``again``: windows from unit k to ends[k], or further but not as far as the next unit's window.
 #: A minimum serves the windows from neighbouring units, ``since`` to ``until``.
 MATCHES = """
 flatten(transform(flatten(transform(again, run -> sequence(run.since, run.until))), k ->
-  transform(sequence(ends[k], greatest(ends[k], coalesce(get(ends, k + 1), size(units)) - 1)), e ->
-    named_struct('start', units[k].at, 'end', units[e].at, 'content', CASE WHEN e = k THEN units[k].hash
-      ELSE aggregate(sequence(k, e), 0L, (content, j) -> xxhash64(content, get(units, j).hash)) END))))
+  transform(sequence(ends[k], greatest(ends[k], coalesce(get(ends, k + 1), size(hashes)) - 1)), e ->
+    named_struct('start', places[k], 'end', places[e], 'content', CASE WHEN e = k THEN hashes[k]
+      ELSE aggregate(sequence(k, e), 0L, (content, j) -> xxhash64(content, get(hashes, j))) END))))
 """
 
 
 def text_minima(docs: DataFrame, min_chars: int) -> DataFrame:
-    """(id, hash, units, ends, lows, starts) of each text.
+    """(id, hash, places, hashes, ends, lows, starts) of each text.
 
-    These are its filled units, the last unit and the minimum of the window from each unit on, and the units
-    from which on the minimum is another one than before.
+    These are the places of its filled units among all and their hashes, the last unit and the smallest hash of the
+    window from each unit on, and the units from which on the minimum is another one than before.
     """
-    filled = F.filter(F.transform(units(F.col("text")), lambda unit, i: F.struct(
-        i.alias("at"), F.xxhash64(F.trim(unit["part"])).alias("hash"), F.length(F.trim(unit["part"])).alias("size"))),
-        lambda unit: unit["size"] > 0)
-    return (docs.where(F.col("text").rlike("[^ \n]")).select("id", "hash", filled.alias("units"))
-            .select("*", F.transform("units", lambda unit: unit["size"]).alias("sizes"))
-            .select("*", F.expr(f"filter(transform(sequence(0, size(units) - 1), k -> {window_end(int(min_chars))}), e -> e < size(units))").alias("ends"))
-            .drop("sizes").select("*", F.expr(f"CASE WHEN size(ends) > 0 THEN transform(sequence(0, size(ends) - 1), k -> {LOWEST}) ELSE array() END").alias("lows"))
-            .select("*", F.expr("CASE WHEN size(lows) > 0 THEN filter(sequence(0, size(lows) - 1), k -> k = 0 OR lows[k] <> get(lows, k - 1)) ELSE array() END").alias("starts")))
+    return (docs.where(F.col("text").rlike("[^ \n]")).select("id", "hash", sentences(F.col("text")).alias("parts"))
+            .select("id", "hash", F.transform("parts", lambda part: F.trim(part)).alias("parts"))
+            .select("id", "hash", F.filter(F.transform("parts", lambda part, i: F.when(part != "", i)), F.isnotnull).alias("places"),
+                    F.filter("parts", lambda part: part != "").alias("parts"))
+            .select("id", "hash", "places", F.transform("parts", lambda part: F.xxhash64(part)).alias("hashes"), F.transform("parts", F.length).alias("sizes"))
+            .select("id", "hash", "places", "hashes", F.expr(
+                f"filter(transform(sequence(0, size(sizes) - 1), k -> {window_end(int(min_chars))}), e -> e < size(sizes))").alias("ends"))
+            .select("*", F.expr(LOWS).alias("lows")).select("*", F.expr(STARTS).alias("starts")))
 
 
 def repeated_units(docs: DataFrame, min_chars: int) -> DataFrame:
