@@ -1,7 +1,9 @@
 """Turns raw documents into packed training sequences.
 
 ``run(spark, tables_dir)`` applies the stages in order. Each takes the documents that
-the one before it kept, written as Parquet and read again.
+the one before it kept, written as Parquet and read again. The first stage drops documents with a
+null text or without a letter, since they have no language. A text that line dedup empties stays
+as an empty document and becomes a sequence that holds the end token alone.
 """
 
 from __future__ import annotations
@@ -57,8 +59,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The packed sequences of ``documents``."""
+    """The packed sequences of ``documents``, stored in one folder for each length so that a batch reads a single one."""
     docs = read_table(spark, tables_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+        docs = stored(stage(spark, docs, tables_dir), name.replace(" ", "-"), ("length",) if stage is pack else ())
     return docs
