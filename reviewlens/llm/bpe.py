@@ -3,8 +3,9 @@
 Each task splits its texts into words and encodes the distinct ones in an
 embedded DuckDB. A table holds one row for each word, position and token. A
 recursive query joins neighbouring tokens to the merge table and contracts the leftmost
-pair of lowest rank in every word, until no pair of any word can merge.
-Decoding joins the ids to the vocabulary and puts their bytes together in order.
+pair of lowest rank in every word, until no pair of any word can merge. In long words it
+contracts many places of that pair at once. Decoding joins the ids to the vocabulary and puts their bytes
+together in order.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ GROUP, WORDS = 1024, 100_000
 UNEVEN = r"[\s\x0B\x1C-\x1F\x{85}\p{Z}] |\x00"
 #: Words longer than this are encoded in a query of their own.
 LONG = 64
+#: Ids decoded in one query.
+DECODED = 1 << 20
 
 MERGES = """
 CREATE TABLE merges AS
@@ -55,11 +58,46 @@ FROM state JOIN (SELECT word, max(turn) AS turn FROM state GROUP BY word) USING
 GROUP BY word ORDER BY word
 """
 
-DECODE = """
-SELECT word, list(hex(bytes) ORDER BY pos).array_to_string('') AS bytes
-FROM tokens LEFT JOIN vocabulary USING (token) GROUP BY word ORDER BY word
+#: Encodes one long word and keeps only its newest tokens. A turn contracts the places of the lowest pair from left to
+#: right, up to the first where a pair of lower rank arises: that one is next. Contracted tokens stay as NULL.
+ENCODE_LONG = """
+WITH RECURSIVE state(pos, token, following, merged) USING KEY (pos) AS (
+  SELECT here.pos, here.token, here.pos + 1, merged
+  FROM start here LEFT JOIN start beside ON beside.pos = here.pos + 1 LEFT JOIN merges ON l = here.token AND r = beside.token
+  UNION
+  SELECT * FROM (
+    WITH lowest AS (
+      SELECT pos, token, following, merged FROM recurring.state WHERE merged = (SELECT min(merged) FROM recurring.state)),
+    runs AS (
+      SELECT *, sum(fresh) OVER (ORDER BY pos) AS run
+      FROM (SELECT *, (lag(following) OVER (ORDER BY pos) IS DISTINCT FROM pos)::INT AS fresh FROM lowest)),
+    places AS (
+      SELECT pos, following, merged FROM (SELECT *, row_number() OVER (PARTITION BY run ORDER BY pos) AS nth FROM runs) WHERE nth % 2 = 1),
+    pairs AS (
+      SELECT places.pos, places.merged AS token, places.following AS gone, second.following AS following,
+             lag(second.following) OVER (ORDER BY places.pos) IS NOT DISTINCT FROM places.pos AS joined
+      FROM places JOIN recurring.state second ON second.pos = places.following),
+    sides AS (
+      SELECT pairs.*, ahead.token AS ahead, behind.pos AS behind, behind.token AS behind_token
+      FROM pairs LEFT JOIN recurring.state ahead ON ahead.pos = pairs.following
+      LEFT JOIN recurring.state behind ON behind.following = pairs.pos),
+    ranked AS (
+      SELECT sides.*, forward.merged AS forward, back.merged AS back
+      FROM sides LEFT JOIN merges forward ON forward.l = sides.token AND forward.r = ahead
+      LEFT JOIN merges back ON back.r = sides.token AND back.l = CASE WHEN joined THEN sides.token ELSE behind_token END),
+    taken AS (
+      SELECT * FROM ranked
+      WHERE pos <= (SELECT coalesce(min(pos) FILTER (least(forward, back) < token), 2147483647) FROM ranked)),
+    beside AS (
+      SELECT *, lead(joined) OVER (ORDER BY pos) AS meets, lead(back) OVER (ORDER BY pos) AS meeting FROM taken)
+    SELECT pos, token, following, CASE WHEN meets THEN meeting ELSE forward END FROM beside
+    UNION ALL SELECT gone, NULL, NULL, NULL FROM taken
+    UNION ALL SELECT behind, behind_token, pos, back FROM taken WHERE behind IS NOT NULL AND NOT joined))
+SELECT token FROM state WHERE token IS NOT NULL ORDER BY pos
 """
 
+DECODE = "SELECT bytes FROM tokens JOIN vocabulary USING (token) ORDER BY pos"
+
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
     """Token bytes and ranks from the content of a .tiktoken file."""
@@ -91,8 +129,11 @@ class Codec:
         found = {word: np.int32(self.ranks[word]).tobytes() for word in words if word in self.ranks}
         rest = sorted((word for word in words if word not in found), key=len)
         short = sum(len(word) <= LONG for word in rest)
-        groups = [rest[at:min(at + WORDS, short)] for at in range(0, short, WORDS)] + [[word] for word in rest[short:]]
-        for group in groups:
+        for word in rest[short:]:
+            self.db.register("start", self.rows(np.array([len(word)]), self.bytes[np.frombuffer(word, np.uint8)]))
+            found[word] = self.db.sql(ENCODE_LONG).to_arrow_table().column("token").to_numpy().astype(np.int32).tobytes()
+        for at in range(0, short, WORDS):
+            group = rest[at:min(at + WORDS, short)]
             lengths = np.fromiter(map(len, group), np.int64, len(group))
             self.db.register("start", self.rows(lengths, self.bytes[np.frombuffer(b"".join(group), np.uint8)]))
             ids = self.db.sql(ENCODE).to_arrow_table().column("ids").combine_chunks()
@@ -100,17 +141,23 @@ class Codec:
             found.update((word, data[start:end]) for word, start, end in zip(group, [0, *ends[:-1].tolist()], ends.tolist(), strict=True))
         return [found[word] for word in words]
 
-    def decode(self, ids: list[bytes]) -> list[bytes]:
-        """Bytes of non-empty sequences of ids."""
-        if not ids:
-            return []
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        self.db.register("tokens", self.rows(lengths, np.frombuffer(b"".join(ids), np.int32)))
-        return [bytes.fromhex(text) for text in self.db.sql(DECODE).to_arrow_table().column("bytes").to_pylist()]
+    def decode(self, ids: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        """The bytes that each row's ids stand for."""
+        bounds = np.frombuffer(ids.buffers()[1], np.int64) // 4
+        tokens = np.frombuffer(ids.buffers()[2], np.int32)[:bounds[-1]]
+        data, lengths = [], [np.zeros(1, np.int64)]
+        for at in range(0, len(tokens), DECODED):
+            part = tokens[at:at + DECODED]
+            self.db.register("tokens", pa.table({"pos": np.arange(len(part), dtype=np.int32), "token": part}))
+            found = self.db.sql(DECODE).to_arrow_table().column("bytes")
+            lengths.append(pc.binary_length(found).to_numpy())
+            data += [pc.binary_join(pa.ListArray.from_arrays([0, len(chunk)], chunk), b"")[0].as_py() for chunk in found.chunks]
+        ends = np.cumsum(np.concatenate(lengths))[bounds]
+        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(ends), pa.py_buffer(b"".join(data))])
 
 
 class Chunks(dict):
-    """Ids and decoded bytes of words and of chunks of text: a blank and what follows it up to the next.
+    """Ids of words and of chunks of text: a blank and what follows it up to the next.
 
     Words never cross from one chunk into the next if every blank follows a
     character that is no white space; other texts are one chunk. The pattern must keep
@@ -121,9 +168,9 @@ class Chunks(dict):
     def __init__(self, ranks: bytes, pattern: str, limit: int) -> None:
         import regex
 
-        super().__init__({"": (b"", b"")})
+        super().__init__({"": b""})
         self.codec, self.split, self.limit = Codec(read_ranks(ranks)), regex.compile(pattern).findall, limit
-        self.old: dict[str, tuple[bytes, bytes]] = {}
+        self.old: dict[str, bytes] = {}
 
     def parts(self, chunk: str) -> list[str]:
         """Words of a chunk; letters after a blank, and a mark after letters, need no pattern."""
@@ -146,15 +193,13 @@ class Chunks(dict):
             self.clear()
         parts = {chunk: self.parts(chunk) for chunk in self.missing(chunks)}
         unknown = self.missing({word for row in parts.values() for word in row})
-        ids = self.codec.encode([word.encode("utf-8", "replace") for word in unknown])
-        for word, row, decoded in zip(unknown, ids, self.codec.decode(ids), strict=True):
-            self[word] = row, decoded
+        self.update(zip(unknown, self.codec.encode([word.encode("utf-8", "replace") for word in unknown]), strict=True))
         for chunk, row in parts.items():
             if len(row) != 1:
-                self[chunk] = b"".join(self[word][0] for word in row), b"".join(self[word][1] for word in row)
+                self[chunk] = b"".join(self[word] for word in row)
 
     def encode(self, texts: pa.StringArray) -> tuple[pa.LargeBinaryArray, pa.LargeBinaryArray]:
-        """32-bit ids and decoded bytes of each text; a null text has none."""
+        """32-bit ids of each text, and the bytes that these ids decode to; a null text has none."""
         texts = texts.fill_null("")
         uneven = pc.match_substring_regex(texts, UNEVEN)
         whole = texts.filter(uneven)
@@ -163,8 +208,8 @@ class Chunks(dict):
         order = np.argsort(uneven.to_numpy(zero_copy_only=False), kind="stable")
         chunks, forms, bounds = distinct(rows.take(pa.array(np.argsort(order))))
         self.learn(chunks)
-        ids, decoded = zip(*map(self.__getitem__, chunks), strict=True)
-        return joined(ids, forms, bounds), joined(decoded, forms, bounds)
+        ids = joined([self[chunk] for chunk in chunks], forms, bounds)
+        return ids, self.codec.decode(ids)
 
 
 @functools.lru_cache(maxsize=1)
