@@ -170,3 +170,22 @@ def histogram(df: DataFrame, column: str, bins: int = 20) -> DataFrame:
         .otherwise(F.col("lo") + F.col("bin") * width).alias("upper"),
         "count")
         .orderBy("bin"))
+
+
+def correlations(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Pearson correlation of every ordered pair of numeric columns, from one aggregation pass.
+
+    Each pair counts the rows in which both are set (``rows``). ``correlation`` is NULL where
+    one of the two holds a single value in these rows, or where there are none.
+    """
+    found = []
+    for at, one in enumerate(columns):
+        for other in columns[at:]:
+            both = F.col(one).isNotNull() & F.col(other).isNotNull()
+            x, y = (F.when(both, F.col(name).cast("double")) for name in (one, other))
+            varied = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+            ratio = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+            value = F.when(varied, F.greatest(F.least(ratio, F.lit(1.0)), F.lit(-1.0)))
+            found += [F.struct(F.lit(a).alias("metric"), F.lit(b).alias("other_metric"), F.count(x).alias("rows"), value.alias("correlation"))
+                      for a, b in sorted({(one, other), (other, one)})]
+    return df.agg(F.array(*found).alias("found")).select(F.inline("found"))

@@ -479,3 +479,9 @@ def dashboard_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Histograms of the top businesses, active users and elite users; each mart is computed once."""
     marts = [mart(spark, tables_dir).transform(checkpointed) for mart in (top_businesses_all_cities, user_engagement, elite_users)]
     return D.dashboard_histograms(*marts)
+
+
+def user_engagement_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether busy reviewers also collect votes and fans, or rate differently: correlations of the users' metrics."""
+    metrics = ["review_count", "average_stars", "useful", "funny", "cool", "fans"]
+    return P.correlations(_tables(spark, tables_dir).users, metrics).withColumnRenamed("rows", "users")

@@ -219,3 +219,15 @@ def test_sizing_conf_scales_with_input():
     assert small["spark.sql.shuffle.partitions"] == "8"
     assert big["spark.sql.shuffle.partitions"] == "409600"
     assert sizing_conf(2**40)["spark.sql.shuffle.partitions"] == "4096"
+
+
+def test_correlations_of_constant_and_missing_values(spark):
+    from reviewlens.operators.profiling import correlations
+
+    rows = spark.createDataFrame([(1, 2.0, 5, None), (2, 4.0, 5, None), (3, None, 5, 1), (4, 1.0, 5, None)], "a int, b double, same int, rare int")
+    found = {(r.metric, r.other_metric): (r.rows, r.correlation) for r in correlations(rows, rows.columns).collect()}
+    assert len(found) == 16
+    assert found["a", "b"] == found["b", "a"] and found["a", "b"][0] == 3
+    assert abs(found["a", "b"][1] + 0.5) < 1e-9  # covariance -7/9, both variances 14/9
+    assert found["a", "same"] == (4, None) and found["a", "rare"] == (1, None) and found["b", "rare"] == (0, None)
+    assert {r.rows for r in correlations(rows.limit(0), ["a", "b"]).collect()} == {0}

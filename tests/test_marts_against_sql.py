@@ -35,7 +35,7 @@ def test_job_order_matches_statement(spark, sf001, con, name):
 
 ODD_CHECKED = ["category_analysis", "rating_tiers_analysis", "user_sentiment", "user_compliments",
                "review_quality_report", "business_activity_summary", "monthly_review_volume_by_city",
-               "user_friend_reach", "reviewer_retention_cohorts", "tip_activity_by_month", "telling_words_by_category", "nearby_competition"]
+               "user_friend_reach", "reviewer_retention_cohorts", "tip_activity_by_month", "telling_words_by_category", "nearby_competition", "user_engagement_correlations"]
 
 
 @pytest.fixture(scope="module")
