@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from reviewlens.llm import credentials, language, linededup, packing, simhash
 from reviewlens.llm.queries import tokenizer_file
-from reviewlens.llm.tables import read_table, stored
+from reviewlens.llm.tables import read_table
+from reviewlens.session import stored
 
 
 def with_text(changed: DataFrame, columns: list[str]) -> DataFrame:

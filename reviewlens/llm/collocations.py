@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlens.llm.tables import stored
+from reviewlens.session import stored
 
 #: What each byte is: part of a word (0), a blank between words (1) or the end of a piece (2).
 KINDS = np.zeros(256, np.uint8)

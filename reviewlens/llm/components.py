@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.llm.tables import stored
+from reviewlens.session import stored
 
 
 def _both_ways(links: DataFrame) -> DataFrame:

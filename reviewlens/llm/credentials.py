@@ -16,7 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.llm.tables import class_sample, stored
+from reviewlens.llm.tables import class_sample
+from reviewlens.session import stored
 
 #: Put around candidates to split a text at them; blanks replace it in the text itself.
 MARK = "\x01"

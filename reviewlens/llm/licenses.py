@@ -19,7 +19,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm.tables import stored
+from reviewlens.session import stored
 
 #: A word: letters and digits of ASCII and everything beyond it; a gap: the rest.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]"

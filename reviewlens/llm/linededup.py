@@ -18,7 +18,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.llm.tables import stored
+from reviewlens.session import stored
 
 #: The end of a sentence within a line; blanks after it belong to the next one.
 SENTENCE_END = r"""[.!?]["'”’»)\]]{0,2}(?= +[^ \n])"""

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.llm.places import with_places
-from reviewlens.llm.tables import stored
+from reviewlens.session import stored
 
 
 def digest(text: Column) -> Column:

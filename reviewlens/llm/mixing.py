@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.llm.places import with_places
-from reviewlens.llm.tables import stored
+from reviewlens.session import stored
 
 #: Expected copies are counted in whole units of this size, so that sums are exact.
 UNITS = 10 ** 9

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlens.llm.tables import stored
+from reviewlens.session import stored
 
 
 def with_places(rows: DataFrame, group: str, order: list[str], of_group: DataFrame | None = None) -> DataFrame:

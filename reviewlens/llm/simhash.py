@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.llm.components import connected_components
-from reviewlens.llm.tables import stored
+from reviewlens.session import stored
 
 #: x^11 + x^9 + x^7 + x^6 + x^5 + x + 1 generates the (23, 12) Golay code.
 GENERATOR = 0b101011100011

@@ -2,30 +2,14 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.session import checkpoint_root
-
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str, folders: tuple[str, ...] = ()) -> DataFrame:
-    """``df`` written once to the shared folder of ``spark.checkpoint.dir`` and read back.
-
-    The files outlive the executors that wrote them, so later stages never
-    have to compute ``df`` again. Rows that differ in one of the columns ``folders`` go to different folders.
-    """
-    spark = df.sparkSession
-    path = f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    df.write.partitionBy(*folders).parquet(path)
-    return spark.read.schema(df.schema).parquet(path).select(df.columns)
-
-
 def id_remainder(id_col: str, divisor: int) -> Column:
     """CRC-32 of the id written as text, modulo ``divisor``; splits rows into folds."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")), F.lit(0)) % divisor

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlens.llm.tables import stored
+from reviewlens.session import stored
 
 #: Vectors in a block, blocks searched by one task, and queries searched together.
 BLOCK, SLICE, QUERIES = 1024, 16, 1024

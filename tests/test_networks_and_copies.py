@@ -10,7 +10,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from reviewlens.operators.copies import copied_review_groups, group_labels
+from reviewlens.operators.copies import candidate_pairs, copied_review_groups, group_labels
 from reviewlens.operators.friends import user_influence
 from reviewlens.operators.models import recommend_businesses, split_every_tenth, unique_examples
 from reviewlens.operators.nearby import nearby_pairs
@@ -82,6 +82,17 @@ def test_copied_reviews_equal_comparing_all_pairs(spark):
     assert sorted(map(tuple, found.collect())) == plain_groups(rows)
 
 
+def test_texts_that_share_half_of_their_sequences_are_no_candidates(spark):
+    rng = random.Random(4)
+    own = lambda n: [rng.randrange(-2**63, 2**63) for _ in range(n)]
+    shared = own(30)
+    rows = [(k, shared + own(20)) for k in range(400)]
+    rows += [(1000 + k, sequences[:-2] + own(2)) for k, sequences in rows[:100]]
+    found = set(map(tuple, candidate_pairs(spark.createDataFrame(rows, "number bigint, sequences array<bigint>"), 0.8).collect()))
+    assert len(found & {(k, 1000 + k) for k in range(100)}) >= 97
+    assert len(found) <= 110
+
+
 def test_long_chains_get_one_label(spark):
     order = random.Random(5).sample(range(200), 200)
     links = [(f"n{a:03}", f"n{b:03}") for a, b in itertools.pairwise(order)] + [("x", "y")]
