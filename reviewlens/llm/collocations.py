@@ -27,6 +27,8 @@ KINDS[[0x09, 0x20]] = 1
 KINDS[[*b".,;:!?", *range(0x0A, 0x0E)]] = 2
 #: Most words of a phrase.
 LONGEST = 5
+#: About how many bytes of text a task counts at once; the arrays and lists for them take many times that in memory.
+COUNTED_BYTES = 1 << 23
 RUNS = "lang string, prefix int, phrases array<string>, counts array<bigint>"
 
 
@@ -106,6 +108,13 @@ def words_of(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
     return words, np.cumsum(kinds == 2)[starts]
 
 
+def slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The rows of the batches in slices of about ``size`` bytes, or one row if it is longer."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * size // max(1, batch.nbytes))
+        yield from (batch.slice(at, rows) for at in range(0, batch.num_rows, rows))
+
+
 def pair_slots(words: np.ndarray, following: np.ndarray, slots: int) -> np.ndarray:
     """Where a filter of ``slots`` bits keeps the pairs of these words, given by their hashes."""
     mixed = (words.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + following.astype(np.uint64)) * np.uint64(0xC2B2AE3D27D4EB4F)
@@ -174,14 +183,15 @@ def count_phrases(texts: DataFrame, frequent: np.ndarray | None, *, most_held: i
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tries: dict[str, tuple[Vocabulary, PhraseTrie]] = {}
-        for batch in batches:
+        for batch in slices(batches, COUNTED_BYTES):
             langs = batch.column(0).dictionary_encode()
             for k, lang in enumerate(langs.dictionary.to_pylist()):
                 vocabulary, trie = tries.setdefault(lang, (Vocabulary(), PhraseTrie()))
                 for phrases, counts in found(vocabulary, batch.column(1).filter(pc.equal(langs.indices, k))):
                     trie.add(phrases, counts)
-                if sum(trie.size for _, trie in tries.values()) > most_held:
-                    yield runs_of(lang, vocabulary, list(trie.spill(trie.size // 2)), prefixes)
+                while sum(trie.size for _, trie in tries.values()) > most_held:
+                    largest = max(tries, key=lambda lang: tries[lang][1].size)
+                    yield runs_of(largest, tries[largest][0], list(tries[largest][1].spill(tries[largest][1].size // 2)), prefixes)
                 if len(vocabulary) > most_held:  # ids of words that have left are of no use
                     yield runs_of(lang, vocabulary, list(trie.spill(0)), prefixes)
                     del tries[lang]
@@ -214,7 +224,7 @@ def pair_filter(pairs: DataFrame, bits: int) -> np.ndarray:
 
 
 def best_phrases(docs: DataFrame, *, text_col: str = "text", lang_col: str = "lang", least: int = 100, top: int = 2000, inside_share: float = 1.0,
-                 most_held: int = 1_000_000, prefixes: int = 4096, filter_bits: int = 1 << 24) -> DataFrame:
+                 most_held: int = 600_000, prefixes: int = 4096, filter_bits: int = 1 << 24) -> DataFrame:
     """The ``top`` collocations of each language.
 
     Words are split at blanks and tabs, and no phrase crosses a line end or one of ``.,;:!?``. A candidate has 2 to 5 words and

@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
+
 from reviewlens.llm import collocations
 from tests.llm.samples import ODD, documents
 
@@ -56,3 +58,10 @@ def test_containers_burst_and_subtrees_leave_whole():
         assert {phrase[0] for phrase, _ in gone}.isdisjoint(trie.root)
         left.update(dict(gone))
     assert left == Counter({phrase: 2 * n for phrase, n in want.items()}) and trie.size == 0
+
+
+def test_tasks_count_slices_of_bounded_size():
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * 1000, "text": ["some words " * 20] * 1000})
+    parts = list(collocations.slices([batch, batch.slice(0, 0)], 10_000))
+    assert pa.Table.from_batches(parts).equals(pa.Table.from_batches([batch]))
+    assert max(part.num_rows for part in parts) * batch.nbytes <= 10_000 * 1000
