@@ -43,31 +43,38 @@ def user_influence(users: DataFrame, damping: float = 0.85, tolerance: float = 2
     What members without links hand on reaches all alike. It only scales the
     result, so the rounds leave it out and the end result is scaled to an average
     of 1. Each round adds the parts up per listed member, with partial sums
-    before the shuffle. Rounds run until no member's influence can still move
+    before the shuffle. Members are numbered first, so that the rounds move and sort
+    numbers and not ids. Rounds run until no member's influence can still move
     by more than about ``tolerance`` of itself; the state is
     checkpointed every ``rounds_per_check`` rounds.
+
+    Rounds alone approach the common scale of all influences slowly. So each check also
+    scales the state to the total that the equations ask for.
     """
-    everyone = members(users).transform(checkpointed)
-    known = everyone.select(F.col("user_id").alias("friend"))
-    links = skew_join(friend_links(users), known, "friend").transform(checkpointed)
-    listed_by = links.groupBy("friend").agg(F.count("*").alias("listed_by"))
-    lists = links.groupBy("user_id").agg(F.collect_list("friend").alias("friends"))
-    nodes = (everyone.join(lists, "user_id", "left")
-             .join(listed_by.withColumnRenamed("friend", "user_id"), "user_id", "left")
-             .select("user_id", "friends", F.coalesce("listed_by", F.lit(0)).alias("listed_by"))
-             .transform(checkpointed))
-    state = nodes.select("user_id", F.lit(1.0).alias("influence"), F.lit(0.0).alias("before"))
+    everyone = members(users).withColumn("member", F.monotonically_increasing_id()).transform(checkpointed)
+    known = everyone.select(F.col("user_id").alias("friend"), F.col("member").alias("listed"))
+    links = (skew_join(friend_links(users), known, "friend").join(everyone, "user_id")
+             .select("member", "listed").transform(checkpointed))
+    listed_by = links.groupBy(F.col("listed").alias("member")).agg(F.count("*").alias("listed_by"))
+    nodes = links.groupBy("member").agg(F.collect_list("listed").alias("friends")).transform(checkpointed)
+    state = everyone.select("member", F.lit(1.0).alias("influence"), F.lit(0.0).alias("before"))
     moved = float("inf")
     # Changes shrink by ``damping`` a round, so all later ones together are at most damping / (1 - damping) times the last.
     while moved * damping / (1 - damping) > tolerance:
         for _ in range(rounds_per_check):
-            own = state.select("user_id", F.lit(0.0).alias("part"), F.col("influence").alias("before"))
-            handed_on = (nodes.where(F.col("friends").isNotNull()).join(state, "user_id")
-                         .select(F.explode("friends").alias("user_id"), (F.col("influence") / F.size("friends")).alias("part"), F.lit(0.0).alias("before")))
-            state = (own.unionByName(handed_on).groupBy("user_id")
+            own = state.select("member", F.lit(0.0).alias("part"), F.col("influence").alias("before"))
+            handed_on = (nodes.join(state, "member")
+                         .select(F.explode("friends").alias("member"), (F.col("influence") / F.size("friends")).alias("part"), F.lit(0.0).alias("before")))
+            state = (own.unionByName(handed_on).groupBy("member")
                      .agg((1 - damping + damping * F.sum("part")).alias("influence"), F.sum("before").alias("before")))
         state = state.transform(checkpointed)
+        n, now, before = state.agg(F.count("*"), F.sum("influence"), F.sum("before")).first()
+        if not n:
+            break
+        # With ``before`` times ``scale``, the last round would have left the total as it was.
+        scale = (1 - damping) * n / (before - now + (1 - damping) * n)
+        state = state.select("member", ((1 - damping) * (1 - scale) + scale * F.col("influence")).alias("influence"), (scale * F.col("before")).alias("before"))
         moved = state.agg(F.max(F.abs(F.col("influence") - F.col("before")) / F.col("influence"))).first()[0] or 0.0
     average = F.broadcast(state.agg(F.avg("influence").alias("average")))
-    return (nodes.select("user_id", "listed_by").join(state, "user_id").crossJoin(average)
-            .select("user_id", "listed_by", (F.col("influence") / F.col("average")).alias("influence")))
+    return (everyone.join(state, "member").join(listed_by, "member", "left").crossJoin(average)
+            .select("user_id", F.coalesce("listed_by", F.lit(0)).alias("listed_by"), (F.col("influence") / F.col("average")).alias("influence")))
