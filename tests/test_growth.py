@@ -18,3 +18,13 @@ def test_influence_settles_in_few_checks(spark, monkeypatch):
     rows = [(f"u{k}", [f"u{rng.randrange(400)}" for _ in range(8)] if k % 5 else None) for k in range(400)]
     friends.user_influence(spark.createDataFrame(rows, "user_id string, friends array<string>"))
     assert sum("influence" in columns for columns in steps) <= 3
+
+
+@pytest.mark.parametrize("size", [2**30, 6 * 2**30])
+def test_partitions_grow_with_the_tables(spark, sf0001, monkeypatch, size):
+    monkeypatch.setattr(tables, "table_bytes", lambda df: size)
+    tables.SizedTables(spark, sf0001).read("review")
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    monkeypatch.undo()
+    tables.SizedTables(spark, sf0001).read("review")
+    assert size / partitions <= 2**25
