@@ -2,9 +2,10 @@
 
 The offset model fits stars ~ m + b[business] + u[user] by alternating
 shrunken means, one pair of grouped aggregations per round. Ratings are
-first reduced to (user_id, business_id) pairs with counts and sums; each
-round joins those pairs to the current offsets with ``skew_join`` (hot
-users and businesses are split across tasks). The rounds are one lazy chain,
+first reduced to (user_id, business_id) pairs with counts and sums, then
+to lists of numbers per user and per business. Each round joins these lists to the current
+offsets; long ones are kept in parts, so hot users and businesses
+are split across tasks. The rounds are one lazy chain,
 checkpointed every few rounds so a lost task replays a bounded lineage.
 """
 
@@ -14,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import row_fingerprint
-from .joins import hot_keys, skew_join
-from ..session import checkpointed
+from .joins import skew_join
+from ..session import checkpointed, stored
 from .positions import with_position
 from .trends import business_cities
 
@@ -26,51 +27,64 @@ def rating_pairs(ratings: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n"), F.sum("stars").alias("s")))
 
 
-def fit_offsets(ratings: DataFrame, rounds: int = 10, shrinkage: float = 5.0, checkpoint_every: int = 5):
+def numbered(pairs: DataFrame, side: str, most: int) -> DataFrame:
+    """Each ``<side>_id`` of the pairs with its number ``<side>``, its totals ``n`` and ``s``, and its ``parts``: how many lists of about ``most`` pairs it needs."""
+    return (pairs.groupBy(f"{side}_id").agg(F.sum("n").alias("n"), F.sum("s").alias("s"), F.ceil(F.count(F.lit(1)) / most).alias("parts"))
+            .withColumn(side, F.monotonically_increasing_id()).transform(checkpointed))
+
+
+def rating_lists(links: DataFrame, side: str, other: str) -> DataFrame:
+    """The ``rated`` lists of (``other``, times) for each ``side`` and ``part``."""
+    part = F.pmod(F.xxhash64(other), F.col(f"{side}_parts")).alias("part")
+    return links.groupBy(side, part).agg(F.collect_list(F.struct(other, "times")).alias("rated")).transform(checkpointed)
+
+
+def fit_offsets(ratings: DataFrame, rounds: int = 10, shrinkage: float = 5.0, checkpoint_every: int = 5, most_listed: int = 10_000):
     """Alternating business and user offsets over ratings (user_id, business_id, stars).
 
     Each round sets b = sum(stars - m - u) / (shrinkage + n) over a
     business's ratings, then u = sum(stars - m - b) / (shrinkage + n) over a
     user's ratings. Returns (mean, business offsets, user offsets) where mean
     is a one-row frame with column ``m``, business offsets have business_id,
-    n_b, s_b and b, and user offsets have user_id, n_u, s_u and u.
+    n_b, s_b, m and b, and user offsets have user_id, n_u, s_u, m and u.
 
     The rounds form one lazy chain (each offset table feeds only the next
     step); every ``checkpoint_every`` rounds the user offsets are
     checkpointed, which bounds the lineage a lost task must replay.
     """
     pairs = rating_pairs(ratings).transform(checkpointed)
-    mean = pairs.agg((F.sum("s") / F.sum("n")).alias("m"))
+    mean = pairs.agg((F.sum("s") / F.sum("n")).alias("m")).transform(checkpointed)
     m = F.broadcast(mean)
-    # Per-business and per-user totals and the hot-key lists are read by
-    # every round; materialising them once keeps each round to its joins.
-    biz = (pairs.groupBy("business_id").agg(F.sum("n").alias("n_b"), F.sum("s").alias("s_b"))
-           .crossJoin(m).transform(checkpointed))
-    usr = (pairs.groupBy("user_id").agg(F.sum("n").alias("n_u"), F.sum("s").alias("s_u"))
-           .crossJoin(m).transform(checkpointed))
-    hot_users = F.broadcast(hot_keys(pairs, "user_id").transform(checkpointed))
-    hot_businesses = F.broadcast(hot_keys(pairs, "business_id").transform(checkpointed))
-    shrink = F.lit(float(shrinkage))
-    links = pairs.select("user_id", "business_id", "n")
-
-    u = usr.select("user_id", F.lit(0.0).alias("u"))
-    b = None
+    biz, usr = numbered(pairs, "business", most_listed), numbered(pairs, "user", most_listed)
+    links = pairs.select("user_id", "business_id", F.col("n").alias("times"))
+    for side, totals in (("business", biz), ("user", usr)):
+        links = skew_join(links, totals.select(f"{side}_id", side, F.col("parts").alias(f"{side}_parts")), f"{side}_id").drop(f"{side}_id")
+    links = links.transform(checkpointed)
+    lists = {"business": rating_lists(links, "business", "user"), "user": rating_lists(links, "user", "business")}
+
+    def next_offsets(totals: DataFrame, side: str, other: str, offsets: DataFrame) -> DataFrame:
+        """Offsets of ``side`` from those of ``other``, both with their ``parts``."""
+        spread = offsets.select(other, "offset", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("part"))
+        given = (lists[other].join(spread, [other, "part"]).select("offset", F.inline("rated"))
+                 .groupBy(side).agg(F.sum(F.col("times") * F.col("offset")).alias("given")))
+        return (totals.join(given, side, "left").crossJoin(m)
+                .select(side, "parts", ((F.col("s") - F.col("n") * F.col("m") - F.coalesce("given", F.lit(0.0)))
+                                        / (F.lit(float(shrinkage)) + F.col("n"))).alias("offset")))
+
+    u = usr.select("user", "parts", F.lit(0.0).alias("offset"))
     for i in range(rounds):
-        user_part = (skew_join(links, u, "user_id", how="inner", hot=hot_users)
-                     .groupBy("business_id").agg(F.sum(F.col("n") * F.col("u")).alias("nu")))
-        b = (biz.join(user_part, "business_id", "left")
-             .select("business_id",
-                     ((F.col("s_b") - F.col("n_b") * F.col("m") - F.coalesce("nu", F.lit(0.0)))
-                      / (shrink + F.col("n_b"))).alias("b")))
-        business_part = (skew_join(links, b, "business_id", how="inner", hot=hot_businesses)
-                         .groupBy("user_id").agg(F.sum(F.col("n") * F.col("b")).alias("nb")))
-        u = (usr.join(business_part, "user_id", "left")
-             .select("user_id",
-                     ((F.col("s_u") - F.col("n_u") * F.col("m") - F.coalesce("nb", F.lit(0.0)))
-                      / (shrink + F.col("n_u"))).alias("u")))
+        b = next_offsets(biz, "business", "user", u)
+        if i + 1 == rounds:  # both are returned, and u is made from b
+            b = b.transform(checkpointed)
+        u = next_offsets(usr, "user", "business", b)
         if (i + 1) % checkpoint_every == 0 and i + 1 < rounds:
             u = u.transform(checkpointed)
-    return mean, biz.join(b, "business_id"), usr.join(u, "user_id")
+
+    def named(totals: DataFrame, side: str, offsets: DataFrame, name: str) -> DataFrame:
+        return (totals.join(offsets.select(side, "offset"), side).crossJoin(m)
+                .select(f"{side}_id", F.col("n").alias(f"n_{name}"), F.col("s").alias(f"s_{name}"), "m", F.col("offset").alias(name)))
+
+    return mean, named(biz, "business", b, "b"), named(usr, "user", u, "u")
 
 
 def bias_adjusted_business_ratings(review: DataFrame, rounds: int = 10,

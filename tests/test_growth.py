@@ -28,3 +28,20 @@ def test_partitions_grow_with_the_tables(spark, sf0001, monkeypatch, size):
     monkeypatch.undo()
     tables.SizedTables(spark, sf0001).read("review")
     assert size / partitions <= 2**25
+
+
+def test_offsets_of_keys_with_many_ratings(spark):
+    rng = random.Random(6)
+    ratings = [(f"u{rng.randrange(60)}", rng.choice(["hot", f"b{rng.randrange(20)}"]), float(rng.randrange(1, 6))) for _ in range(600)]
+    mean = sum(stars for *_, stars in ratings) / len(ratings)
+    b, u = defaultdict(float), defaultdict(float)
+    for _ in range(3):
+        for mine, other, at, its in ((b, u, 1, 0), (u, b, 0, 1)):
+            sums = defaultdict(lambda: [0.0, 5.0])
+            for row in ratings:
+                sums[row[at]][0] += row[2] - mean - other[row[its]]
+                sums[row[at]][1] += 1
+            mine.update({key: total / n for key, (total, n) in sums.items()})
+    _, businesses, users = models.fit_offsets(spark.createDataFrame(ratings, "user_id string, business_id string, stars double"), rounds=3, checkpoint_every=2, most_listed=4)
+    assert {row["business_id"]: row["b"] for row in businesses.collect()} == pytest.approx(dict(b))
+    assert {row["user_id"]: row["u"] for row in users.collect()} == pytest.approx(dict(u))
