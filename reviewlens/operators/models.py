@@ -105,12 +105,14 @@ def bias_adjusted_business_ratings(review: DataFrame, rounds: int = 10,
 def split_every_tenth(examples: DataFrame, key: str = "review_id") -> DataFrame:
     """Examples with ``is_test``: every tenth in ascending ``key`` order is a test example.
 
-    ``key`` is unique. Only the keys are sorted and numbered, not the columns beside them.
+    ``key`` is unique. Only the keys are sorted and numbered, not the columns beside them. The
+    result is stored, since models read it several times.
     """
+    examples = stored(examples, "examples")
     positions = with_position(examples.select(key), key)
-    return (examples.join(positions, key)
-            .withColumn("is_test", F.col("position") % 10 == 0)
-            .drop("position"))
+    return stored(examples.join(positions, key)
+                  .withColumn("is_test", F.col("position") % 10 == 0)
+                  .drop("position"), "split-examples")
 
 
 def unique_examples(review: DataFrame, required, keep) -> DataFrame:

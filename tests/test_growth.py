@@ -45,3 +45,10 @@ def test_offsets_of_keys_with_many_ratings(spark):
     _, businesses, users = models.fit_offsets(spark.createDataFrame(ratings, "user_id string, business_id string, stars double"), rounds=3, checkpoint_every=2, most_listed=4)
     assert {row["business_id"]: row["b"] for row in businesses.collect()} == pytest.approx(dict(b))
     assert {row["user_id"]: row["u"] for row in users.collect()} == pytest.approx(dict(u))
+
+
+def test_examples_are_made_once(spark):
+    rows = spark.createDataFrame([(f"r{k:02}", k) for k in range(40)], "review_id string, n int")
+    split = models.split_every_tenth(rows)
+    assert "Join" not in plan_of(split)
+    assert sorted(row["n"] for row in split.where("is_test").collect()) == [9, 19, 29, 39]
