@@ -52,3 +52,12 @@ def test_examples_are_made_once(spark):
     split = models.split_every_tenth(rows)
     assert "Join" not in plan_of(split)
     assert sorted(row["n"] for row in split.where("is_test").collect()) == [9, 19, 29, 39]
+
+
+def test_reviews_meet_categories_as_texts(spark, monkeypatch):
+    joined = []
+    monkeypatch.setattr(words, "skew_join", lambda fact, dim, key: joined.append(dict(fact.dtypes)) or fact.join(dim, key))
+    review = spark.createDataFrame([("b", 1.0, "Bad, bad food")], "business_id string, stars double, text string")
+    found = words.telling_words_by_category(review, spark.createDataFrame([("b", "Bars")], "business_id string, categories string"))
+    assert {(row["word"], row["bad_reviews"]) for row in found.collect()} == {("bad", 1), ("food", 1)}
+    assert joined == [{"business_id": "string", "bad": "boolean", "text": "string"}]
