@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
+from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from reviewlens.operators import friends, models, words
+from reviewlens.operators import friends, merge, models, words
 from reviewlens.sources import tables
 from tests.test_plans import plan_of
 
@@ -61,3 +63,32 @@ def test_reviews_meet_categories_as_texts(spark, monkeypatch):
     found = words.telling_words_by_category(review, spark.createDataFrame([("b", "Bars")], "business_id string, categories string"))
     assert {(row["word"], row["bad_reviews"]) for row in found.collect()} == {("bad", 1), ("food", 1)}
     assert joined == [{"business_id": "string", "bad": "boolean", "text": "string"}]
+
+
+LINES = "line_id long, file string, line_no long, delivered timestamp_ntz, line string"
+
+
+def reviews(spark, review_id):
+    """20,000 reviews made up for the test; ``review_id`` is an expression over their number ``id``."""
+    return spark.range(20_000, numPartitions=4).selectExpr(
+        f"{review_id} AS review_id", "'u' AS user_id", "'b' AS business_id", "3D AS stars", "id AS useful", "0L AS funny", "0L AS cool",
+        "'text' AS text", "timestamp_ntz'2020-01-01 00:00:00' AS date")
+
+
+def test_merge_sorts_reviews_only_after_the_shuffle(spark):
+    merged = merge.merge_review_lines(reviews(spark, "'r' || id"), spark.createDataFrame([], LINES))
+    assert len(merged.collect()) == 20_000
+    before_scan, scan, _ = merged._jdf.queryExecution().executedPlan().toString().partition("Range (")
+    assert scan and "Sort" not in before_scan.rpartition("Exchange hashpartitioning(review_id")[2]
+
+
+def test_merge_combines_a_frequent_id_before_the_shuffle(spark):
+    table = reviews(spark, "if(id % 2 = 0, 'often', 'r' || id)").withColumns({"version": F.lit(0), "row": F.struct("useful"), "source": F.lit("table")})
+    combined = merge.combined_repeats(table.select("review_id", "version", "row", "source"))
+    assert combined.where("review_id = 'often'").count() == 1
+    assert combined.count() == 10_001
+    line = ('{"review_id": "often", "stars": 5, "date": "2021-01-01 00:00:00"}',)
+    lines = spark.createDataFrame([(1, "drop-1/review-1.json", 1, datetime(2021, 1, 1), *line)], LINES)
+    merged = merge.merge_review_lines(table.drop("version", "row", "source"), lines)
+    assert merged.count() == 10_001
+    assert [(row["stars"], row["source"]) for row in merged.where("review_id = 'often'").collect()] == [(5.0, "feed")]
